@@ -37,6 +37,14 @@ def is_object(doc: Column) -> Column:
     return F.coalesce(json_type(doc).startswith("OBJECT"), F.lit(False))
 
 
+def is_object_text(text_col: Column, doc: Column) -> Column:
+    """True when a JSON text that parsed (``doc`` not NULL) is an object.
+
+    Checks the first non-whitespace character instead of walking the parsed value.
+    """
+    return doc.isNotNull() & F.coalesce(text_col.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
+
+
 def is_array(value: Column) -> Column:
     return F.coalesce(json_type(value).startswith("ARRAY"), F.lit(False))
 

@@ -17,6 +17,7 @@ from pricelens.functions import json as J
 from pricelens.functions.keys import position_id, timestamp_text
 from pricelens.functions.text import alert_text
 from pricelens.operators.offers import OFFER_COLUMNS
+from pricelens.sources.tables import spread
 
 DATA_REQUIRED_KEYS = ("batch_id", "product_id", "product_name", "sale_price", "scraped_at")
 MESSAGE_COLUMNS = [
@@ -127,44 +128,54 @@ def decode(feed: DataFrame) -> DataFrame:
     exactly DATA or EOF), 'missing_key' (DATA without one of its five keys, or EOF without a text
     batch_id), 'bad_value' (DATA sale_price not NULL, a JSON integer or ASCII-digit text with an
     optional minus that fits an int; or scraped_at not NULL or 'yyyy-MM-dd HH:mm:ss' text).
+
+    The value is parsed once into a Variant and each key is extracted once into its own column.
     """
-    doc = J.parse(F.col("value"))
-    obj = F.when(J.is_object(doc), doc)
-    mtype = J.field(obj, "type")
-    type_text = F.when(J.is_string(mtype), J.text(mtype))
-    is_data = F.coalesce(type_text == "DATA", F.lit(False))
-    is_eof = F.coalesce(type_text == "EOF", F.lit(False))
-    batch = J.field(obj, "batch_id")
-    price = J.field(obj, "sale_price")
-    scraped = J.field(obj, "scraped_at")
-    scraped_text = J.text(scraped)
-    scraped_ok = J.is_json_null(scraped) | (
-        J.is_string(scraped) & F.coalesce(scraped_text.rlike(TIMESTAMP_TEXT_PATTERN), F.lit(False))
-        & F.try_to_timestamp(scraped_text, F.lit(TIMESTAMP_TEXT_FORMAT)).isNotNull()
+    keys = ("type", "batch_id", "product_id", "product_name", "sale_price", "scraped_at", "brand", "product_link")
+    parsed = spread(feed).select("*", J.parse(F.col("value")).alias("_doc"))
+    fields = parsed.select(
+        "*", J.is_object_text(F.col("value"), F.col("_doc")).alias("_is_obj"),
+        *[J.field(F.col("_doc"), k).alias(f"_f_{k}") for k in keys],
+    )
+    c = {k: F.col(f"_f_{k}") for k in keys}
+    typed = fields.select(
+        "*",
+        F.when(F.col("_is_obj") & J.is_string(c["type"]), J.text(c["type"])).alias("_type"),
+        J.text(c["scraped_at"]).alias("scraped_at_text"),
+        J.strict_int(c["sale_price"], allow_signed_text=True).alias("_price"),
     )
+    is_data = F.coalesce(F.col("_type") == "DATA", F.lit(False))
+    is_eof = F.coalesce(F.col("_type") == "EOF", F.lit(False))
+    scraped_text = F.col("scraped_at_text")
+    scraped_ts = F.try_to_timestamp(scraped_text, F.lit(TIMESTAMP_TEXT_FORMAT))
+    scraped_ok = J.is_json_null(c["scraped_at"]) | (
+        J.is_string(c["scraped_at"]) & F.coalesce(scraped_text.rlike(TIMESTAMP_TEXT_PATTERN), F.lit(False))
+        & scraped_ts.isNotNull()
+    )
+    price_ok = J.is_json_null(c["sale_price"]) | F.col("_price").isNotNull()
     has_all = F.lit(True)
     for key in DATA_REQUIRED_KEYS:
-        has_all = has_all & J.has_key(obj, key)
+        has_all = has_all & c[key].isNotNull()
     reason = (
-        F.when(obj.isNull(), F.lit("malformed"))
+        F.when(~F.col("_is_obj"), F.lit("malformed"))
         .when(~(is_data | is_eof), F.lit("unknown_type"))
         .when(is_data & ~has_all, F.lit("missing_key"))
-        .when(is_eof & ~J.is_string(batch), F.lit("missing_key"))
-        .when(is_data & ~(J.is_valid_strict_int(price, allow_signed_text=True) & scraped_ok), F.lit("bad_value"))
+        .when(is_eof & ~J.is_string(c["batch_id"]), F.lit("missing_key"))
+        .when(is_data & ~(price_ok & scraped_ok), F.lit("bad_value"))
     )
-    kind = F.when(reason.isNotNull(), F.lit("REJECTED")).otherwise(type_text)
-    return feed.select(
-        "*",
+    kind = F.when(reason.isNotNull(), F.lit("REJECTED")).otherwise(F.col("_type"))
+    return typed.select(
+        *feed.columns,
         kind.alias("kind"),
         reason.alias("reason"),
-        F.when(is_data | is_eof, J.text(batch)).alias("batch_id"),
-        J.text(J.field(obj, "product_id")).alias("product_id"),
-        J.text(J.field(obj, "product_name")).alias("product_name"),
-        J.strict_int(price, allow_signed_text=True).alias("sale_price"),
-        scraped_text.alias("scraped_at_text"),
-        F.try_to_timestamp(scraped_text, F.lit(TIMESTAMP_TEXT_FORMAT)).cast("timestamp_ntz").alias("scraped_at"),
-        J.text(J.field(obj, "brand")).alias("brand"),
-        J.text(J.field(obj, "product_link")).alias("product_link"),
+        F.when(is_data | is_eof, J.text(c["batch_id"])).alias("batch_id"),
+        J.text(c["product_id"]).alias("product_id"),
+        J.text(c["product_name"]).alias("product_name"),
+        F.col("_price").alias("sale_price"),
+        "scraped_at_text",
+        scraped_ts.cast("timestamp_ntz").alias("scraped_at"),
+        J.text(c["brand"]).alias("brand"),
+        J.text(c["product_link"]).alias("product_link"),
     )
 
 

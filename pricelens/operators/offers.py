@@ -62,24 +62,27 @@ def offers_normalize(responses: DataFrame, limit: int | None = None,
     With ``limit`` only the first ``limit`` elements of each response are considered; positions count
     every element, rejected ones included.
     """
-    doc = J.parse(F.col("body"))
-    data = J.field(doc, "data")
-    usable = (F.col("status_code") == 200) & J.is_object(doc) & J.is_array(data)
-    items = F.try_variant_get(doc, "$.data", "array<variant>")
+    parsed = unique_responses(responses).where(F.col("status_code") == 200).select(
+        *RESPONSE_KEY, "body", J.parse(F.col("body")).alias("_doc"))
+    with_data = parsed.select(
+        *RESPONSE_KEY, J.is_object_text(F.col("body"), F.col("_doc")).alias("_is_obj"),
+        F.try_variant_get(F.col("_doc"), "$.data", "array<variant>").alias("_items"),
+    )
+    items = F.col("_items")
     if limit is not None:
         items = F.slice(items, 1, limit)
-    exploded = unique_responses(responses).where(usable).select(*RESPONSE_KEY, F.posexplode(items).alias("pos", "item"))
-
-    item = F.col("item")
-    name = J.field(item, "name")
-    price = J.field(item, "price")
-    ident = J.field(item, "id")
-    brand = J.field(item, "brand_name")
-    path = J.field(item, "url_path")
+    exploded = with_data.where(F.col("_is_obj") & F.col("_items").isNotNull()).select(
+        *RESPONSE_KEY, F.posexplode(items).alias("pos", "item"))
+    item_keys = ("name", "price", "id", "brand_name", "url_path")
+    fields = exploded.select(
+        *RESPONSE_KEY, "pos", J.is_object(F.col("item")).alias("_item_obj"),
+        *[J.field(F.col("item"), k).alias(f"_f_{k}") for k in item_keys],
+    )
+    name, price, ident, brand, path = (F.col(f"_f_{k}") for k in item_keys)
     name_ok = name.isNull() | J.is_string(name)
     sale_price = F.when(price.isNull(), F.lit(0)).otherwise(_price(price))
     product_name = F.coalesce(J.text(name), F.lit(""))
-    offers = exploded.select(
+    offers = fields.select(
         *RESPONSE_KEY,
         (F.col("pos") + 1).cast("int").alias("item_pos"),
         F.coalesce(J.text(ident), F.lit("")).alias("product_id"),
@@ -89,7 +92,7 @@ def offers_normalize(responses: DataFrame, limit: int | None = None,
         pack_quantity(product_name).alias("pack_quantity"),
         sale_price.alias("sale_price"),
         F.concat(_base_url(F.col("platform"), base_urls), F.coalesce(J.text(path), F.lit(""))).alias("product_link"),
-        (J.is_object(item) & name_ok & sale_price.isNotNull()).alias("_ok"),
+        (F.col("_item_obj") & name_ok & sale_price.isNotNull()).alias("_ok"),
     )
     return offers.where("_ok").select(*NORMALIZED_COLUMNS)
 

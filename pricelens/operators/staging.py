@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelens.config import DEFAULT_PACK_QUANTITY, DONE_STATUS
 from pricelens.functions import json as J
+from pricelens.sources.tables import spread
 
 STAGING_COLUMNS = [
     "event_id", "product_id", "product_name", "brand", "unit", "pack_quantity",
@@ -21,18 +22,22 @@ def staging_prices(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     its JSON text, absent or null as NULL). pack_quantity is the payload's pack_quantity when it is a
     JSON integer or text of ASCII digits that fits an int, else 1. A payload that is not a JSON
     object gives NULL attributes and quantity 1. Columns named in ``keep`` are carried through.
+
+    The payload is parsed once into a Variant column and each key is extracted once into its own
+    column; later expressions read those columns, so no branch re-parses the text.
     """
-    doc = J.parse(F.col("raw_data"))
-    obj = F.when(J.is_object(doc), doc)
-    quantity = J.strict_int(J.field(obj, "pack_quantity"), allow_signed_text=False)
-    return raw.select(
+    parsed = raw.select("*", J.parse(F.col("raw_data")).alias("_doc"))
+    keys = ("pack_quantity", "brand", "unit", "product_link")
+    fields = parsed.select("*", *[J.field(F.col("_doc"), k).alias(f"_f_{k}") for k in keys])
+    quantity = J.strict_int(F.col("_f_pack_quantity"), allow_signed_text=False)
+    return fields.select(
         F.col("id").alias("event_id"),
         "product_id",
         "product_name",
-        J.text(J.field(obj, "brand")).alias("brand"),
-        J.text(J.field(obj, "unit")).alias("unit"),
+        J.text(F.col("_f_brand")).alias("brand"),
+        J.text(F.col("_f_unit")).alias("unit"),
         F.coalesce(quantity, F.lit(DEFAULT_PACK_QUANTITY)).alias("pack_quantity"),
-        J.text(J.field(obj, "product_link")).alias("product_link"),
+        J.text(F.col("_f_product_link")).alias("product_link"),
         "sale_price",
         "scraped_at",
         "consumed_at",
@@ -77,4 +82,4 @@ def gated_staging(raw: DataFrame, control: DataFrame, keep: tuple[str, ...] = ()
     ``keep`` may name staging columns or extra raw columns (such as batch_id) to carry along.
     """
     extra = tuple(c for c in keep if c not in STAGING_COLUMNS)
-    return staging_prices(batch_gate(raw, control), keep=extra)
+    return staging_prices(batch_gate(spread(raw), control), keep=extra)

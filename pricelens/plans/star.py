@@ -57,7 +57,7 @@ def market_view_of(spark: SparkSession, tables_dir: str, needed=None) -> DataFra
 
 def staging_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed staging view over the raw store."""
-    return G.staging_prices(_raw(spark, tables_dir))
+    return G.staging_prices(T.spread(_raw(spark, tables_dir)))
 
 
 def batch_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,12 +72,12 @@ def open_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Surrogate and foreign keys of every staged observation."""
-    return X.fact_keys(G.staging_prices(_raw(spark, tables_dir)))
+    return X.fact_keys(G.staging_prices(T.spread(_raw(spark, tables_dir))))
 
 
 def unit_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact unit price of every staged observation."""
-    return X.unit_prices(G.staging_prices(_raw(spark, tables_dir)))
+    return X.unit_prices(G.staging_prices(T.spread(_raw(spark, tables_dir))))
 
 
 def pack_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,6 +65,16 @@ SCHEMAS = {
 FACT_COLUMNS = [f.name for f in FACT.fields]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame whose splits are fewer than the session's cores.
+
+    Used before CPU-heavy per-row work such as JSON parsing: a table stored as one large row group
+    scans in one task. A scan that already has enough splits, as any large table does, is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
