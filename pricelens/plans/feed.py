@@ -111,6 +111,13 @@ def deal_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.alerts(spark)
 
 
+def quarantine_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected topic records with value and reason, written to the quarantine table."""
+    store = RawStore(new_run_dir(spark, "quarantine"))
+    Msg.quarantine_rows(_decoded_feed(spark, tables_dir)).write.mode("append").parquet(store.quarantine_path)
+    return store.quarantine(spark)
+
+
 def batch_barrier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """DATA landed before and after each batch's closing EOF, by topic position."""
     return Msg.batch_barrier(_decoded_feed(spark, tables_dir))

@@ -200,6 +200,11 @@ def deals_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.deals_heatmap(market_view_of(spark, tables_dir, needed=["hour_24", "day_name", "is_lowest_in_month"]))
 
 
+def deals_heatmap_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly-low observations as an hour-by-weekday grid, one column per weekday."""
+    return R.deals_heatmap_grid(market_view_of(spark, tables_dir, needed=["hour_24", "day_name", "is_lowest_in_month"]))
+
+
 def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.product_price_history(market_view_of(spark, tables_dir, needed=["product_name", "scraped_at", "unit_price"]))
 
