@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from pricelens.config import DONE_STATUS
 from pricelens.operators import fact as X
-from pricelens.plans.warehouse import Warehouse, _month_filter, fact_schema
+from pricelens.plans.warehouse import Warehouse, fact_schema
 from pricelens.session import new_run_dir, prepare
 from pricelens.sources import tables as Tb
 from pricelens.sources.tables import FACT_COLUMNS
@@ -102,8 +102,7 @@ def fact_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = [*FACT_COLUMNS, "month"]
     for row in plan.orderBy("close_rank").toLocalIterator():
         months = list(row["months"]) + ([None] if row["has_null"] else [])
-        existing = wh.read_fact(spark).select(*cols)
-        rows = existing.where(_month_filter(months)).unionByName(
+        rows = wh.read_months(spark, months).select(*cols).unionByName(
             staged.where(F.col("close_rank") == row["close_rank"]).select(*cols))
         wh.write_fact(X.flag_lowest_in_month(rows).select(*cols))
     return wh.fact(spark)

@@ -13,7 +13,7 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,14 +33,6 @@ def fact_schema(extra: tuple[T.StructField, ...] = ()) -> T.StructType:
     return T.StructType([*FACT.fields, *extra, MONTH])
 
 
-def _month_filter(months: list) -> Column:
-    known = [m for m in months if m is not None]
-    cond = F.col("month").isin(known) if known else F.lit(False)
-    if any(m is None for m in months):
-        cond = cond | F.col("month").isNull()
-    return cond
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """Folder layout of one stored star."""
@@ -73,6 +65,14 @@ class Warehouse:
         """The stored fact with its month partition column; columns added later read NULL in old files."""
         return spark.read.schema(fact_schema(extra)).parquet(self.fact_path)
 
+    def read_months(self, spark: SparkSession, months: list, extra: tuple[T.StructField, ...] = ()) -> DataFrame:
+        """The stored rows of the given months only, reading just those partition folders."""
+        names = [f"month={m.isoformat()}" if m is not None else "month=__HIVE_DEFAULT_PARTITION__" for m in months]
+        paths = [f"{self.fact_path}/{n}" for n in names if _exists(spark, f"{self.fact_path}/{n}")]
+        if not paths:
+            return spark.createDataFrame([], fact_schema(extra))
+        return spark.read.schema(fact_schema(extra)).option("basePath", self.fact_path).parquet(*paths)
+
     def fact(self, spark: SparkSession, extra: tuple[T.StructField, ...] = ()) -> DataFrame:
         """The stored fact's public columns."""
         return self.read_fact(spark, extra).select(*FACT_COLUMNS, *[f.name for f in extra])
@@ -159,7 +159,7 @@ class Warehouse:
             X.flag_lowest_in_month(new_rows).select(*cols).write.mode("append").partitionBy("month").parquet(
                 self.fact_path)
         else:
-            touched = existing.where(_month_filter(months)).select(*cols)
+            touched = self.read_months(spark, months, extra).select(*cols)
             rows = touched.unionByName(new_rows)
             self.write_fact(X.flag_lowest_in_month(rows).select(*cols))
         return new_rows.count()
