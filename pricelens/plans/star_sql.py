@@ -19,7 +19,10 @@ typed AS (
       WHEN json_type(doc, '$.pack_quantity') = 'VARCHAR'
            AND regexp_full_match(json_extract_string(doc, '$.pack_quantity'), '[0-9]+')
         THEN TRY_CAST(json_extract_string(doc, '$.pack_quantity') AS INTEGER)
-    END, 1) AS pack_quantity
+    END, 1) AS pack_quantity,
+    json_extract_string(doc, '$.brand') AS brand,
+    json_extract_string(doc, '$.unit') AS unit,
+    json_extract_string(doc, '$.product_link') AS product_link
   FROM staging
 )
 """
@@ -134,3 +137,58 @@ SELECT event_id, sale_price, pack_quantity,
   END AS unit_price
 FROM typed
 """
+
+
+# The product dimension (latest attributes per key) and the market view over fact and dimension.
+VIEW_CTE = FACT_CTE + r"""
+, dim AS (
+  SELECT product_id AS product_key, product_name, brand, unit, product_link FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY scraped_at DESC NULLS LAST, event_id DESC) AS rn
+    FROM gated) WHERE rn = 1
+),
+view AS (
+  SELECT f.*, d.product_name, d.brand, d.unit, d.product_link, CAST(f.scraped_at AS DATE) AS date_day,
+    hour(f.scraped_at) AS hour_24, minute(f.scraped_at) AS minute_val
+  FROM fact f LEFT JOIN dim d ON f.product_key = d.product_key
+)
+"""
+
+MEASURES = r"""count(*) AS count,
+  CAST(sum(CAST(sale_price AS BIGINT)) AS DOUBLE) / NULLIF(count(sale_price), 0) AS average_sale_price,
+  min(sale_price) AS min_sale_price,
+  CAST(sum(unit_price) AS DOUBLE) / NULLIF(count(unit_price), 0) AS average_unit_price,
+  count(*) FILTER (WHERE is_lowest_in_month) AS deals_count"""
+
+DIM_PRODUCT_SQL = VIEW_CTE + "SELECT * FROM dim"
+
+MARKET_METRICS_SQL = VIEW_CTE + f"""
+SELECT brand, CAST(year(date_day) AS INTEGER) AS year, CAST(month(date_day) AS INTEGER) AS month, {MEASURES}
+FROM view GROUP BY 1, 2, 3
+"""
+
+BRAND_COMPARISON_SQL = VIEW_CTE + r"""
+SELECT brand, CAST(sum(unit_price) AS DOUBLE) / NULLIF(count(unit_price), 0) AS average_unit_price,
+  count(*) AS observations
+FROM view GROUP BY brand
+"""
+
+DEALS_PER_DAY_SQL = VIEW_CTE + r"""
+SELECT date_day, count(*) FILTER (WHERE is_lowest_in_month) AS deals_count, count(*) AS observations
+FROM view GROUP BY date_day
+"""
+
+GOLDEN_HOUR_HEATMAP_SQL = VIEW_CTE + r"""
+SELECT CAST(hour_24 AS INTEGER) AS hour, CAST(isodow(date_day) AS INTEGER) AS weekday,
+  min(unit_price) AS min_unit_price, count(*) AS observations
+FROM view GROUP BY 1, 2
+"""
+
+FLASH_SALE_PROFILE_SQL = VIEW_CTE + r"""
+SELECT CASE WHEN hour_24 < 6 THEN 'Sáng sớm' WHEN hour_24 < 12 THEN 'Sáng' WHEN hour_24 < 18 THEN 'Chiều'
+            WHEN hour_24 IS NOT NULL THEN 'Tối' END AS time_slot,
+  hour_24 IN (0, 9, 12, 21) AND minute_val = 0 AS is_flash_sale_frame,
+  count(*) AS count,
+  CAST(sum(unit_price) AS DOUBLE) / NULLIF(count(unit_price), 0) AS average_unit_price,
+  count(*) FILTER (WHERE is_lowest_in_month) AS deals_count
+FROM view GROUP BY 1, 2
+"""

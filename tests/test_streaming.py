@@ -95,3 +95,19 @@ def test_markers_never_precede_their_data(spark, topic):
     assert early.count() == 0
     report = barrier_report(store, spark)
     assert report.count() == store.control(spark).count()
+
+
+def test_each_sink_runs_and_restarts_alone(spark, topic, sf0001):
+    root, store, _ = _fresh(spark)
+    stream = read_topic_folder(spark, f"{topic}/part-*", max_files_per_trigger=1)
+    for q in PriceConsumer(store).start(stream, f"{root}/checkpoints", alerts=False):
+        q.awaitTermination()
+    landed = _raw_state(store, spark)
+    assert landed and store.alerts(spark).count() == 0
+    for q in PriceConsumer(store).start(stream, f"{root}/checkpoints", landing=False):
+        q.awaitTermination()
+    decoded = Msg.decode(T.price_feed(spark, sf0001))
+    assert store.alerts(spark).count() == Msg.deal_alerts(decoded).count()
+    for q in PriceConsumer(store).start(stream, f"{root}/checkpoints"):
+        q.awaitTermination()
+    assert _raw_state(store, spark) == landed
