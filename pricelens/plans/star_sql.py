@@ -192,3 +192,63 @@ SELECT CASE WHEN hour_24 < 6 THEN 'Sáng sớm' WHEN hour_24 < 12 THEN 'Sáng' W
   count(*) FILTER (WHERE is_lowest_in_month) AS deals_count
 FROM view GROUP BY 1, 2
 """
+
+PRICE_LEADERBOARD_SQL = VIEW_CTE + r"""
+SELECT brand, min(sale_price) AS min_sale_price,
+  CAST(sum(unit_price) AS DOUBLE) / NULLIF(count(unit_price), 0) AS average_unit_price,
+  CAST(sum(CAST(sale_price AS BIGINT)) AS DOUBLE) / NULLIF(count(sale_price), 0) AS average_sale_price
+FROM view GROUP BY brand ORDER BY average_unit_price ASC NULLS LAST, brand ASC NULLS LAST
+"""
+
+PRODUCT_LEADERBOARD_SQL = VIEW_CTE + r"""
+SELECT product_name, min(sale_price) AS min_sale_price,
+  CAST(sum(unit_price) AS DOUBLE) / NULLIF(count(unit_price), 0) AS average_unit_price,
+  CAST(sum(CAST(sale_price AS BIGINT)) AS DOUBLE) / NULLIF(count(sale_price), 0) AS average_sale_price
+FROM view GROUP BY product_name
+"""
+
+BRAND_PRICE_TREND_SQL = VIEW_CTE + r"""
+SELECT date_day, brand, CAST(sum(unit_price) AS DOUBLE) / NULLIF(count(unit_price), 0) AS average_unit_price
+FROM view GROUP BY date_day, brand
+"""
+
+PRODUCT_PRICE_HISTORY_SQL = VIEW_CTE + r"""
+SELECT product_name, date_day AS day, CAST(sum(unit_price) AS DOUBLE) / NULLIF(count(unit_price), 0) AS average_unit_price,
+  count(*) AS observations
+FROM view GROUP BY product_name, date_day
+"""
+
+DEALS_HEATMAP_SQL = VIEW_CTE + r"""
+SELECT CAST(hour_24 AS INTEGER) AS hour_24, dayname(date_day) AS day_name,
+  count(*) FILTER (WHERE is_lowest_in_month) AS deals_count
+FROM view GROUP BY 1, 2
+"""
+
+METRICS_BY_TIME_GRAIN_SQL = VIEW_CTE + f"""
+SELECT date_day AS day, {MEASURES}
+FROM view GROUP BY date_day
+"""
+
+DQ_NOT_FUTURE_SQL = FACT_CTE + r"""
+SELECT fact_id, scraped_at FROM fact WHERE scraped_at > TIMESTAMP '2027-01-10 00:00:00'
+"""
+
+PRODUCT_COVERAGE_SQL = VIEW_CTE + r"""
+SELECT d.product_key, d.product_name,
+  count(f.fact_id) AS observations, count(f.fact_id) FILTER (WHERE f.is_lowest_in_month) AS deals_count
+FROM dim d LEFT JOIN fact f ON f.product_key = d.product_key
+GROUP BY d.product_key, d.product_name
+"""
+
+TIME_COVERAGE_SQL = FACT_CTE + r"""
+, minutes AS (
+  SELECT CAST((m // 60) * 100 + m % 60 AS INTEGER) AS time_key,
+    CASE WHEN m // 60 < 6 THEN 'Sáng sớm' WHEN m // 60 < 12 THEN 'Sáng' WHEN m // 60 < 18 THEN 'Chiều' ELSE 'Tối' END
+      AS time_slot
+  FROM range(0, 1440) t(m)
+)
+SELECT t.time_key, t.time_slot, count(f.fact_id) AS observations,
+  count(f.fact_id) FILTER (WHERE f.is_lowest_in_month) AS deals_count
+FROM minutes t LEFT JOIN fact f ON f.time_key = t.time_key
+GROUP BY t.time_key, t.time_slot
+"""
