@@ -88,11 +88,14 @@ def raw_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lands accepted DATA records into a raw store, skipping positions already landed."""
     store = RawStore(new_run_dir(spark, "raw-store"))
     decoded = _decoded_feed(spark, tables_dir)
-    fresh = store.unlanded(spark, decoded)
+    fresh = store.unlanded(spark, decoded).persist()
     landed_at = F.lit(Msg.now_ntz()).cast("timestamp_ntz")
-    Msg.raw_rows(fresh, landed_at).write.mode("append").parquet(store.raw_path)
-    store.record_positions(fresh)
-    Msg.quarantine_rows(fresh).write.mode("append").parquet(store.quarantine_path)
+    try:
+        Msg.raw_rows(fresh, landed_at).write.mode("append").parquet(store.raw_path)
+        Msg.quarantine_rows(fresh).write.mode("append").parquet(store.quarantine_path)
+        store.record_positions(fresh)
+    finally:
+        fresh.unpersist()
     return store.raw(spark)
 
 

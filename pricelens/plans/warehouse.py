@@ -129,12 +129,16 @@ class Warehouse:
         return view
 
     def merge(self, spark: SparkSession, candidates: DataFrame, flag_scope: str = "month",
-              delta: str = "anti_join", extra: tuple[T.StructField, ...] = ()) -> int:
+              delta: str = "anti_join", extra: tuple[T.StructField, ...] = (),
+              ids_within_month: bool = False) -> int:
         """Merges candidate fact rows (with month) into the stored fact; returns the new-row count.
 
         ``delta="high_water_mark"`` keeps only candidates newer than the fact's latest scrape time
         (all of them when the fact is empty). ``flag_scope="delta"`` flags new rows over the new rows
         only and leaves every stored row alone, as the legacy incremental model did.
+        ``ids_within_month`` declares that every stored fact_id was derived from (id, scrape time), so
+        a repeated fact_id can only be in the same month: new rows are then checked against the
+        touched month folders only, not against every fact_id of the table.
         """
         prepare(spark)
         cols = [*FACT_COLUMNS, *[f.name for f in extra], "month"]
@@ -148,7 +152,12 @@ class Warehouse:
             mark = existing.agg(F.max("scraped_at")).first()[0]
             if mark is not None:
                 candidates = candidates.where(F.col("scraped_at") > F.lit(mark).cast("timestamp_ntz"))
-        known = existing.select("fact_id").join(candidates.select("fact_id"), "fact_id", "left_semi")
+        if ids_within_month:
+            candidate_months = [r[0] for r in candidates.select("month").distinct().collect()]
+            id_source = self.read_months(spark, candidate_months, extra)
+        else:
+            id_source = existing
+        known = id_source.select("fact_id").join(candidates.select("fact_id"), "fact_id", "left_semi")
         new_path = self.scratch("new-rows")
         candidates.join(known, "fact_id", "left_anti").write.parquet(new_path)
         new_rows = spark.read.schema(fact_schema(extra)).parquet(new_path).select(*cols)

@@ -131,7 +131,7 @@ class PriceConsumer:
         waiting.join(closed, "batch_id", "left_semi").write.mode("overwrite").parquet(admitted_path)
         admitted = spark.read.schema(PRICE_EVENTS).parquet(admitted_path)
         candidates = X.build_fact(admitted, control, keep_month=True)
-        self.warehouse.merge(spark, candidates)
+        self.warehouse.merge(spark, candidates, ids_within_month=True)
         self._merge_dim_product(spark, staging_prices(admitted))
         self._refresh_calendar(spark)
 
