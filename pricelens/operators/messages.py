@@ -132,7 +132,10 @@ def decode(feed: DataFrame) -> DataFrame:
     The value is parsed once into a Variant and each key is extracted once into its own column.
     """
     keys = ("type", "batch_id", "product_id", "product_name", "sale_price", "scraped_at", "brand", "product_link")
-    parsed = spread(feed).select("*", J.parse(F.col("value")).alias("_doc"))
+    # The parsed value comes out of a one-element explode (one row per record). Filters on its
+    # derived columns (kind, price) cannot move below a generator, so Catalyst does not copy the
+    # JSON parse into every filter term.
+    parsed = spread(feed).select("*", F.explode(F.array(J.parse(F.col("value")))).alias("_doc"))
     fields = parsed.select(
         "*", J.is_object_text(F.col("value"), F.col("_doc")).alias("_is_obj"),
         *[J.field(F.col("_doc"), k).alias(f"_f_{k}") for k in keys],

@@ -62,8 +62,9 @@ def offers_normalize(responses: DataFrame, limit: int | None = None,
     With ``limit`` only the first ``limit`` elements of each response are considered; positions count
     every element, rejected ones included.
     """
+    # One-element explode: the filter on usable bodies stays above it, so each body is parsed once.
     parsed = unique_responses(responses).where(F.col("status_code") == 200).select(
-        *RESPONSE_KEY, "body", J.parse(F.col("body")).alias("_doc"))
+        *RESPONSE_KEY, "body", F.explode(F.array(J.parse(F.col("body")))).alias("_doc"))
     with_data = parsed.select(
         *RESPONSE_KEY, J.is_object_text(F.col("body"), F.col("_doc")).alias("_is_obj"),
         F.try_variant_get(F.col("_doc"), "$.data", "array<variant>").alias("_items"),

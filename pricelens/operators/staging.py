@@ -26,7 +26,8 @@ def staging_prices(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     The payload is parsed once into a Variant column and each key is extracted once into its own
     column; later expressions read those columns, so no branch re-parses the text.
     """
-    parsed = raw.select("*", J.parse(F.col("raw_data")).alias("_doc"))
+    # One-element explode: later filters on payload columns stay above it (see messages.decode).
+    parsed = raw.select("*", F.explode(F.array(J.parse(F.col("raw_data")))).alias("_doc"))
     keys = ("pack_quantity", "brand", "unit", "product_link")
     fields = parsed.select("*", *[J.field(F.col("_doc"), k).alias(f"_f_{k}") for k in keys])
     quantity = J.strict_int(F.col("_f_pack_quantity"), allow_signed_text=False)
