@@ -44,7 +44,8 @@ keyed AS (
         AS DECIMAL(15, 0)) * 0.01 AS DECIMAL(13, 2))
     END AS unit_price,
     scraped_at,
-    date_trunc('month', scraped_at) AS month
+    date_trunc('month', scraped_at) AS month,
+    event_id, batch_id, consumed_at
   FROM gated
 ),
 fact AS (
@@ -252,3 +253,136 @@ SELECT t.time_key, t.time_slot, count(f.fact_id) AS observations,
 FROM minutes t LEFT JOIN fact f ON f.time_key = t.time_key
 GROUP BY t.time_key, t.time_slot
 """
+
+
+PCT_EXPR = r"""CASE
+    WHEN {floor} IS NULL THEN NULL
+    WHEN {price} > 0 THEN CAST(CAST(
+      (2 * 10000 * (CAST({price} AS BIGINT) - {floor}) + {price}) // (2 * CAST({price} AS BIGINT))
+      AS DECIMAL(17, 0)) * 0.01 AS DECIMAL(17, 2))
+    ELSE CAST(0 AS DECIMAL(17, 2))
+  END"""
+
+PRODUCT_FLOOR_SQL = FACT_CTE + r"""
+, floors AS (SELECT product_key, min(sale_price) AS floor_price FROM fact WHERE product_key IS NOT NULL GROUP BY 1)
+SELECT f.fact_id, f.product_key, f.sale_price, fl.floor_price,
+""" + PCT_EXPR.format(price="f.sale_price", floor="fl.floor_price") + r""" AS price_above_floor_pct
+FROM fact f LEFT JOIN floors fl ON f.product_key = fl.product_key
+"""
+
+PRICE_ABOVE_FLOOR_LITERAL_SQL = FACT_CTE + r"""
+, floors AS (SELECT product_key, min(sale_price) AS floor_price FROM fact WHERE product_key IS NOT NULL GROUP BY 1)
+SELECT f.fact_id, f.product_key, f.sale_price, fl.floor_price,
+  CASE WHEN fl.floor_price IS NULL THEN NULL
+       WHEN f.sale_price > 0 THEN CAST(((CAST(f.sale_price AS BIGINT) - fl.floor_price) // f.sale_price) * 100 AS DECIMAL(17, 2))
+       ELSE CAST(0 AS DECIMAL(17, 2)) END AS price_above_floor_pct
+FROM fact f LEFT JOIN floors fl ON f.product_key = fl.product_key
+"""
+
+STAGING_PRICES_SQL = "WITH " + STAGING_CTE.strip() + r"""
+SELECT event_id, product_id, product_name, brand, unit, pack_quantity, product_link, sale_price, scraped_at, consumed_at
+FROM typed
+"""
+
+FACT_KEYS_SQL = "WITH " + STAGING_CTE.strip() + r"""
+SELECT event_id,
+  md5(CAST(event_id AS VARCHAR) || COALESCE(strftime(scraped_at, '%Y-%m-%d %H:%M:%S'), '')) AS fact_id,
+  CAST(year(scraped_at) * 10000 + month(scraped_at) * 100 + day(scraped_at) AS INTEGER) AS date_key,
+  CAST(hour(scraped_at) * 100 + minute(scraped_at) AS INTEGER) AS time_key,
+  product_id AS product_key
+FROM typed
+"""
+
+DIM_PRODUCT_VERSIONS_SQL = FACT_CTE + r"""
+SELECT DISTINCT product_id AS product_key, product_name, brand, unit, product_link FROM gated
+"""
+
+SLOT_EXPR = r"""CASE WHEN {h} < 6 THEN 'Sáng sớm' WHEN {h} < 12 THEN 'Sáng' WHEN {h} < 18 THEN 'Chiều'
+            WHEN {h} IS NOT NULL THEN 'Tối' END"""
+
+DEALS_CTE = VIEW_CTE + r"""
+, deals AS (
+  SELECT v.fact_id, v.product_name, v.brand, v.unit, v.product_link, v.date_day,
+    dayname(v.date_day) AS day_of_week, CAST(month(v.date_day) AS INTEGER) AS month,
+    CAST(v.hour_24 AS INTEGER) AS hour_of_day, """ + SLOT_EXPR.format(h="v.hour_24") + r""" AS time_slot,
+    v.sale_price, v.unit_price, v.is_lowest_in_month,
+    """ + PCT_EXPR.format(
+        price="v.sale_price",
+        floor="CASE WHEN v.product_key IS NOT NULL THEN min(v.sale_price) OVER (PARTITION BY v.product_key, v.month) END",
+    ) + r""" AS price_above_floor_pct,
+    v.scraped_at
+  FROM view v
+)
+"""
+
+DAILY_DEALS_SQL = DEALS_CTE + "SELECT * FROM deals"
+
+DEAL_LIST_SQL = DEALS_CTE + "SELECT * FROM deals WHERE is_lowest_in_month"
+
+DASHBOARD_FILTERS_SQL = DEALS_CTE + r"""
+SELECT * FROM deals
+WHERE product_name IN (SELECT product_name FROM dim WHERE brand = 'Mầm Xanh' AND product_name IS NOT NULL)
+  AND scraped_at >= TIMESTAMP '2026-03-01 00:00:00' AND scraped_at < TIMESTAMP '2026-06-01 00:00:00'
+"""
+
+MARKET_VIEW_SQL = VIEW_CTE + r"""
+SELECT sale_price, unit_price, pack_quantity, is_lowest_in_month, scraped_at, product_name, brand, unit, product_link,
+  date_day, CAST(year(date_day) AS INTEGER) AS year, CAST(month(date_day) AS INTEGER) AS month,
+  dayname(date_day) AS day_name, isodow(date_day) >= 6 AS is_weekend,
+  CAST(hour_24 AS INTEGER) AS hour_24, """ + SLOT_EXPR.format(h="hour_24") + r""" AS time_slot,
+  hour_24 IN (0, 9, 12, 21) AND minute_val = 0 AS is_flash_sale_frame
+FROM view
+"""
+
+CALENDAR_CTE = r"""
+calendar AS (
+  SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key, CAST(d AS DATE) AS date_day
+  FROM range(DATE '2024-01-01', DATE '2027-01-01', INTERVAL 1 DAY) t(d)
+),
+minutes AS (SELECT CAST((m // 60) * 100 + m % 60 AS INTEGER) AS time_key FROM range(0, 1440) t(m))
+"""
+
+DATE_COVERAGE_SQL = FACT_CTE + ", " + CALENDAR_CTE.strip() + r"""
+SELECT c.date_key, c.date_day, count(f.fact_id) AS observations,
+  count(f.fact_id) FILTER (WHERE f.is_lowest_in_month) AS deals_count
+FROM calendar c LEFT JOIN fact f ON f.date_key = c.date_key GROUP BY c.date_key, c.date_day
+"""
+
+DQ_NOT_NULL_SQL = VIEW_CTE + r"""
+SELECT 'price_events' AS table_name, 'product_id' AS column_name, CAST(id AS VARCHAR) AS row_ref
+FROM price_events WHERE product_id IS NULL
+UNION ALL SELECT 'price_events', 'sale_price', CAST(id AS VARCHAR) FROM price_events WHERE sale_price IS NULL
+UNION ALL SELECT 'dim_product', 'product_key', NULL FROM dim WHERE product_key IS NULL
+UNION ALL SELECT 'fact', 'fact_id', NULL FROM fact WHERE fact_id IS NULL
+"""
+
+DQ_UNIQUE_SQL = FACT_CTE + r"""
+, versions AS (SELECT DISTINCT product_id AS product_key, product_name, brand, unit, product_link FROM gated)
+SELECT 'dim_product_versions' AS table_name, product_key AS key_value, count(*) AS n
+FROM versions WHERE product_key IS NOT NULL GROUP BY product_key HAVING count(*) > 1
+UNION ALL SELECT 'fact', fact_id, count(*) FROM fact WHERE fact_id IS NOT NULL GROUP BY fact_id HAVING count(*) > 1
+UNION ALL SELECT 'fact_history', fact_id, count(*) FROM fact_history WHERE fact_id IS NOT NULL GROUP BY fact_id
+  HAVING count(*) > 1
+"""
+
+DQ_RELATIONSHIPS_SQL = VIEW_CTE + ", " + CALENDAR_CTE.strip() + r"""
+SELECT fact_id, 'product_key' AS column_name, product_key AS key_value FROM fact
+WHERE product_key IS NOT NULL AND product_key NOT IN (SELECT product_key FROM dim WHERE product_key IS NOT NULL)
+UNION ALL SELECT fact_id, 'date_key', CAST(date_key AS VARCHAR) FROM fact
+WHERE date_key IS NOT NULL AND date_key NOT IN (SELECT date_key FROM calendar)
+UNION ALL SELECT fact_id, 'time_key', CAST(time_key AS VARCHAR) FROM fact
+WHERE time_key IS NOT NULL AND time_key NOT IN (SELECT time_key FROM minutes)
+"""
+
+REPLAYED_MESSAGES_SQL = r"""
+SELECT min(id) AS first_id, max(id) AS last_id, count(*) AS copies, arg_min(batch_id, id) AS batch_id,
+  arg_min(product_id, id) AS product_id, arg_min(scraped_at, id) AS scraped_at,
+  min(consumed_at) AS first_consumed_at, max(consumed_at) AS last_consumed_at
+FROM price_events WHERE raw_data IS NOT NULL GROUP BY raw_data HAVING count(*) >= 2
+"""
+
+BATCH_LOOKUP_SQL = r"""
+SELECT e.id, e.batch_id, e.product_id, e.sale_price, e.scraped_at, c.status, c.completed_at
+FROM price_events e LEFT JOIN closed_batches c ON e.batch_id = c.batch_id
+WHERE e.batch_id = (SELECT batch_id FROM price_events ORDER BY id LIMIT 1)
+"""
