@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for jobs in `pricelens.plans.feed` and the stream reports.
 
-Whitespace in the pack-size rules is Unicode whitespace; DuckDB's \s is ASCII-only, so the classes
-add the separator category and the two control characters Java counts as whitespace.
+Whitespace in the pack-size rules is Unicode whitespace; DuckDB's whitespace class is ASCII-only, so
+the classes add the separator category and the two control characters Java counts as whitespace.
 """
 
 WS = r"[\s\p{Z}\x{0B}\x{85}]*"
