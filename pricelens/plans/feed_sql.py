@@ -4,6 +4,8 @@ Whitespace in the pack-size rules is Unicode whitespace; DuckDB's whitespace cla
 the classes add the separator category and the two control characters Java counts as whitespace.
 """
 
+from pricelens.plans.star_sql import FACT_CTE
+
 WS = r"[\s\p{Z}\x{0B}\x{85}]*"
 
 PACK_QUANTITY_SQL = r"""
@@ -18,7 +20,7 @@ FROM (SELECT DISTINCT product_name FROM price_events)
 # Every topic record with its kind and reason, and the typed DATA fields.
 ROUTE_CTE = r"""
 WITH rec AS (
-  SELECT "partition", "offset", value,
+  SELECT "partition", "offset", value, "timestamp",
     CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_obj
   FROM price_feed
 ),
@@ -59,7 +61,7 @@ routed AS (
   FROM g
 ),
 msgs AS (
-  SELECT "partition", "offset", value, reason,
+  SELECT "partition", "offset", value, "timestamp", reason,
     CASE WHEN reason IS NULL THEN t ELSE 'REJECTED' END AS kind,
     CASE WHEN t IN ('DATA', 'EOF') THEN json_extract_string(value, '$.batch_id') END AS batch_id,
     CASE WHEN is_obj THEN json_extract_string(value, '$.product_id') END AS product_id,
@@ -173,3 +175,38 @@ SELECT platform, count(*) AS offers,
       * ((200 * abs(CAST(sale_price AS BIGINT)) + abs(pack_quantity)) // (2 * abs(CAST(pack_quantity AS BIGINT))))
       AS DECIMAL(15, 0)) * 0.01 AS DECIMAL(13, 2)) END) AS min_unit_price
 FROM (""" + OFFERS_UNION_SQL + ") GROUP BY platform"
+
+
+QUARANTINE_MESSAGES_SQL = ROUTE_CTE + """SELECT "partition", "offset", value, reason, "timestamp" FROM msgs
+WHERE kind = 'REJECTED'"""
+
+SCRAPE_PUBLISH_SQL = r"""
+WITH data AS (""" + OFFERS_PER_KEYWORD_SQL + r"""),
+batches AS (SELECT batch_id, max(fetched_at) AS closed_at FROM (SELECT DISTINCT * FROM search_responses) GROUP BY batch_id)
+SELECT 'DATA' AS type, batch_id, product_id, product_name, brand, unit, pack_quantity, sale_price, product_link,
+  strftime(fetched_at, '%Y-%m-%d %H:%M:%S') AS scraped_at, CAST(NULL AS VARCHAR) AS timestamp
+FROM data
+UNION ALL
+SELECT 'EOF', batch_id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, strftime(closed_at, '%Y-%m-%d %H:%M:%S')
+FROM batches
+"""
+
+
+def _stream_fact_sql() -> str:
+    sources = r"""
+, price_events AS (
+  SELECT CAST("partition" AS BIGINT) * 281474976710656 + "offset" + 1 AS id, batch_id, value AS raw_data,
+    product_id, product_name, sale_price, CAST(strptime(ts_text, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS scraped_at,
+    CAST(NULL AS TIMESTAMP) AS consumed_at
+  FROM msgs WHERE kind = 'DATA'
+),
+closed_batches AS (SELECT DISTINCT batch_id, 'DONE' AS status FROM msgs WHERE kind = 'EOF'),
+"""
+    return ROUTE_CTE + sources + FACT_CTE[len("WITH "):] + r"""
+SELECT fact_id, date_key, time_key, product_key, sale_price, pack_quantity, unit_price, is_lowest_in_month,
+       scraped_at
+FROM fact
+"""
+
+
+STREAM_TO_STAR_SQL = _stream_fact_sql()

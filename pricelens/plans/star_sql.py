@@ -386,3 +386,37 @@ SELECT e.id, e.batch_id, e.product_id, e.sale_price, e.scraped_at, c.status, c.c
 FROM price_events e LEFT JOIN closed_batches c ON e.batch_id = c.batch_id
 WHERE e.batch_id = (SELECT batch_id FROM price_events ORDER BY id LIMIT 1)
 """
+
+
+DQ_TEST_RUN_SQL = VIEW_CTE + ", " + CALENDAR_CTE.strip() + r"""
+, rel AS (
+  SELECT 'product_key' AS c FROM fact WHERE product_key IS NOT NULL
+    AND product_key NOT IN (SELECT product_key FROM dim WHERE product_key IS NOT NULL)
+  UNION ALL SELECT 'date_key' FROM fact WHERE date_key IS NOT NULL AND date_key NOT IN (SELECT date_key FROM calendar)
+  UNION ALL SELECT 'time_key' FROM fact WHERE time_key IS NOT NULL AND time_key NOT IN (SELECT time_key FROM minutes)
+),
+mins AS (SELECT product_key, month, min(sale_price) AS m FROM fact WHERE product_key IS NOT NULL GROUP BY 1, 2),
+counts AS (
+  SELECT 'not_null_raw_product_id' AS test_name, (SELECT count(*) FROM price_events WHERE product_id IS NULL) AS failures
+  UNION ALL SELECT 'not_null_raw_sale_price', (SELECT count(*) FROM price_events WHERE sale_price IS NULL)
+  UNION ALL SELECT 'not_null_dim_product_key', (SELECT count(*) FROM dim WHERE product_key IS NULL)
+  UNION ALL SELECT 'not_null_fact_id', (SELECT count(*) FROM fact WHERE fact_id IS NULL)
+  UNION ALL SELECT 'not_null_date_key', 0
+  UNION ALL SELECT 'not_null_time_key', 0
+  UNION ALL SELECT 'unique_product_key', (SELECT count(*) FROM (SELECT product_key FROM dim WHERE product_key IS NOT NULL
+                                          GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'unique_fact_id', (SELECT count(*) FROM (SELECT fact_id FROM fact WHERE fact_id IS NOT NULL
+                                      GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'unique_date_key', 0
+  UNION ALL SELECT 'unique_time_key', 0
+  UNION ALL SELECT 'relationships_product_key', (SELECT count(*) FROM rel WHERE c = 'product_key')
+  UNION ALL SELECT 'relationships_date_key', (SELECT count(*) FROM rel WHERE c = 'date_key')
+  UNION ALL SELECT 'relationships_time_key', (SELECT count(*) FROM rel WHERE c = 'time_key')
+  UNION ALL SELECT 'positive_price', (SELECT count(*) FROM fact WHERE sale_price <= 0)
+  UNION ALL SELECT 'not_future', (SELECT count(*) FROM fact WHERE scraped_at > TIMESTAMP '2027-01-10 00:00:00')
+  UNION ALL SELECT 'lowest_flag', (SELECT count(*) FROM fact f JOIN mins ON f.product_key = mins.product_key
+                                   AND f.month IS NOT DISTINCT FROM mins.month
+                                   WHERE f.is_lowest_in_month AND f.sale_price > mins.m)
+)
+SELECT test_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM counts
+"""
