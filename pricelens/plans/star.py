@@ -103,6 +103,11 @@ def fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact_of(spark, tables_dir)
 
 
+def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calendar a full refresh stores: 2024-01-01 to 2026-12-31, widened to every fact date."""
+    return M.dim_date_covering(fact_of(spark, tables_dir))
+
+
 def lowest_in_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly-low flags of the existing fact, recomputed over whole months."""
     return X.lowest_in_month(T.fact_history(prepare(spark), tables_dir))

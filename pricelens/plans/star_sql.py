@@ -420,3 +420,17 @@ counts AS (
 )
 SELECT test_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM counts
 """
+
+
+DIM_DATE_SQL = FACT_CTE + r"""
+, span AS (
+  SELECT least(DATE '2024-01-01', COALESCE(min(CAST(scraped_at AS DATE)), DATE '2024-01-01')) AS lo,
+         greatest(DATE '2026-12-31', COALESCE(max(CAST(scraped_at AS DATE)), DATE '2026-12-31')) AS hi
+  FROM fact
+),
+days AS (SELECT CAST(unnest(range(lo, hi + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS d FROM span)
+SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key, d AS date_day,
+  CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
+  dayname(d) AS day_name, isodow(d) >= 6 AS is_weekend
+FROM days
+"""
