@@ -91,8 +91,9 @@ def raw_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     fresh = store.unlanded(spark, decoded).persist()
     landed_at = F.lit(Msg.now_ntz()).cast("timestamp_ntz")
     try:
-        Msg.raw_rows(fresh, landed_at).write.mode("append").parquet(store.raw_path)
-        Msg.quarantine_rows(fresh).write.mode("append").parquet(store.quarantine_path)
+        tag = RawStore.range_tag(fresh)
+        RawStore.write_epoch(Msg.raw_rows(fresh, landed_at), store.raw_path, tag)
+        RawStore.write_epoch(Msg.quarantine_rows(fresh), store.quarantine_path, tag)
         store.record_positions(fresh)
     finally:
         fresh.unpersist()

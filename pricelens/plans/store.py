@@ -1,13 +1,15 @@
 """The raw store: landed DATA rows, batch-control markers, alert outbox and quarantine, as Parquet.
 
-Writes are idempotent. A streaming micro-batch writes each sink under its own `epoch=<id>` folder
-with overwrite, so a replayed micro-batch replaces exactly what it wrote before. A batch landing
-skips topic positions at or below the highest offset already landed in that partition, which is
-how a consumer group's committed offsets behave.
+Writes are idempotent. Each write unit goes under its own `epoch=<tag>` folder with overwrite: a
+streaming micro-batch uses its batch id, a batch landing a tag of the exact offset ranges it lands.
+A replayed unit therefore replaces exactly what it wrote before. A batch landing also skips topic
+positions at or below the highest offset already landed in that partition, which is how a consumer
+group's committed offsets behave.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,10 +99,10 @@ class RawStore:
     def quarantine(self, spark: SparkSession) -> DataFrame:
         return read_or_empty(spark, self.quarantine_path, QUARANTINE)
 
-    # Streaming writes: one folder per sink and micro-batch, replaced on replay.
+    # One folder per write unit (micro-batch id or landed-range tag), replaced on replay.
 
     @staticmethod
-    def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
+    def write_epoch(df: DataFrame, path: str, epoch_id: int | str) -> None:
         df.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
 
     # Batch writes: skip positions already landed.
@@ -114,6 +116,12 @@ class RawStore:
         joined = records.join(seen, "partition", "left")
         return joined.where(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset"))).drop("max_offset")
 
+    @staticmethod
+    def range_tag(records: DataFrame) -> str:
+        """A tag naming the offset ranges of a set of records (one small row per topic partition)."""
+        bounds = records.groupBy("partition").agg(F.min("offset"), F.max("offset")).orderBy("partition").collect()
+        return "landing-" + hashlib.sha1(repr([tuple(b) for b in bounds]).encode()).hexdigest()[:16]
+
     def record_positions(self, records: DataFrame) -> None:
         """Appends the highest offset per partition of a landed set of records."""
         records.groupBy("partition").agg(F.max("offset").alias("max_offset")).write.mode("append").parquet(

@@ -123,3 +123,18 @@ def test_platform_comparison(spark, tmp_path):
     folder = write_tables(spark, tmp_path, search_responses=_responses())
     got = {r.platform: (r.offers, str(r.min_unit_price)) for r in feed.platform_comparison(spark, folder).collect()}
     assert got == {"shop_a": (2, "40000.00")}
+
+
+def test_batch_landing_skips_landed_positions(spark, sf0001):
+    from pricelens.plans.store import RawStore
+    from pricelens.session import new_run_dir
+    from pricelens.sources import tables as T
+
+    store = RawStore(new_run_dir(spark, "test-landing"))
+    decoded = Msg.decode(T.price_feed(spark, sf0001))
+    for _ in range(2):
+        fresh = store.unlanded(spark, decoded)
+        RawStore.write_epoch(Msg.raw_rows(fresh), store.raw_path, RawStore.range_tag(fresh))
+        store.record_positions(fresh)
+    ids = [r.id for r in store.raw(spark).select("id").collect()]
+    assert len(ids) == len(set(ids)) == decoded.where("kind = 'DATA'").count()
