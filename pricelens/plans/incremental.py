@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,29 +81,28 @@ def fact_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Applies closed batches one merge at a time, in order of closing, starting from the existing fact.
 
     The candidate rows of all closed batches are staged once, anti-joined against the existing fact
-    and ranked by closing order; each merge then reads only its batch's rows and the months they
+    and sorted by closing order; each merge then reads only its batch's rows and the months they
     touch, recomputes those months' flags and replaces their partitions. After every merge the fact
     is a complete, valid table. The final state equals one merge of all batches.
     """
     raw, control = _inputs(spark, tables_dir)
     wh = _warehouse_with_history(spark, tables_dir, "catch-up")
     done = control.where(F.col("status") == DONE_STATUS).select("batch_id", "completed_at")
-    ranked = done.withColumn("close_rank", F.row_number().over(Window.orderBy("completed_at", "batch_id")))
     existing_ids = wh.read_fact(spark).select("fact_id")
     candidates = X.build_fact(raw, control, keep=("batch_id",), keep_month=True)
     staged_path = wh.scratch("catch-up-rows")
     (candidates.join(existing_ids, "fact_id", "left_anti")
-     .join(ranked.select("batch_id", "close_rank"), "batch_id", "inner")
-     .repartitionByRange("close_rank").sortWithinPartitions("close_rank")
+     .join(done, "batch_id", "inner")
+     .repartitionByRange("completed_at", "batch_id").sortWithinPartitions("completed_at", "batch_id")
      .write.parquet(staged_path))
     staged = spark.read.parquet(staged_path)
-    plan = staged.groupBy("close_rank").agg(F.collect_set("month").alias("months"),
-                                            F.max(F.col("month").isNull().cast("int")).alias("has_null"))
+    plan = staged.groupBy("completed_at", "batch_id").agg(
+        F.collect_set("month").alias("months"), F.max(F.col("month").isNull().cast("int")).alias("has_null"))
     cols = [*FACT_COLUMNS, "month"]
-    for row in plan.orderBy("close_rank").toLocalIterator():
+    for row in plan.orderBy(F.col("completed_at").asc_nulls_first(), "batch_id").toLocalIterator():
         months = list(row["months"]) + ([None] if row["has_null"] else [])
         rows = wh.read_months(spark, months).select(*cols).unionByName(
-            staged.where(F.col("close_rank") == row["close_rank"]).select(*cols))
+            staged.where(F.col("batch_id") == row["batch_id"]).select(*cols))
         wh.write_fact(X.flag_lowest_in_month(rows).select(*cols))
     return wh.fact(spark)
 
