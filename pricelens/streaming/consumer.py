@@ -133,7 +133,7 @@ class PriceConsumer:
         candidates = X.build_fact(admitted, control, keep_month=True)
         self.warehouse.merge(spark, candidates, ids_within_month=True)
         self._merge_dim_product(spark, staging_prices(admitted))
-        self._refresh_calendar(spark)
+        self._refresh_calendar(spark, admitted)
 
     def _merge_dim_product(self, spark: SparkSession, staged: DataFrame) -> None:
         path = self.warehouse.dim_product_path
@@ -143,8 +143,18 @@ class PriceConsumer:
             merged = M.dim_product_with_version(staged)
         merged.write.mode("overwrite").parquet(path)
 
-    def _refresh_calendar(self, spark: SparkSession) -> None:
-        M.dim_date_covering(self.warehouse.read_fact(spark)).write.mode("overwrite").parquet(self.warehouse.dim_date_path)
+    def _refresh_calendar(self, spark: SparkSession, admitted: DataFrame) -> None:
+        """Widens the stored calendar to the admitted rows' dates.
+
+        The span comes from the stored calendar (one row per day) and this micro-batch's rows, never
+        from a scan of the whole fact. The calendar is checkpointed before it overwrites itself.
+        """
+        path = self.warehouse.dim_date_path
+        dates = admitted.select("scraped_at")
+        if _exists(spark, path):
+            stored = spark.read.parquet(path).select(F.col("date_day").cast("timestamp_ntz").alias("scraped_at"))
+            dates = stored.unionByName(dates)
+        M.dim_date_covering(dates).checkpoint().write.mode("overwrite").parquet(path)
         if not _exists(spark, self.warehouse.dim_time_path):
             M.dim_time(spark).write.parquet(self.warehouse.dim_time_path)
 

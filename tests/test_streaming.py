@@ -81,6 +81,10 @@ def test_restart_equals_uninterrupted_run_and_batch(spark, topic, sf0001):
                       X.build_fact(store_a.raw(spark), store_a.control(spark)).collect())
     for wh in (wh_a, wh_b):
         assert sorted((r.fact_id, r.is_lowest_in_month) for r in wh.fact(spark).collect()) == expected
+        calendar = spark.read.parquet(wh.dim_date_path)
+        lo, hi = wh.fact(spark).agg(F.min(F.to_date("scraped_at")), F.max(F.to_date("scraped_at"))).first()
+        assert calendar.where(F.col("date_day").isin(lo, hi)).count() == (1 if lo == hi else 2)
+        assert calendar.count() == calendar.select("date_key").distinct().count() >= 1096
 
 
 def test_markers_never_precede_their_data(spark, topic):
