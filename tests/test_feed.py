@@ -138,3 +138,17 @@ def test_batch_landing_skips_landed_positions(spark, sf0001):
         store.record_positions(fresh)
     ids = [r.id for r in store.raw(spark).select("id").collect()]
     assert len(ids) == len(set(ids)) == decoded.where("kind = 'DATA'").count()
+
+
+def test_scheduled_run_lands_new_batches_into_the_report(spark, tmp_path):
+    from pricelens.plans.stream import price_ingestion_run
+    from tests.helpers import golden_control, golden_events
+
+    folder = write_tables(spark, tmp_path, search_responses=_responses(), price_events=golden_events(),
+                          closed_batches=golden_control(), fact_history=[])
+    report = price_ingestion_run(spark, folder)
+    rows = report.collect()
+    assert len(rows) == 9 + 2
+    new = [r for r in rows if r.scraped_at == dt.datetime(2027, 1, 1, 9, 0, 3)]
+    assert sorted(r.sale_price for r in new) == [120000, 199999]
+    assert all(r.is_lowest_in_month for r in new)
