@@ -152,3 +152,23 @@ def test_scheduled_run_lands_new_batches_into_the_report(spark, tmp_path):
     new = [r for r in rows if r.scraped_at == dt.datetime(2027, 1, 1, 9, 0, 3)]
     assert sorted(r.sale_price for r in new) == [120000, 199999]
     assert all(r.is_lowest_in_month for r in new)
+
+
+def test_publish_across_topic_partitions_keeps_batches_together(spark, tmp_path):
+    at = dt.datetime(2027, 1, 1, 9, 0, 3)
+    # Landed responses made up for the test: eight batches of one response each.
+    rows = [(f"price_{i}", "shop_a", "bỉm", 200,
+             json.dumps({"data": [{"id": i * 10 + j, "name": f"Combo {j + 1} bỉm", "price": 1000 * (j + 1)}
+                                  for j in range(i % 4)]}), at + dt.timedelta(minutes=i)) for i in range(8)]
+    folder = write_tables(spark, tmp_path, search_responses=rows)
+    topic = feed.publish(spark, folder, str(tmp_path / "topic"), num_partitions=3)
+    decoded = sorted(Msg.decode(topic).collect(), key=lambda r: (r.partition, r.offset))
+    by_partition = {}
+    for r in decoded:
+        by_partition.setdefault(r.partition, []).append(r)
+    for part, recs in by_partition.items():
+        assert [r.offset for r in recs] == list(range(len(recs)))
+    for i in range(8):
+        msgs = [r for r in decoded if r.batch_id == f"price_{i}"]
+        assert len({r.partition for r in msgs}) == 1
+        assert [r.kind for r in msgs] == ["DATA"] * (i % 4) + ["EOF"]
