@@ -1,6 +1,9 @@
 import datetime as dt
 import uuid
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from pyspark.sql import functions as F
 
 from pricelens.operators import fact as X
@@ -86,3 +89,14 @@ def test_late_rows_and_high_water_mark(spark, tmp_path):
     assert incremental.high_water_mark(spark, folder).count() == 6
     assert incremental.late_rows(spark, folder).count() == 0
     assert incremental.lowest_in_month_delta(spark, folder).where(F.col("is_lowest_in_month")).count() == 1 + 6
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.permutations(["b1", "b2", "b3", "b4"]), st.integers(min_value=1, max_value=3))
+def test_any_split_and_order_equals_full_refresh(spark, order, cut):
+    full = _state(_candidates(spark, ("b1", "b2", "b3", "b4")))
+    wh = _wh(spark)
+    for part in (order[:cut], order[cut:]):
+        wh.merge(spark, _candidates(spark, tuple(part)))
+    wh.merge(spark, _candidates(spark, tuple(order[:cut])))
+    assert _state(wh.fact(spark)) == full
