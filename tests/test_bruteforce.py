@@ -100,3 +100,15 @@ def test_message_route_matches_python_json(spark, sf001):
     got = {(r.partition, r.offset): (r.kind, r.reason) for r in feed.message_route(spark, sf001).collect()}
     assert len(got) == len(feed_rows)
     assert all(got[(m["partition"], m["offset"])] == route(m["value"]) for m in feed_rows)
+
+
+def test_every_priced_product_month_has_a_flagged_row_and_report_matches_fact(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from pricelens.operators.fact import with_month
+
+    fact = with_month(star.fact(spark, sf001))
+    groups = fact.where(F.col("sale_price").isNotNull()).groupBy("product_key", "month").agg(
+        F.count_if("is_lowest_in_month").alias("flagged"))
+    assert groups.where("flagged = 0").count() == 0
+    assert star.deals_report(spark, sf001).count() == fact.count()

@@ -32,3 +32,11 @@ def test_high_water_mark_is_pushed_into_the_scan(spark, sf0001):
     df = incremental.high_water_mark(spark, sf0001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThan(scraped_at" in plan
+
+
+def test_stored_star_view_broadcasts_calendar_and_minutes(spark, sf0001):
+    from pricelens.plans import incremental as inc
+
+    plan = _plan(inc.daily_deals(spark, sf0001))
+    assert plan.count("BroadcastHashJoin") >= 2
+    assert "EvalPython" not in plan
