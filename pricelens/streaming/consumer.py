@@ -28,9 +28,9 @@ from pricelens.operators import dimensions as M
 from pricelens.operators import fact as X
 from pricelens.operators import messages as Msg
 from pricelens.operators.staging import staging_prices
-from pricelens.plans.store import RawStore, _exists, read_or_empty
+from pricelens.plans.store import MARKERS, RawStore, _exists, read_or_empty
 from pricelens.plans.warehouse import Warehouse
-from pricelens.sources.tables import PRICE_EVENTS, PRICE_FEED
+from pricelens.sources.tables import CLOSED_BATCHES, PRICE_EVENTS, PRICE_FEED
 
 
 def read_topic_folder(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -123,7 +123,7 @@ class PriceConsumer:
                    else spark.createDataFrame([], PRICE_EVENTS))
         landed = read_or_empty(spark, f"{self.store.raw_path}/epoch={epoch_id}", PRICE_EVENTS)
         waiting = pending.unionByName(landed)
-        control = self.store.control(spark)
+        control = self._control_snapshot(spark, epoch_id)
         closed = control.select("batch_id")
         waiting.join(closed, "batch_id", "left_anti").write.mode("overwrite").parquet(
             f"{self.pending_path}/epoch={epoch_id}")
@@ -135,6 +135,28 @@ class PriceConsumer:
         self._merge_dim_product(spark, staging_prices(admitted))
         self._refresh_calendar(spark, admitted)
 
+    @property
+    def control_path(self) -> str:
+        return f"{self.store.root}/control_snapshots"
+
+    def _control_snapshot(self, spark: SparkSession, epoch_id: int) -> DataFrame:
+        """The control table as of this micro-batch: the previous snapshot plus this batch's markers.
+
+        One row per closed batch, written per micro-batch, so the refresh never lists every marker
+        folder. Without an earlier snapshot it starts from all markers landed so far.
+        """
+        earlier = [e for e in _list_epochs(spark, self.control_path) if e < epoch_id]
+        cols = ["batch_id", "status", "completed_at"]
+        if earlier:
+            base = read_or_empty(spark, f"{self.control_path}/epoch={earlier[-1]}", CLOSED_BATCHES)
+            fresh = read_or_empty(spark, f"{self.store.markers_path}/epoch={epoch_id}", MARKERS).select(*cols)
+            markers = base.unionByName(fresh)
+        else:
+            markers = self.store.markers(spark).select(*cols)
+        path = f"{self.control_path}/epoch={epoch_id}"
+        Msg.batch_control(markers).write.mode("overwrite").parquet(path)
+        return spark.read.schema(CLOSED_BATCHES).parquet(path)
+
     def _merge_dim_product(self, spark: SparkSession, staged: DataFrame) -> None:
         path = self.warehouse.dim_product_path
         if _exists(spark, path):
