@@ -53,3 +53,71 @@ def test_unit_price_and_percentage_are_exact(spark, pairs):
         pct = (Decimal(p - floor) * 100 / Decimal(p)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) if p > 0 \
             else Decimal("0.00")
         assert row.pct == pct
+
+
+VALUES = st.one_of(
+    st.none(), st.booleans(), st.integers(min_value=-(2**40), max_value=2**40),
+    st.floats(allow_nan=False, allow_infinity=False, width=32),
+    st.sampled_from(["DATA", "EOF", "data", "b1", "12", "-7", "x1", "2026-12-01 09:00:01", "2026-13-01 09:00:01",
+                     "2026-12-01T09:00:01", "", "Tã quần", "3000000000"]),
+)
+KEYS = ["type", "batch_id", "product_id", "product_name", "sale_price", "scraped_at", "brand", "timestamp"]
+
+
+def python_route(text):
+    import datetime as dt
+    import json
+
+    try:
+        d = json.loads(text)
+    except ValueError:
+        return "REJECTED", "malformed"
+    if not isinstance(d, dict):
+        return "REJECTED", "malformed"
+    t = d.get("type")
+    if not isinstance(t, str) or t not in ("DATA", "EOF"):
+        return "REJECTED", "unknown_type"
+    if t == "EOF":
+        return ("EOF", None) if isinstance(d.get("batch_id"), str) else ("REJECTED", "missing_key")
+    if any(k not in d for k in ("batch_id", "product_id", "product_name", "sale_price", "scraped_at")):
+        return "REJECTED", "missing_key"
+    p = d["sale_price"]
+    if isinstance(p, bool):
+        price_ok = False
+    elif isinstance(p, int):
+        price_ok = -(2**31) <= p <= INT_MAX
+    elif isinstance(p, str) and re.fullmatch(r"-?[0-9]+", p):
+        price_ok = -(2**31) <= int(p) <= INT_MAX
+    else:
+        price_ok = p is None
+    s = d["scraped_at"]
+    ts_ok = s is None
+    if isinstance(s, str) and re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", s):
+        try:
+            dt.datetime.strptime(s, "%Y-%m-%d %H:%M:%S")
+            ts_ok = True
+        except ValueError:
+            ts_ok = False
+    return ("DATA", None) if price_ok and ts_ok else ("REJECTED", "bad_value")
+
+
+# Messages made up for the test: random key sets and value types, some cut short.
+messages = st.tuples(st.dictionaries(st.sampled_from(KEYS), VALUES, max_size=8), st.integers(min_value=0, max_value=3))
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(messages, min_size=1, max_size=40))
+def test_message_route_matches_rules(spark, cases):
+    import datetime as dt
+    import json
+
+    from pricelens.operators import messages as Msg
+    from pricelens.sources.tables import PRICE_FEED
+
+    texts = []
+    for doc, cut in cases:
+        text = json.dumps(doc)
+        texts.append(text[: len(text) // 2] if cut == 0 and len(text) > 2 else text)
+    feed = spark.createDataFrame([(0, i, t, dt.datetime(2027, 1, 1)) for i, t in enumerate(texts)], PRICE_FEED)
+    got = [(r.kind, r.reason) for r in Msg.message_route(Msg.decode(feed)).orderBy("offset").collect()]
+    assert got == [python_route(t) for t in texts]
