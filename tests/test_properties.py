@@ -121,3 +121,50 @@ def test_message_route_matches_rules(spark, cases):
     feed = spark.createDataFrame([(0, i, t, dt.datetime(2027, 1, 1)) for i, t in enumerate(texts)], PRICE_FEED)
     got = [(r.kind, r.reason) for r in Msg.message_route(Msg.decode(feed)).orderBy("offset").collect()]
     assert got == [python_route(t) for t in texts]
+
+
+PAYLOAD_KEYS = ["brand", "unit", "product_link", "pack_quantity"]
+PAYLOAD_VALUES = st.one_of(
+    st.none(), st.booleans(), st.integers(min_value=-(2**40), max_value=2**40),
+    st.sampled_from(["Mầm Xanh", "Cái", "4", "-4", "04", "4.0", " 4", "https://shop.example/p1", ""]),
+    st.lists(st.integers(min_value=0, max_value=3), max_size=2),
+)
+# Payloads made up for the test: random key sets and value types, some not objects at all.
+payloads = st.one_of(st.dictionaries(st.sampled_from(PAYLOAD_KEYS), PAYLOAD_VALUES, max_size=4),
+                     st.sampled_from([[1, 2], "text", 5, None]))
+
+
+def python_staging(doc):
+    import json
+
+    obj = doc if isinstance(doc, dict) else {}
+
+    def text(v):
+        if v is None:
+            return None
+        return v if isinstance(v, str) else json.dumps(v, separators=(",", ":"))
+
+    q = obj.get("pack_quantity")
+    if isinstance(q, bool):
+        qty = 1
+    elif isinstance(q, int):
+        qty = q if -(2**31) <= q <= INT_MAX else 1
+    elif isinstance(q, str) and re.fullmatch(r"[0-9]+", q) and int(q) <= INT_MAX:
+        qty = int(q)
+    else:
+        qty = 1
+    return text(obj.get("brand")), text(obj.get("unit")), text(obj.get("product_link")), qty
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(payloads, min_size=1, max_size=40))
+def test_staging_payload_rules(spark, docs):
+    import json
+
+    from pricelens.operators.staging import staging_prices
+    from pricelens.sources.tables import PRICE_EVENTS
+
+    rows = [(i, "b", json.dumps(d), "p", "n", 1, None, None) for i, d in enumerate(docs)]
+    got = [(r.brand, r.unit, r.product_link, r.pack_quantity)
+           for r in staging_prices(spark.createDataFrame(rows, PRICE_EVENTS)).orderBy("event_id").collect()]
+    assert got == [python_staging(d) for d in docs]
