@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import heapq
 import math
+import re
+import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,25 +20,62 @@ from pricelens.llm.storage import stored, whole_groups
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
 
 
+# Letters, single digits and runs of signs, as the tokenizer's pattern splits lower-case text of these characters.
+_PARTS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[!-&(-/:-@\[-`{-~]+")
+_PLAIN = re.compile(r"[a-zß-öø-ÿ0-9!-&(-~ \t-\r]*")
+# Byte-level vocabularies write these letters' UTF-8 bytes as characters: 0xC3 as itself, others from 0x100 on.
+_OTHER_BYTES = [*range(33), *range(127, 161), 173]
+_LETTERS = {c: "".join(chr(256 + _OTHER_BYTES.index(b) if b in _OTHER_BYTES else b) for b in chr(c).encode()) for c in range(0xDF, 0x100)}
+
+
+class _Remembered(dict):
+    """The results of a function, each computed when first asked for."""
+
+    def __init__(self, function):
+        self.function = function
+
+    def __missing__(self, key):
+        self[key] = value = self.function(key)
+        return value
+
+
+def _id_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordCache:
     """Token ids of texts, from the ids of their words.
 
-    Valid for tokenizers that drop white space and never join text across it. Remembers up to ``most`` words.
+    Valid for lower-casing byte-level tokenizers that drop white space and never join text across it. Text of common
+    letters and signs skips the tokenizer's normalising and splitting, which can't change it. Remembers about ``most``
+    words.
     """
 
-    def __init__(self, tokenizer: str, most: int = 400_000):
-        self.tokenizer, self.most, self.known = Tokenizer.from_str(tokenizer), most, {}
+    def __init__(self, tokenizer: str, most: int = 600_000):
+        self.tokenizer, self.most = Tokenizer.from_str(tokenizer), most
+        model = self.tokenizer.model
+        self.parts = _Remembered(lambda part: _id_bytes([t.id for t in model.tokenize(part if part.isascii() else part.translate(_LETTERS))]))
+        self.words = _Remembered(lambda word: self._plain(word) or _id_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids))
+
+    def _plain(self, text: str) -> bytes | None:
+        lower = text.lower()
+        if "<|" in text or not _PLAIN.fullmatch(lower):
+            return None
+        return b"".join(map(self.parts.__getitem__, _PARTS.findall(lower)))
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a UTF-8 text as little-endian unsigned 32-bit numbers."""
+        if len(self.parts) + len(self.words) > self.most:
+            self.parts.clear()
+            self.words.clear()
+        ids = self._plain(text.decode())
+        return b"".join([self.words[word.decode()] for word in text.split()]) if ids is None else ids
+
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text as little-endian unsigned 32-bit numbers."""
-        split = [text.split() for text in texts]
-        new = list(set().union(*split).difference(self.known)) if split else []
-        if len(self.known) + len(new) > self.most:
-            self.known.clear()
-            new = list(set().union(*split))
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+@lru_cache(1)
+def _word_cache(tokenizer: str) -> WordCache:
+    """One cache for all tasks of a worker process."""
+    return WordCache(tokenizer)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, sequence: int = 2048, piece: int = 512) -> DataFrame:
@@ -47,14 +87,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, sequence: int
     ``doc_tokens``. A null or empty text gives one piece with the end id alone; repeated rows each give their own.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WordCache(tokenizer)
+        cache = _word_cache(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for first in range(0, len(batch), 256):
                 part = batch.slice(first, 256)
                 texts = part.column(1).cast(pa.large_binary()).fill_null(b"").to_pylist()
                 rows = []
-                for doc_id, ids in zip(part.column(0).to_pylist(), cache.encode(texts), strict=True):
+                for doc_id, ids in zip(part.column(0).to_pylist(), map(cache.encode, texts), strict=True):
                     ids += end
                     total = len(ids) // 4
                     full = total // sequence * sequence
