@@ -16,8 +16,13 @@ def normalised(text) -> F.Column:
 
 
 def _named(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Adds ``name``: an integer for each distinct value of the keys, in their sort order."""
-    names = rows.select(*keys).distinct().orderBy(*keys).withColumn("name", F.monotonically_increasing_id())
+    """Adds ``name``: an integer for each distinct value of the keys, by their place in a sorted table.
+
+    The table is sorted by a hash first, so that Spark samples numbers, not whole blocks, to balance the sort.
+    """
+    order = [F.xxhash64(*keys), *keys]
+    names = rows.select(*keys).distinct().repartitionByRange(order[0]).sortWithinPartitions(*order)
+    names = names.withColumn("name", F.monotonically_increasing_id())
     return rows.join(stored(names, "names"), keys)
 
 
