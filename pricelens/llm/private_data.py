@@ -111,17 +111,22 @@ def disclosing_terms(texts: DataFrame, mentions: DataFrame, rule: Disclosure) ->
     Copies of a text count once. Only terms that stand near the same entity in several texts can qualify, but how
     often they stand elsewhere is counted over all texts.
     """
-    met = mentions.groupBy("entity", "term").agg(F.count("*").alias("together"))
-    met = stored(met.where(F.col("together") >= rule.texts), "met")
-    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[\P{L}]+")))
-    counted = texts.select("text_hash", words.alias("term")).join(met.where("term != ''").select("term").distinct(), "term", "left_semi")
-    counted = counted.distinct().groupBy("term").agg(F.count("*").alias("with_term"))
     total = F.lit(texts.select("text_hash").distinct().count())
+    met = mentions.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= rule.texts)
     entities = met.where("term = ''").select("entity", F.col("together").alias("with_entity"))
-    given = F.least(F.lit(1.0), F.col("together") / F.col("with_term"))
-    information = F.log(F.greatest(total, F.col("with_entity") + 1) / F.col("with_entity"))
-    return met.where("term != ''").join(entities, "entity").join(counted, "term").select(
-        "entity", "term", (1 + F.log(given) / information).alias("share")).where(F.col("share") >= rule.generalise)
+
+    def share(with_term: str) -> F.Column:
+        given = F.least(F.lit(1.0), F.col("together") / F.col(with_term))
+        return 1 + F.log(given) / F.log(F.greatest(total, F.col("with_entity") + 1) / F.col("with_entity"))
+
+    # A term stands in at least as many texts as it stands near any entity in, which rules out all common words.
+    near_any = mentions.where("term != ''").groupBy("term").agg(F.count_distinct("text_hash").alias("near_any"))
+    met = met.where("term != ''").join(entities, "entity").join(near_any, "term")
+    met = stored(met.where(share("near_any") >= rule.generalise), "met")
+    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[\P{L}]+")))
+    counted = texts.select("text_hash", words.alias("term")).join(met.select("term").distinct(), "term", "left_semi")
+    counted = counted.distinct().groupBy("term").agg(F.count("*").alias("with_term"))
+    return met.join(counted, "term").select("entity", "term", share("with_term").alias("share")).where(F.col("share") >= rule.generalise)
 
 
 def sanitised(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
