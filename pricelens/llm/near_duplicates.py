@@ -180,7 +180,8 @@ def _blocks_compared(members: DataFrame, queries: DataFrame, weights: DataFrame,
         pairs = [(keys[i], keys[j]) for i in range(len(own), len(keys)) for j in others[group.similar(i, others)].tolist() if len(own)]
         return pa.table({"one": pa.array([a for a, _ in pairs], pa.binary()), "other": pa.array([b for _, b in pairs], pa.binary())})
 
-    grouped = lambda side: side.groupBy("cluster", "block", "asked")
+    # Both sides may come from one table, so each gets columns of its own.
+    grouped = lambda side: side.toDF(*side.columns).groupBy("cluster", "block", "asked")
     return grouped(left).cogroup(grouped(right)).applyInArrow(link, "one binary, other binary")
 
 
