@@ -17,21 +17,19 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, most_rows: int = 20_
 
     ``labelled`` has ``doc_id`` and ``domain``. A logistic regression on the hashed words of at most about
     ``most_rows`` labelled documents, chosen by a hash of their text, predicts all documents. With a single domain
-    every document belongs to it; labels must name one at least. Returns ``doc_id``, ``tokens`` (words) and
+    every document belongs to it; without any labelled document, to the domain "unlabelled". Returns ``doc_id``, ``tokens`` (words) and
     ``posteriors``.
     """
     words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     docs = docs.select(F.col("doc_id").cast("bigint"), words.alias("words"))
     labelled = labelled.where("doc_id is not null and domain is not null").select("doc_id", "domain").dropDuplicates(["doc_id"])
-    domains = sorted(row.domain for row in labelled.select("domain").distinct().collect())
-    if not domains:
-        raise ValueError("no document has a domain label")
     tokens = F.size("words").cast("bigint").alias("tokens")
-    if len(domains) == 1:
-        return docs.select("doc_id", tokens, F.array(F.lit(1.0)).alias("posteriors")), domains
-    share = min(1.0, most_rows / labelled.count())
+    share = min(1.0, most_rows / max(1, labelled.count()))
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     sample = stored(docs.join(chosen, "doc_id"), "labelled")
+    domains = sorted(row.domain for row in sample.select("domain").distinct().collect())
+    if len(domains) < 2:
+        return docs.select("doc_id", tokens, F.array(F.lit(1.0)).alias("posteriors")), domains or ["unlabelled"]
     model = Pipeline(stages=[
         StringIndexer(inputCol="domain", outputCol="label", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True),
