@@ -81,7 +81,7 @@ def strict_int(value: Column, allow_signed_text: bool) -> Column:
 
     With ``allow_signed_text`` the text may carry a leading minus.
     """
-    pattern = "^-?[0-9]+$" if allow_signed_text else "^[0-9]+$"
+    pattern = r"^-?[0-9]+\z" if allow_signed_text else r"^[0-9]+\z"
     as_text = text(value)
     return (
         F.when(is_integer(value), _int_in_range(as_text))

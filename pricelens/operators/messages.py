@@ -171,7 +171,7 @@ def decode(feed: DataFrame) -> DataFrame:
         *feed.columns,
         kind.alias("kind"),
         reason.alias("reason"),
-        F.when(is_data | is_eof, J.text(c["batch_id"])).alias("batch_id"),
+        F.when(reason.isNull(), J.text(c["batch_id"])).alias("batch_id"),
         J.text(c["product_id"]).alias("product_id"),
         J.text(c["product_name"]).alias("product_name"),
         F.col("_price").alias("sale_price"),
@@ -214,9 +214,9 @@ def eof_rows(decoded: DataFrame, processed_at: Column | None = None) -> DataFram
 
 
 def batch_control(markers: DataFrame) -> DataFrame:
-    """One control row per batch: DONE, completed at its latest marker's processing time."""
+    """One control row per batch, with the status and processing time of its latest marker."""
     return markers.groupBy("batch_id").agg(
-        F.max("status").alias("status"), F.max("completed_at").alias("completed_at")
+        F.max_by("status", F.struct("completed_at", "status")).alias("status"), F.max("completed_at").alias("completed_at")
     ).select("batch_id", "status", "completed_at")
 
 

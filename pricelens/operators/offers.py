@@ -44,7 +44,7 @@ def _price(value: Column) -> Column:
     as_text = J.text(value)
     return (
         F.when(_is_numeric(value), F.try_variant_get(value, "$", "int"))
-        .when(J.is_string(value) & as_text.rlike("^[0-9]+$"), as_text.try_cast("int"))
+        .when(J.is_string(value) & as_text.rlike(r"^[0-9]+\z"), as_text.try_cast("int"))
     )
 
 

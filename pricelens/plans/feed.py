@@ -94,7 +94,6 @@ def raw_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
         tag = RawStore.range_tag(fresh)
         RawStore.write_epoch(Msg.raw_rows(fresh, landed_at), store.raw_path, tag)
         RawStore.write_epoch(Msg.quarantine_rows(fresh), store.quarantine_path, tag)
-        store.record_positions(fresh)
     finally:
         fresh.unpersist()
     return store.raw(spark)

@@ -63,7 +63,7 @@ routed AS (
 msgs AS (
   SELECT "partition", "offset", value, "timestamp", reason,
     CASE WHEN reason IS NULL THEN t ELSE 'REJECTED' END AS kind,
-    CASE WHEN t IN ('DATA', 'EOF') THEN json_extract_string(value, '$.batch_id') END AS batch_id,
+    CASE WHEN reason IS NULL THEN json_extract_string(value, '$.batch_id') END AS batch_id,
     CASE WHEN is_obj THEN json_extract_string(value, '$.product_id') END AS product_id,
     CASE WHEN is_obj THEN json_extract_string(value, '$.product_name') END AS product_name,
     price AS sale_price, ts_text,

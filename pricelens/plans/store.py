@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricelens.operators.messages import batch_control
+from pricelens.operators.messages import batch_control, position_id
 from pricelens.sources.tables import CLOSED_BATCHES, PRICE_EVENTS
 
 MARKERS = T.StructType([
@@ -40,7 +40,6 @@ QUARANTINE = T.StructType([
     T.StructField("reason", T.StringType()),
     T.StructField("timestamp", T.TimestampType()),
 ])
-POSITIONS = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("max_offset", T.LongType())])
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -79,10 +78,6 @@ class RawStore:
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
 
-    @property
-    def positions_path(self) -> str:
-        return f"{self.root}/positions"
-
     def raw(self, spark: SparkSession) -> DataFrame:
         return read_or_empty(spark, self.raw_path, PRICE_EVENTS)
 
@@ -107,22 +102,19 @@ class RawStore:
 
     # Batch writes: skip positions already landed.
 
-    def positions(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, self.positions_path, POSITIONS)
-
     def unlanded(self, spark: SparkSession, records: DataFrame) -> DataFrame:
-        """Topic records after the highest landed offset of their partition."""
-        seen = self.positions(spark)
-        joined = records.join(seen, "partition", "left")
-        return joined.where(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset"))).drop("max_offset")
+        """Records that belong in the raw or the quarantine table and aren't there yet, by exact position.
+
+        What has landed is read from the two tables themselves, so a run that stopped between them can be repeated,
+        and records that arrive late at lower offsets still land.
+        """
+        landed = self.raw(spark).select(F.col("id").alias("landed_id")).union(
+            self.quarantine(spark).select(position_id(F.col("partition"), F.col("offset"))))
+        records = records.where("kind != 'EOF'")
+        return records.join(landed, position_id(records["partition"], records["offset"]) == F.col("landed_id"), "left_anti")
 
     @staticmethod
     def range_tag(records: DataFrame) -> str:
         """A tag naming the offset ranges of a set of records (one small row per topic partition)."""
         bounds = records.groupBy("partition").agg(F.min("offset"), F.max("offset")).orderBy("partition").collect()
         return "landing-" + hashlib.sha1(repr([tuple(b) for b in bounds]).encode()).hexdigest()[:16]
-
-    def record_positions(self, records: DataFrame) -> None:
-        """Appends the highest offset per partition of a landed set of records."""
-        records.groupBy("partition").agg(F.max("offset").alias("max_offset")).write.mode("append").parquet(
-            self.positions_path)

@@ -125,19 +125,42 @@ def test_platform_comparison(spark, tmp_path):
     assert got == {"shop_a": (2, "40000.00")}
 
 
-def test_batch_landing_skips_landed_positions(spark, sf0001):
+def test_batch_landings_in_any_order_land_each_position_once(spark, sf0001):
+    """Three landings, one of them of late lower offsets, and one that stopped before the quarantine was written."""
     from pricelens.plans.store import RawStore
     from pricelens.session import new_run_dir
     from pricelens.sources import tables as T
 
     store = RawStore(new_run_dir(spark, "test-landing"))
     decoded = Msg.decode(T.price_feed(spark, sf0001))
-    for _ in range(2):
-        fresh = store.unlanded(spark, decoded)
-        RawStore.write_epoch(Msg.raw_rows(fresh), store.raw_path, RawStore.range_tag(fresh))
-        store.record_positions(fresh)
+    middle = decoded.agg(F.percentile_approx("offset", 0.5)).first()[0]
+    for landing, stopped in ((decoded.where(F.col("offset") >= middle), False), (decoded.where(F.col("offset") < middle), True), (decoded, False), (decoded, False)):
+        fresh = store.unlanded(spark, landing).persist()
+        tag = RawStore.range_tag(fresh)
+        RawStore.write_epoch(Msg.raw_rows(fresh), store.raw_path, tag)
+        if not stopped:
+            RawStore.write_epoch(Msg.quarantine_rows(fresh), store.quarantine_path, tag)
     ids = [r.id for r in store.raw(spark).select("id").collect()]
     assert len(ids) == len(set(ids)) == decoded.where("kind = 'DATA'").count()
+    assert store.quarantine(spark).count() == decoded.where("kind = 'REJECTED'").count()
+
+
+def test_latest_marker_decides_the_status(spark):
+    markers = spark.createDataFrame([("a", "FAILED", dt.datetime(2027, 1, 1)), ("a", "DONE", dt.datetime(2027, 1, 2))], "batch_id string, status string, completed_at timestamp_ntz")
+    assert [r.status for r in Msg.batch_control(markers).collect()] == ["DONE"]
+
+
+def test_odd_json_values(spark):
+    """Digits before a line break aren't a number; a repeated key keeps its last value. Messages are made up."""
+    from pricelens.session import prepare
+
+    message = '{"type": "DATA", "batch_id": "b", "product_id": "1", "product_name": "n", "sale_price": %s, "scraped_at": null}'
+    values = [message % '"123\\n"', message % '7, "sale_price": 8', '{"type": "DATA", "batch_id": "b"}']
+    feed = prepare(spark).createDataFrame([(0, i, v, dt.datetime(2027, 1, 1)) for i, v in enumerate(values)], "partition int, offset bigint, value string, timestamp timestamp")
+    found = {r.offset: r for r in Msg.decode(feed).collect()}
+    assert (found[0].reason, found[0].batch_id) == ("bad_value", None)
+    assert (found[1].kind, found[1].sale_price) == ("DATA", 8)
+    assert (found[2].reason, found[2].batch_id) == ("missing_key", None)
 
 
 def test_scheduled_run_lands_new_batches_into_the_report(spark, tmp_path):
