@@ -76,18 +76,23 @@ def with_month(fact: DataFrame) -> DataFrame:
 
 
 def fact_from_staging(staging: DataFrame, keep: tuple[str, ...] = (), keep_month: bool = False,
-                      keep_minimum: bool = False) -> DataFrame:
-    """The fact of a set of staging rows, flags computed over exactly those rows."""
+                      keep_minimum: bool = False, flagged: bool = True) -> DataFrame:
+    """The fact of a set of staging rows, flags computed over exactly those rows.
+
+    Without ``flagged`` the fact has no is_lowest_in_month column, which saves the monthly minimum and its join.
+    """
+    if not flagged:
+        return fact_rows(staging, keep=keep).select(*(c for c in FACT_COLUMNS if c != "is_lowest_in_month"), *keep)
     flagged = flag_lowest_in_month(fact_rows(staging, keep=keep), keep_minimum=keep_minimum)
     extra = (["month"] if keep_month else []) + (["month_min_price"] if keep_minimum else []) + list(keep)
     return flagged.select(*FACT_COLUMNS, *extra)
 
 
 def build_fact(raw: DataFrame, control: DataFrame, keep: tuple[str, ...] = (), keep_month: bool = False,
-               keep_minimum: bool = False) -> DataFrame:
+               keep_minimum: bool = False, flagged: bool = True) -> DataFrame:
     """The fact a full refresh builds: one row per raw row of a DONE batch, replays included."""
     return fact_from_staging(gated_staging(raw, control, keep=keep), keep=keep, keep_month=keep_month,
-                             keep_minimum=keep_minimum)
+                             keep_minimum=keep_minimum, flagged=flagged)
 
 
 def monthly_min_price(fact: DataFrame) -> DataFrame:

@@ -35,10 +35,10 @@ def _control(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_of(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = (), keep_month: bool = False,
-            keep_minimum: bool = False) -> DataFrame:
+            keep_minimum: bool = False, flagged: bool = True) -> DataFrame:
     """The fact F a full refresh builds from the raw store and batch control."""
     return X.build_fact(_raw(spark, tables_dir), _control(spark, tables_dir), keep=keep,
-                        keep_month=keep_month, keep_minimum=keep_minimum)
+                        keep_month=keep_month, keep_minimum=keep_minimum, flagged=flagged)
 
 
 def gated_staging_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +50,8 @@ def dim_product_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def market_view_of(spark: SparkSession, tables_dir: str, needed=None) -> DataFrame:
-    return S.market_view(fact_of(spark, tables_dir), dim_product_of(spark, tables_dir), needed=needed)
+    flagged = needed is None or "is_lowest_in_month" in needed
+    return S.market_view(fact_of(spark, tables_dir, flagged=flagged), dim_product_of(spark, tables_dir), needed=needed)
 
 
 # Staging and gate
@@ -214,6 +215,27 @@ def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.product_price_history(market_view_of(spark, tables_dir, needed=["product_name", "scraped_at", "unit_price"]))
 
 
+def product_price_history_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily average unit price per product key, so that products sharing a name keep separate histories."""
+    history = R.product_price_history(fact_of(spark, tables_dir, flagged=False).withColumnRenamed("product_key", "product_name"))
+    names = dim_product_of(spark, tables_dir).select("product_key", "product_name")
+    history = history.withColumnRenamed("product_name", "product_key").join(names, "product_key", "left")
+    return history.select("product_key", "day", "product_name", "average_unit_price", "observations")
+
+
+def brand_monthly_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per brand and month: observations at their product's monthly low, and how many products those are."""
+    rows = S.attach_product(fact_of(spark, tables_dir), dim_product_of(spark, tables_dir))
+    low = F.col("is_lowest_in_month")
+    return rows.groupBy("brand", F.trunc(F.to_date("scraped_at"), "month").alias("month")).agg(
+        F.count_if(low).alias("deals_count"), F.count_distinct(F.when(low, F.col("product_key"))).alias("products_at_low"))
+
+
+def dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The minute-of-day dimension that a full refresh stores: 1,440 rows, whatever the tables hold."""
+    return M.dim_time(prepare(spark))
+
+
 def golden_hour_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.golden_hour_heatmap(market_view_of(spark, tables_dir, needed=["scraped_at", "unit_price"]))
 
@@ -263,11 +285,11 @@ def dq_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dq_positive_price(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.dq_positive_price(fact_of(spark, tables_dir))
+    return Q.dq_positive_price(fact_of(spark, tables_dir, flagged=False))
 
 
 def dq_not_future(spark: SparkSession, tables_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return Q.dq_not_future(fact_of(spark, tables_dir), as_of)
+    return Q.dq_not_future(fact_of(spark, tables_dir, flagged=False), as_of)
 
 
 def dq_lowest_flag(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,3 +40,18 @@ def test_stored_star_view_broadcasts_calendar_and_minutes(spark, sf0001):
     plan = _plan(inc.daily_deals(spark, sf0001))
     assert plan.count("BroadcastHashJoin") >= 2
     assert "EvalPython" not in plan
+
+
+@pytest.mark.parametrize("job", [star.price_leaderboard, star.golden_hour_heatmap, star.dq_positive_price])
+def test_reports_without_deals_need_no_monthly_minimum(spark, sf0001, job):
+    assert "month_min_price" not in _plan(job(spark, sf0001))
+
+
+def test_reports_by_product_key_add_up(spark, sf0001):
+    fact = star.fact(spark, sf0001).toPandas()
+    history = star.product_price_history_by_key(spark, sf0001).toPandas()
+    assert history.observations.sum() == len(fact)
+    assert len(history) == len(fact.groupby(["product_key", fact.scraped_at.dt.date], dropna=False))
+    deals = star.brand_monthly_deals(spark, sf0001).toPandas()
+    assert deals.deals_count.sum() == fact.is_lowest_in_month.sum() and (deals.products_at_low <= deals.deals_count).all()
+    assert star.dim_time(spark, sf0001).count() == 1440
