@@ -66,13 +66,13 @@ FACT_COLUMNS = [f.name for f in FACT.fields]
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame whose splits are fewer than the session's cores.
+    """Deals rows evenly before CPU-heavy work such as JSON parsing, where the session asks for it.
 
-    Used before CPU-heavy per-row work such as JSON parsing: a table stored as one large row group
-    scans in one task. A scan that already has enough splits, as any large table does, is left alone.
+    A table stored as one large row group scans in one task. Setting ``spark.pricelens.scanPartitions`` deals it into
+    so many partitions; unset, as it should be for tables of many splits, scans stay as they are.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    partitions = df.sparkSession.conf.get("spark.pricelens.scanPartitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def table_path(tables_dir: str, name: str) -> str:
