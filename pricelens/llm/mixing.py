@@ -16,9 +16,9 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, most_rows: int = 20_
     """Each document's probability of belonging to each domain, and the domains in that order.
 
     ``labelled`` has ``doc_id`` and ``domain``. A logistic regression on the hashed words of at most about
-    ``most_rows`` labelled documents, chosen by a hash of their text, predicts all documents. With a single domain
-    every document belongs to it; without any labelled document, to the domain "unlabelled". Returns ``doc_id``, ``tokens`` (words) and
-    ``posteriors``.
+    ``most_rows`` labelled documents, chosen by a hash of their id, predicts all documents. With a single domain
+    every document belongs to it; without any labelled document, to the domain "unlabelled". Returns ``doc_id``,
+    ``tokens`` (words) and ``posteriors``.
     """
     words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     docs = docs.select(F.col("doc_id").cast("bigint"), words.alias("words"))

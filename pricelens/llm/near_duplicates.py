@@ -40,7 +40,7 @@ class JoinSettings:
 PLACES = 64
 _FLIPS = mixed(np.arange(1, PLACES + 1, dtype=np.uint64))
 _FACTORS = mixed(np.arange(101, PLACES + 101, dtype=np.uint64)) | np.uint64(1)
-SIGNED = "doc_id bigint, set_key binary, n_shingles bigint, minima array<int>, sketch binary"
+SIGNED = "doc_id bigint, text_hash bigint, set_key binary, n_shingles bigint, minima array<int>, sketch binary"
 
 
 def _set_key(shingles: np.ndarray) -> bytes:
@@ -63,12 +63,13 @@ def _signed(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
                 spread = mixed(minima.astype(np.uint64)).astype(np.uint8)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, last - first),
+                    batch.column(2).slice(first, last - first),
                     pa.array([_set_key(shingles[a:b]) for a, b in zip(own[:-1], own[1:], strict=True)], pa.binary()),
                     pa.array(np.diff(own)),
                     pa.ListArray.from_arrays(
                         pa.array(np.arange(0, minima.size + 1, PLACES, dtype=np.int32)), pa.array(minima.ravel().view(np.int32))),
                     pa.array([row.tobytes() for row in spread], pa.binary()),
-                ], ["doc_id", "set_key", "n_shingles", "minima", "sketch"])
+                ], ["doc_id", "text_hash", "set_key", "n_shingles", "minima", "sketch"])
 
     return sign
 
@@ -239,19 +240,21 @@ def near_duplicates(docs: DataFrame, join: JoinSettings = JoinSettings()) -> Dat
     as empty. A row with a null doc_id has ``kept`` true only if no row of its group has an id. Rows that repeat
     both id and text stay or go together. Further columns are ignored; no rows give no rows.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
+    docs = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("text_hash"))
     signed = stored(docs.mapInArrow(_signed(join.words), SIGNED), "signed")
     sets = stored(signed.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("minima").alias("minima"),
+        F.min(F.struct("doc_id", "text_hash")).alias("source"), F.first("n_shingles").alias("n_shingles"), F.first("minima").alias("minima"),
         F.first("sketch").alias("sketch")), "sets")
     clusters = _candidate_clusters(sets, join)
 
-    members = sets.select("set_key", "doc_id", "n_shingles").join(
+    members = sets.select("set_key", "source", "n_shingles").join(
         clusters.select(F.col("node").alias("set_key"), F.col("component").alias("cluster")), "set_key")
     weights = members.groupBy("cluster").agg(F.sum("n_shingles").alias("weight"))
-    members = members.join(weights, "cluster").withColumnRenamed("doc_id", "from_id")
-    members = docs.join(members, F.col("doc_id").eqNullSafe(F.col("from_id"))).drop("from_id")
-    members = stored(_of_their_set(members, join.words), "members")
+    members = members.join(weights, "cluster")
+    # The hash tells apart rows that share an id, or have none, and keeps them in separate tasks.
+    source = F.col("doc_id").eqNullSafe(F.col("source.doc_id")) & (docs["text_hash"] == F.col("source.text_hash"))
+    members = docs.join(members, source).select("cluster", "set_key", "n_shingles", "weight", "text")
+    members = stored(members.dropDuplicates(["set_key"]), "members")
     small = members.where(F.col("weight") <= join.task_shingles).select("cluster", "set_key", "text")
     links = small.repartition("cluster").sortWithinPartitions("cluster").mapInArrow(
         _exact_links(join.words, join.percent), "one binary, other binary")
@@ -266,16 +269,3 @@ def near_duplicates(docs: DataFrame, join: JoinSettings = JoinSettings()) -> Dat
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return rows.join(least, "component", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
-
-
-def _of_their_set(members: DataFrame, words: int) -> DataFrame:
-    """One text for each set key. Where several rows share a doc_id, those with other sets are left out."""
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            named = dict(zip(batch.schema.names, batch.columns, strict=True))
-            same = [_set_key(s) == k for s, k in zip(_sets(named["text"], words), named["set_key"].to_pylist(), strict=True)]
-            yield batch.filter(pa.array(same, pa.bool_()))
-
-    columns = members.select("cluster", "set_key", "n_shingles", "weight", "text")
-    return columns.mapInArrow(check, columns.schema).dropDuplicates(["set_key"])
