@@ -82,7 +82,8 @@ def fact_from_staging(staging: DataFrame, keep: tuple[str, ...] = (), keep_month
     Without ``flagged`` the fact has no is_lowest_in_month column, which saves the monthly minimum and its join.
     """
     if not flagged:
-        return fact_rows(staging, keep=keep).select(*(c for c in FACT_COLUMNS if c != "is_lowest_in_month"), *keep)
+        month = ["month"] if keep_month else []
+        return fact_rows(staging, keep=keep).select(*(c for c in FACT_COLUMNS if c != "is_lowest_in_month"), *month, *keep)
     flagged = flag_lowest_in_month(fact_rows(staging, keep=keep), keep_minimum=keep_minimum)
     extra = (["month"] if keep_month else []) + (["month_min_price"] if keep_minimum else []) + list(keep)
     return flagged.select(*FACT_COLUMNS, *extra)

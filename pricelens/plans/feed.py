@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators import fact as X
 from pricelens.operators import messages as Msg
 from pricelens.operators import offers as O
 from pricelens.plans.store import RawStore
@@ -144,13 +143,3 @@ def batch_reconcile_from(decoded: DataFrame, raw: DataFrame, control: DataFrame,
     bad = (F.col("messages") != F.col("raw_rows")) | (F.col("raw_rows") != F.col("fact_rows")) | ~F.coalesce(
         F.col("status") == "DONE", F.lit(False))
     return joined.where(bad).select("batch_id", "messages", "raw_rows", "fact_rows", "status")
-
-
-def dq_batch_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reconciles each batch of the feed from topic to fact."""
-    decoded = _decoded_feed(spark, tables_dir)
-    now = F.lit(Msg.now_ntz())
-    raw = Msg.raw_rows(decoded, now)
-    control = Msg.batch_control(Msg.eof_rows(decoded, now))
-    fact_batches = X.build_fact(raw, control, keep=("batch_id",)).select("batch_id")
-    return batch_reconcile_from(decoded, raw, control, fact_batches)

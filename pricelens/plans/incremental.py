@@ -23,7 +23,7 @@ def _inputs(spark: SparkSession, tables_dir: str):
 
 def _candidates(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     raw, control = _inputs(spark, tables_dir)
-    return X.build_fact(raw, control, keep=keep, keep_month=True)
+    return X.build_fact(raw, control, keep=keep, keep_month=True, flagged=False)
 
 
 def _warehouse_with_history(spark: SparkSession, tables_dir: str, label: str) -> Warehouse:
@@ -89,7 +89,7 @@ def fact_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _warehouse_with_history(spark, tables_dir, "catch-up")
     done = control.where(F.col("status") == DONE_STATUS).select("batch_id", "completed_at")
     existing_ids = wh.read_fact(spark).select("fact_id")
-    candidates = X.build_fact(raw, control, keep=("batch_id",), keep_month=True)
+    candidates = X.build_fact(raw, control, keep=("batch_id",), keep_month=True, flagged=False)
     staged_path = wh.scratch("catch-up-rows")
     (candidates.join(existing_ids, "fact_id", "left_anti")
      .join(done, "batch_id", "inner")
@@ -99,10 +99,11 @@ def fact_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = staged.groupBy("completed_at", "batch_id").agg(
         F.collect_set("month").alias("months"), F.max(F.col("month").isNull().cast("int")).alias("has_null"))
     cols = [*FACT_COLUMNS, "month"]
+    unflagged = [c for c in cols if c != "is_lowest_in_month"]
     for row in plan.orderBy(F.col("completed_at").asc_nulls_first(), "batch_id").toLocalIterator():
         months = list(row["months"]) + ([None] if row["has_null"] else [])
-        rows = wh.read_months(spark, months).select(*cols).unionByName(
-            staged.where(F.col("batch_id") == row["batch_id"]).select(*cols))
+        rows = wh.read_months(spark, months).select(*unflagged).unionByName(
+            staged.where(F.col("batch_id") == row["batch_id"]).select(*unflagged))
         wh.write_fact(X.flag_lowest_in_month(rows).select(*cols))
     return wh.fact(spark)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.config import POSITION_PARTITION_FACTOR
+from pricelens.functions.keys import fact_id
 from pricelens.operators import messages as Msg
 from pricelens.plans import feed
 from pricelens.plans.store import RawStore
@@ -86,6 +87,23 @@ def stream_to_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     return consumer.warehouse.fact(spark)
 
 
+def reconcile_stored(topic: DataFrame, raw: DataFrame, control: DataFrame, fact: DataFrame) -> DataFrame:
+    """Batches whose messages in the topic, stored raw rows and stored fact rows differ in number, or that are open.
+
+    Fact rows are traced to their batch through the topic, so a raw row that was lost or doubled doesn't hide.
+    """
+    decoded = Msg.decode(topic)
+    sent = Msg.raw_rows(decoded).select(fact_id(F.col("id"), F.col("scraped_at")).alias("fact_id"), "batch_id")
+    return feed.batch_reconcile_from(decoded, raw, control, fact.select("fact_id").join(sent, "fact_id").select("batch_id"))
+
+
+def dq_batch_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consumes the whole topic, then reconciles each batch with the stored raw table, control table and fact."""
+    consumer = _consume_feed(spark, tables_dir, "reconcile", with_star=True)
+    store = consumer.store
+    return reconcile_stored(T.price_feed(spark, tables_dir), store.raw(spark), store.control(spark), consumer.warehouse.fact(spark))
+
+
 def price_ingestion_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One scheduled run end to end; returns the refreshed deals report.
 

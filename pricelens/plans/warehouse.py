@@ -5,6 +5,9 @@ recomputes the monthly-low flag for every row of each month that received a new
 replaces exactly those month partitions with a dynamic partition overwrite; other months keep
 their files and their stored flags. New rows are first written to the run's own folder, which
 cuts their lineage from the fact before the fact is rewritten.
+
+The product and date dimensions are replaced by writing a new version beside the old ones; readers
+take the latest complete one, so a writer that stops halfway loses nothing.
 """
 
 from __future__ import annotations
@@ -51,6 +54,22 @@ class Warehouse:
     def dim_date_path(self) -> str:
         return f"{self.root}/dim_date"
 
+    def latest_version(self, spark: SparkSession, path: str, complete: bool = True) -> int:
+        """The number of the latest version under a dimension's folder, 0 if there is none."""
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version-*" + ("/_SUCCESS" if complete else ""))
+        found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder) or []
+        versions = [(f.getPath().getParent() if complete else f.getPath()).getName() for f in found]
+        return max((int(name.removeprefix("version-")) for name in versions), default=0)
+
+    def write_dimension(self, spark: SparkSession, rows: DataFrame, path: str) -> None:
+        """Stores a dimension as a new version; ``rows`` may read the present one."""
+        rows.write.parquet(f"{path}/version-{self.latest_version(spark, path, complete=False) + 1}")
+
+    def read_dimension(self, spark: SparkSession, path: str) -> DataFrame | None:
+        """A dimension's latest complete version, or None."""
+        version = self.latest_version(spark, path)
+        return spark.read.parquet(f"{path}/version-{version}") if version else None
+
     @property
     def dim_time_path(self) -> str:
         return f"{self.root}/dim_time"
@@ -78,10 +97,10 @@ class Warehouse:
         return self.read_fact(spark, extra).select(*FACT_COLUMNS, *[f.name for f in extra])
 
     def dim_product(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.dim_product_path).select(*M.DIM_PRODUCT_COLUMNS)
+        return self.read_dimension(spark, self.dim_product_path).select(*M.DIM_PRODUCT_COLUMNS)
 
     def dim_date(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.dim_date_path)
+        return self.read_dimension(spark, self.dim_date_path)
 
     def dim_time(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.dim_time_path)
@@ -116,22 +135,27 @@ class Warehouse:
         fact_rows = X.fact_from_staging(staged, keep_month=True)
         (fact_rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("month").parquet(self.fact_path))
-        M.dim_product_with_version(staged).write.mode("overwrite").parquet(self.dim_product_path)
+        self.write_dimension(spark, M.dim_product_with_version(staged), self.dim_product_path)
         stored = self.read_fact(spark)
-        M.dim_date_covering(stored, start, end).write.mode("overwrite").parquet(self.dim_date_path)
+        self.write_dimension(spark, M.dim_date_covering(stored, start, end), self.dim_date_path)
         M.dim_time(spark).write.mode("overwrite").parquet(self.dim_time_path)
 
-    def deals_view(self, spark: SparkSession, name: str | None = "rpt_daily_deals") -> DataFrame:
-        """The deals report as a view over the stored star; registered as a temp view by name."""
+    def deals_view(self, spark: SparkSession, name: str | None = "rpt_daily_deals", shared: bool = False) -> DataFrame:
+        """The deals report as a view over the stored star; registered as a temp view by name.
+
+        A ``shared`` view is global: all sessions of the application see it as ``global_temp.<name>``.
+        """
         view = D.daily_deals(self.read_fact(spark), self.dim_product(spark), self.dim_date(spark), self.dim_time(spark))
-        if name:
+        if name and shared:
+            view.createOrReplaceGlobalTempView(name)
+        elif name:
             view.createOrReplaceTempView(name)
         return view
 
     def merge(self, spark: SparkSession, candidates: DataFrame, flag_scope: str = "month",
               delta: str = "anti_join", extra: tuple[T.StructField, ...] = (),
               ids_within_month: bool = False) -> int:
-        """Merges candidate fact rows (with month) into the stored fact; returns the new-row count.
+        """Merges candidate fact rows (with month, flags not needed) into the stored fact; returns the new-row count.
 
         ``delta="high_water_mark"`` keeps only candidates newer than the fact's latest scrape time
         (all of them when the fact is empty). ``flag_scope="delta"`` flags new rows over the new rows
@@ -142,7 +166,8 @@ class Warehouse:
         """
         prepare(spark)
         cols = [*FACT_COLUMNS, *[f.name for f in extra], "month"]
-        candidates = candidates.select(*cols)
+        unflagged = [c for c in cols if c != "is_lowest_in_month"]
+        candidates = candidates.select(*unflagged)
         if not self.has_fact(spark):
             first = X.flag_lowest_in_month(candidates).select(*cols)
             self.write_fact(first)
@@ -157,10 +182,9 @@ class Warehouse:
             id_source = self.read_months(spark, candidate_months, extra)
         else:
             id_source = existing
-        known = id_source.select("fact_id").join(candidates.select("fact_id"), "fact_id", "left_semi")
         new_path = self.scratch("new-rows")
-        candidates.join(known, "fact_id", "left_anti").write.parquet(new_path)
-        new_rows = spark.read.schema(fact_schema(extra)).parquet(new_path).select(*cols)
+        candidates.join(id_source.select("fact_id"), "fact_id", "left_anti").write.parquet(new_path)
+        new_rows = spark.read.schema(candidates.schema).parquet(new_path)
         months = [r[0] for r in new_rows.select("month").distinct().collect()]
         if not months:
             return 0
@@ -168,7 +192,7 @@ class Warehouse:
             X.flag_lowest_in_month(new_rows).select(*cols).write.mode("append").partitionBy("month").parquet(
                 self.fact_path)
         else:
-            touched = self.read_months(spark, months, extra).select(*cols)
+            touched = self.read_months(spark, months, extra).select(*unflagged)
             rows = touched.unionByName(new_rows)
             self.write_fact(X.flag_lowest_in_month(rows).select(*cols))
         return new_rows.count()

@@ -6,7 +6,7 @@ landing, nor the reverse, and each can be restarted alone:
 * landing: per micro-batch, writes accepted DATA rows to the raw store, rejected records to the
   quarantine, then EOF markers to batch control. Raw rows are written before markers, so a batch
   is closed only after every DATA message before its EOF has landed. With a warehouse attached it
-  then moves rows of closed batches into the star.
+  then moves rows of closed batches into the star and renews the shared deals report.
 * alerts: per micro-batch, appends low-price alerts to the outbox.
 
 Every sink is written under an `epoch=<batch id>` folder with overwrite, so a micro-batch that is
@@ -112,7 +112,7 @@ class PriceConsumer:
         return f"{self.store.root}/pending"
 
     def refresh_star(self, spark: SparkSession, epoch_id: int) -> None:
-        """Moves raw rows of closed batches into the fact and product dimension.
+        """Moves raw rows of closed batches into the fact and dimensions, and renews the report.
 
         Rows of batches still open wait in a small pending table (one folder per micro-batch),
         so a micro-batch reads only its own rows and the pending ones, never the whole raw store.
@@ -130,10 +130,11 @@ class PriceConsumer:
         admitted_path = f"{self.store.root}/admitted/epoch={epoch_id}"
         waiting.join(closed, "batch_id", "left_semi").write.mode("overwrite").parquet(admitted_path)
         admitted = spark.read.schema(PRICE_EVENTS).parquet(admitted_path)
-        candidates = X.build_fact(admitted, control, keep_month=True)
+        candidates = X.build_fact(admitted, control, keep_month=True, flagged=False)
         self.warehouse.merge(spark, candidates, ids_within_month=True)
         self._merge_dim_product(spark, staging_prices(admitted))
         self._refresh_calendar(spark, admitted)
+        self.warehouse.deals_view(spark, shared=True)
 
     @property
     def control_path(self) -> str:
@@ -158,25 +159,25 @@ class PriceConsumer:
         return spark.read.schema(CLOSED_BATCHES).parquet(path)
 
     def _merge_dim_product(self, spark: SparkSession, staged: DataFrame) -> None:
+        """Merging the same rows again changes nothing, so a micro-batch may be replayed."""
         path = self.warehouse.dim_product_path
-        if _exists(spark, path):
-            merged = M.merge_dim_product(spark.read.parquet(path), staged).checkpoint()
-        else:
-            merged = M.dim_product_with_version(staged)
-        merged.write.mode("overwrite").parquet(path)
+        current = self.warehouse.read_dimension(spark, path)
+        merged = M.dim_product_with_version(staged) if current is None else M.merge_dim_product(current, staged)
+        self.warehouse.write_dimension(spark, merged, path)
 
     def _refresh_calendar(self, spark: SparkSession, admitted: DataFrame) -> None:
         """Widens the stored calendar to the admitted rows' dates.
 
         The span comes from the stored calendar (one row per day) and this micro-batch's rows, never
-        from a scan of the whole fact. The calendar is checkpointed before it overwrites itself.
+        from a scan of the whole fact.
         """
         path = self.warehouse.dim_date_path
         dates = admitted.select("scraped_at")
-        if _exists(spark, path):
-            stored = spark.read.parquet(path).select(F.col("date_day").cast("timestamp_ntz").alias("scraped_at"))
+        current = self.warehouse.read_dimension(spark, path)
+        if current is not None:
+            stored = current.select(F.col("date_day").cast("timestamp_ntz").alias("scraped_at"))
             dates = stored.unionByName(dates)
-        M.dim_date_covering(dates).checkpoint().write.mode("overwrite").parquet(path)
+        self.warehouse.write_dimension(spark, M.dim_date_covering(dates), path)
         if not _exists(spark, self.warehouse.dim_time_path):
             M.dim_time(spark).write.parquet(self.warehouse.dim_time_path)
 

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pricelens.operators import fact as X
 from pricelens.operators import messages as Msg
 from pricelens.plans.store import RawStore
-from pricelens.plans.stream import barrier_report
+from pricelens.plans.stream import barrier_report, reconcile_stored
 from pricelens.plans.warehouse import Warehouse
 from pricelens.session import work_root
 from pricelens.sources import tables as T
@@ -17,7 +17,7 @@ PARTS = 4
 
 
 class CrashMidBatch(PriceConsumer):
-    """Fails once, after landing raw rows and before writing markers of the given micro-batch."""
+    """Fails after landing raw rows and before writing markers of the given micro-batch."""
 
     crash_epoch = 2
 
@@ -27,6 +27,24 @@ class CrashMidBatch(PriceConsumer):
         super().write_markers(decoded, epoch_id, now)
 
 
+class CrashInStar(PriceConsumer):
+    """Fails in the given micro-batch, after the fact has new rows and halfway through a new product dimension."""
+
+    crash_epoch = 2
+
+    def refresh_star(self, spark, epoch_id):
+        self.epoch = epoch_id
+        super().refresh_star(spark, epoch_id)
+
+    def _merge_dim_product(self, spark, staged):
+        if self.epoch == self.crash_epoch:
+            path = self.warehouse.dim_product_path
+            unfinished = self.warehouse.latest_version(spark, path) + 1
+            staged.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/version-{unfinished}")
+            raise RuntimeError("stopped while writing the product dimension")
+        super()._merge_dim_product(spark, staged)
+
+
 @pytest.fixture(scope="module")
 def topic(spark, sf0001, tmp_path_factory):
     """The stored feed split by offset range into files written in order, as arriving topic files."""
@@ -60,10 +78,11 @@ def test_restart_equals_uninterrupted_run_and_batch(spark, topic, sf0001):
     _run(spark, PriceConsumer(store_a, wh_a), topic, root_a)
 
     root_b, store_b, wh_b = _fresh(spark)
-    with pytest.raises(StreamingQueryException):
-        _run(spark, CrashMidBatch(store_b, wh_b), topic, root_b)
-    for q in spark.streams.active:
-        q.stop()
+    for crashing in (CrashMidBatch, CrashInStar):
+        with pytest.raises(StreamingQueryException):
+            _run(spark, crashing(store_b, wh_b), topic, root_b)
+        for q in spark.streams.active:
+            q.stop()
     _run(spark, PriceConsumer(store_b, wh_b), topic, root_b)
 
     decoded = Msg.decode(T.price_feed(spark, sf0001))
@@ -80,10 +99,22 @@ def test_restart_equals_uninterrupted_run_and_batch(spark, topic, sf0001):
                       X.build_fact(store_a.raw(spark), store_a.control(spark)).collect())
     for wh in (wh_a, wh_b):
         assert sorted((r.fact_id, r.is_lowest_in_month) for r in wh.fact(spark).collect()) == expected
-        calendar = spark.read.parquet(wh.dim_date_path)
+        calendar = wh.dim_date(spark)
         lo, hi = wh.fact(spark).agg(F.min(F.to_date("scraped_at")), F.max(F.to_date("scraped_at"))).first()
         assert calendar.where(F.col("date_day").isin(lo, hi)).count() == (1 if lo == hi else 2)
         assert calendar.count() == calendar.select("date_key").distinct().count() >= 1096
+    products = [sorted(map(repr, wh.dim_product(spark).collect())) for wh in (wh_a, wh_b)]
+    assert products[0] == products[1] and len(products[0]) == wh_a.fact(spark).select("product_key").distinct().count()
+    # The shared report was renewed by the last micro-batch of the second run.
+    report = sorted(map(repr, wh_a.deals_view(spark, name=None).collect()))
+    assert report and sorted(map(repr, spark.table("global_temp.rpt_daily_deals").collect())) == report
+
+    feed, control, fact = T.price_feed(spark, sf0001), store_a.control(spark), wh_a.fact(spark)
+    differing = lambda raw: {r.batch_id for r in reconcile_stored(feed, raw, control, fact).where("status = 'DONE'").collect()}
+    raw = store_a.raw(spark)
+    lost = raw.join(control, "batch_id", "left_semi").orderBy("id").first()
+    assert differing(raw) == set()
+    assert differing(raw.where(F.col("id") != lost.id)) == differing(raw.union(raw.where(F.col("id") == lost.id))) == {lost.batch_id}
 
 
 def test_markers_never_precede_their_data(spark, topic):
