@@ -71,6 +71,12 @@ def text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
+def whole_number_text(value: Column) -> Column:
+    """Like :func:`text`, but a number written with an exponent gives its whole part in plain digits."""
+    exponent = F.coalesce(json_type(value) == "DOUBLE", F.lit(False))
+    return F.coalesce(F.when(exponent, F.try_variant_get(value, "$", "bigint").cast("string")), text(value))
+
+
 def _int_in_range(digits: Column) -> Column:
     as_long = digits.try_cast("long")
     return F.when(as_long.between(INT_MIN, INT_MAX), as_long.cast("int"))

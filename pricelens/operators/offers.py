@@ -86,7 +86,7 @@ def offers_normalize(responses: DataFrame, limit: int | None = None,
     offers = fields.select(
         *RESPONSE_KEY,
         (F.col("pos") + 1).cast("int").alias("item_pos"),
-        F.coalesce(J.text(ident), F.lit("")).alias("product_id"),
+        F.coalesce(J.whole_number_text(ident), F.lit("")).alias("product_id"),
         product_name.alias("product_name"),
         F.coalesce(J.text(brand), F.lit(DEFAULT_BRAND)).alias("brand"),
         F.lit(DEFAULT_UNIT).alias("unit"),

@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from pricelens.functions import json as J
 from pricelens.functions.keys import fact_id
 from pricelens.functions.money import pct_above_floor, pct_above_floor_integer_division, unit_price
 from pricelens.functions.pack import pack_quantity
@@ -96,3 +97,10 @@ def test_dimensions(spark):
     slots = {r.hour_24: r.time_slot for r in dt.select("hour_24", "time_slot").distinct().collect()}
     assert slots[0] == "Sáng sớm" and slots[6] == "Sáng" and slots[12] == "Chiều" and slots[18] == "Tối"
     assert slots[5] == "Sáng sớm" and slots[23] == "Tối"
+
+
+def test_exponents_become_plain_digits(spark):
+    rows = ['{"b": 12e6}', '{"b": 7}', '{"b": "12e6"}', '{"a": {"b": 2.0}, "b": null}', '{"a": {"b": 2.0}}']
+    number = J.whole_number_text(J.field(J.parse(F.col("j")), "b"))
+    found = spark.createDataFrame([(r,) for r in rows], "j string").select(number).collect()
+    assert [r[0] for r in found] == ["12000000", "7", "12e6", None, None]
