@@ -99,8 +99,14 @@ def matched_templates(words: list[bytes], order: dict[bytes, int], by_prefix: di
 
 def phrase_places(words: list[bytes], phrases: list[tuple[re.Pattern, str]]) -> list[tuple[int, str]]:
     """Where each phrase starts, counted in words, overlaps included."""
-    joined = b" " + b" ".join(words) + b" "
-    return [(joined.count(b" ", 0, match.start() + 1) - 1, label) for pattern, label in phrases for match in pattern.finditer(joined)]
+    joined, places = b" " + b" ".join(words) + b" ", []
+    for pattern, label in phrases:
+        word, upto = -1, 0
+        for match in pattern.finditer(joined):
+            word += joined.count(b" ", upto, match.start() + 1)
+            upto = match.start() + 1
+            places.append((word, label))
+    return places
 
 
 def license_scan(docs: DataFrame, phrases=PHRASES, templates=TEMPLATES, containment: float = 0.8) -> DataFrame:
