@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, StringIndexer, UnivariateFeatureSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,33 +11,37 @@ from pyspark.sql import functions as F
 from pricelens.llm.storage import stored
 
 
-def domain_posteriors(docs: DataFrame, labelled: DataFrame, most_rows: int = 20_000, features: int = 1 << 16) -> tuple[DataFrame, list[str]]:
+def domain_posteriors(docs: DataFrame, labelled: DataFrame, most_rows: int = 20_000, chance: float = 0.05) -> tuple[DataFrame, list[str]]:
     """Each document's probability of belonging to each domain, and the domains in that order.
 
-    ``labelled`` has ``doc_id`` and ``domain``. A logistic regression on the hashed words of at most about
-    ``most_rows`` labelled documents, chosen by a hash of their id, predicts all documents. With a single domain
-    every document belongs to it; without any labelled document, to the domain "unlabelled". Returns ``doc_id``,
-    ``tokens`` (words) and ``posteriors``.
+    ``labelled`` has ``doc_id`` and ``domain``. A logistic regression learns from at most about ``most_rows`` labelled
+    documents, chosen by a hash of their id, and predicts all documents. It only looks at words whose
+    presence depends on the domain by a chi-square test, which lets any other word pass with probability ``chance``
+    at most; the rest would add noise. With a single domain every document belongs to it; without any labelled
+    document, to the domain "unlabelled". Returns ``doc_id``, ``tokens`` (words) and ``posteriors``.
     """
     words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    docs = docs.select(F.col("doc_id").cast("bigint"), words.alias("words"))
+    docs = docs.select(F.col("doc_id").cast("bigint"), words.alias("words")).withColumn("tokens", F.size("words").cast("bigint"))
     labelled = labelled.where("doc_id is not null and domain is not null").select("doc_id", "domain").dropDuplicates(["doc_id"])
-    tokens = F.size("words").cast("bigint").alias("tokens")
     share = min(1.0, most_rows / max(1, labelled.count()))
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     sample = stored(docs.join(chosen, "doc_id"), "labelled")
-    domains = sorted(row.domain for row in sample.select("domain").distinct().collect())
-    if len(domains) < 2:
-        return docs.select("doc_id", tokens, F.array(F.lit(1.0)).alias("posteriors")), domains or ["unlabelled"]
-    model = Pipeline(stages=[
-        StringIndexer(inputCol="domain", outputCol="label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True),
-        LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40),
-    ]).fit(sample)
-    scored = docs
-    for stage in model.stages[1:]:
-        scored = stage.transform(scored)
-    return scored.select("doc_id", tokens, vector_to_array("probability").alias("posteriors")), list(model.stages[0].labels)
+    sizes = {row["domain"]: row["count"] for row in sample.groupBy("domain").count().collect()}
+    if len(sizes) < 2:
+        return docs.select("doc_id", "tokens", F.array(F.lit(1.0)).alias("posteriors")), list(sizes) or ["unlabelled"]
+    domain = StringIndexer(inputCol="domain", outputCol="label", stringOrderType="alphabetAsc").fit(sample)
+    # Every document has the empty word, so that there is always a vocabulary.
+    marked = lambda rows: rows.withColumn("words", F.array_append("words", ""))
+    sample = marked(domain.transform(sample))
+    counter = CountVectorizer(inputCol="words", outputCol="features", binary=True, minDF=float(min(5, sum(sizes.values())))).fit(sample)
+    telling = UnivariateFeatureSelector(featuresCol="features", labelCol="label", selectionMode="fwe")
+    telling = telling.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(chance)
+    vocabulary = counter.vocabulary
+    chosen = [vocabulary[i] for i in telling.fit(counter.transform(sample)).selectedFeatures] or [""]
+    words = CountVectorizerModel.from_vocabulary(chosen, "words", "features").setBinary(True)
+    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40).fit(words.transform(sample))
+    scored = model.transform(words.transform(marked(docs)))
+    return scored.select("doc_id", "tokens", vector_to_array("probability").alias("posteriors")), list(domain.labels)
 
 
 def fitted_rates(posteriors: DataFrame, domains: list[str], targets: dict[str, float | None], tolerance: float = 1e-3, steps: int = 30) -> DataFrame:

@@ -220,5 +220,17 @@ def test_mixing_meets_its_targets(spark, no_docs):
     assert mixing.mixed_documents(no_docs, labelled, {"sea": 1.0}).count() == 0
 
 
+def test_domains_are_learned_from_telling_words(spark):
+    """Each document has words of its own; one word, made up for the test, marks the bad ones."""
+    rnd = random.Random(8)
+    prose = lambda: " ".join("".join(rnd.choices("abcdefgh", k=3)) for _ in range(60))
+    rows = [(i, prose() + (" zork" if i % 8 == 0 else ""), "bad" if i % 8 == 0 else "fine") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, domain string")
+    found = mixing.mixed_documents(docs.drop("domain"), docs.where("doc_id < 200").select("doc_id", "domain"), {"fine": None}, nearest=True)
+    assert {r.doc_id for r in found.where("copies = 0 and doc_id >= 200").collect()} == set(range(200, 400, 8))
+    few = mixing.mixed_documents(docs, docs.where("doc_id in (0, 1)").select("doc_id", "domain"), {"fine": 1.0})
+    assert few.count() == 400 and few.where("tokens < 60 or tokens > 61").count() == 0
+
+
 def test_tokenizer_folder_is_a_parameter():
     assert queries.read_tokenizer(os.environ["TOKENIZER_DIR"]) == queries.read_tokenizer()
