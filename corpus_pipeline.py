@@ -14,36 +14,58 @@ from pricelens.llm.storage import stored
 TARGETS = {"good": None, "plain": None, "toxic": 0.0}
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose doc_id isn't among the dropped ones."""
-    dropped = stored(dropped.select(F.col("doc_id").alias("dropped_id")).distinct(), "dropped")
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """A stored copy with a ``row_key`` of its own for each row, since ids may repeat or be missing."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    """The rows with their keys in place of their ids, for operators that tell rows apart by ``doc_id``."""
+    return keyed.withColumn("doc_id", F.col("row_key")).drop("row_key")
+
+
+def _firsts(keyed: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row of each group: that with the smallest id, then the smallest key. Rows without an id come last.
+
+    ``groups`` has ``row_key`` and ``group`` for every row.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    first = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("group").agg(F.min(place).alias("first"))
+    first = stored(first.select("first.row_key"), "firsts")
+    return keyed.join(first, "row_key", "left_semi").drop("row_key")
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in which no language can be found. The labels that there are teach the model."""
-    found = languages.predict_languages(docs, languages.fit_languages(docs))
-    return _without(docs, found.where(F.col("lang_pred") == languages.UNKNOWN))
+    keyed = _keyed(docs)
+    found = languages.predict_languages(_by_key(keyed), languages.fit_languages(docs))
+    dropped = stored(found.where(F.col("lang_pred") == languages.UNKNOWN).select(F.col("doc_id").alias("row_key")), "dropped")
+    return keyed.join(dropped, "row_key", "left_anti").drop("row_key")
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the first document of each group with identical texts."""
-    return _without(docs, exact.exact_duplicates(docs).where("not kept"))
+    keyed = _keyed(docs)
+    found = exact.exact_duplicates(_by_key(keyed))
+    return _firsts(keyed, found.select(F.col("doc_id").alias("row_key"), F.col("keep_id").alias("group")))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the first document of each group that similar five-word shingles link."""
-    return _without(docs, near.near_duplicates(docs).where("not kept"))
+    keyed = _keyed(docs)
+    found = near.near_duplicates(_by_key(keyed))
+    return _firsts(keyed, found.select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops or repeats documents so that domains have their target weights."""
-    rates = mixing.mixed_documents(docs, queries.labelled_domains(spark, sf_dir), TARGETS, nearest=True)
-    changed = stored(rates.where("copies != 1").select(F.col("doc_id").alias("changed_id"), "copies").dropDuplicates(["changed_id"]), "copies")
-    copies = F.coalesce(changed["copies"], F.lit(1))
-    times = F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy")
-    columns = [docs[c] for c in docs.columns]
-    return docs.join(changed, docs["doc_id"].eqNullSafe(changed["changed_id"]), "left").select(*columns, times).drop("_copy")
+    keyed = _keyed(docs)
+    labelled = keyed.select("row_key", "doc_id").join(queries.labelled_domains(spark, sf_dir), "doc_id")
+    labelled = labelled.select(F.col("row_key").alias("doc_id"), "domain")
+    rates = mixing.mixed_documents(_by_key(keyed), labelled, TARGETS, nearest=True)
+    changed = stored(rates.where("copies != 1").select(F.col("doc_id").alias("row_key"), "copies"), "copies")
+    times = F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1)))).alias("_copy")
+    return keyed.join(changed, "row_key", "left").select(*(keyed[c] for c in docs.columns), times).drop("_copy")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pricelens.llm import archives, exact_duplicates, fingerprints, languages, licenses, mixing, near_duplicates, packing, private_data, queries, sharding
 
 SCHEMA = "doc_id bigint, text string, kept string, size string, component string"
@@ -232,5 +233,30 @@ def test_domains_are_learned_from_telling_words(spark):
     assert few.count() == 400 and few.where("tokens < 60 or tokens > 61").count() == 0
 
 
+def test_stages_tell_rows_apart_without_unique_ids(spark, tmp_path):
+    """Rows without an id, and rows that share one, stay or go by their own text."""
+    rnd = random.Random(9)
+    prose = ["the " + " ".join("".join(rnd.choices("abcdefgh", k=4)) for _ in range(30)) for _ in range(6)]
+    rows = [(None, ""), (None, prose[0]), (None, prose[1]), (1, prose[1]), (2, prose[2]), (2, prose[2]), (2, prose[3]), (2, "12 !"), (None, prose[4]), (None, prose[4])]
+    docs = spark.createDataFrame([(*r, "en") for r in rows], "doc_id bigint, text string, lang string").repartition(3)
+    content = lambda df: sorted(((r.doc_id, r.text) for r in df.collect()), key=str)
+    worded = [r for r in rows if r[1] not in ("", "12 !")]
+    once = [(None, prose[0]), (1, prose[1]), (2, prose[2]), (2, prose[3]), (None, prose[4])]
+    assert content(corpus_pipeline.language_id(spark, docs, "")) == sorted(worded, key=str)
+    assert content(corpus_pipeline.exact_dedup(spark, docs, "")) == sorted([*once, (None, ""), (2, "12 !")], key=str)
+    assert content(corpus_pipeline.near_dedup(spark, docs.where("text like 'the%'"), "")) == sorted(once, key=str)
+
+
+def test_mixing_stage_decides_for_each_row(spark, tmp_path):
+    """One word, made up for the test, marks the toxic texts; a fine one shares its id with a toxic one."""
+    rnd = random.Random(10)
+    prose = lambda bad: " ".join(rnd.choices(["tree", "house", "river", "stone"], k=30)) + " zork" * bad
+    rows = [(i, prose(i % 4 == 0)) for i in range(200)] + [(None, prose(False)), (None, prose(True)), (900, prose(False)), (900, prose(True))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(200)], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    left = [(r.doc_id, r.text) for r in corpus_pipeline.mix(spark, docs, str(tmp_path)).collect()]
+    assert sorted(left, key=str) == sorted((r for r in rows if "zork" not in r[1]), key=str)
+
+
 def test_tokenizer_folder_is_a_parameter():
     assert queries.read_tokenizer(os.environ["TOKENIZER_DIR"]) == queries.read_tokenizer()
