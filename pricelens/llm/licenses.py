@@ -1,12 +1,14 @@
-"""License notices in documents: exact phrases, and text blocks that contain most of a notice template."""
+"""License notices in documents: exact phrases, and runs of words that contain most of a notice template."""
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,14 +39,18 @@ TEMPLATES = (
 _WORDS = bytes(b if b >= 0x80 or chr(b).isalnum() else 32 for b in range(256)).lower()
 _LINES = _WORDS[:10] + b"\n" + _WORDS[11:]
 
+#: How many words more than its template a block may have at least, for comment marks, names and insertions.
+SLACK = 8
+
 
 @dataclass(frozen=True)
 class Template:
-    """A notice's distinct tokens, rarest in the corpus first, and how many of them a block must hold."""
+    """A notice's distinct tokens, rarest in the corpus first, and how many of them a block of ``reach`` words must hold."""
 
     label: str
     tokens: tuple[bytes, ...]
     least: int
+    reach: int
 
     @property
     def prefix(self) -> tuple[bytes, ...]:
@@ -69,32 +75,54 @@ def token_counts(docs: DataFrame, tokens: frozenset[bytes]) -> dict[bytes, int]:
     return {bytes(row.token): row.n for row in counted.collect()}
 
 
-def ordered_templates(docs: DataFrame, templates=TEMPLATES, containment: float = 0.8) -> tuple[list[Template], list[bytes]]:
-    """The templates with their tokens in global frequency order, and all of their tokens in that order."""
-    sets = [(token_set(text), label) for text, label in templates]
-    vocabulary = frozenset().union(*(tokens for tokens, _ in sets))
+def ordered_templates(docs: DataFrame, templates=TEMPLATES, containment: float = 0.8) -> list[Template]:
+    """The templates with their tokens in global frequency order."""
+    sets = [(token_set(text), len(text.encode().translate(_WORDS).split()), label) for text, label in templates]
+    vocabulary = frozenset().union(*(tokens for tokens, _, _ in sets))
     counts = token_counts(docs, vocabulary)
     order = sorted(vocabulary, key=lambda token: (counts.get(token, 0), token))
     least = lambda tokens: math.ceil(containment * len(tokens) - 1e-9)
-    return [Template(label, tuple(t for t in order if t in tokens), least(tokens)) for tokens, label in sets if tokens], order
+    return [Template(label, tuple(t for t in order if t in tokens), least(tokens), size + max(SLACK, size // 2))
+            for tokens, size, label in sets if tokens]
 
 
-def matched_templates(words: list[bytes], order: dict[bytes, int], by_prefix: dict[bytes, list[tuple[int, Template]]]) -> dict[str, float]:
-    """The best containment, by label, of templates that a block of words holds to their threshold.
+def template_blocks(words: list[bytes], template: Template) -> Iterator[tuple[int, float]]:
+    """Blocks of consecutive words that hold enough of a template: where each starts, and its best containment.
 
-    ``order`` ranks the tokens of all templates by corpus frequency. A template is looked at when the block has a
-    token of its prefix, and compared only if both have enough tokens from there on.
+    Every run of ``reach`` words is looked at, across line ends. Matching runs that overlap are one block.
+    """
+    tokens, held, run = frozenset(template.tokens), Counter(), deque()
+    start, until, best = 0, -1, 0
+    for place, word in enumerate(words):
+        if word not in tokens:
+            continue
+        run.append(place)
+        held[word] += 1
+        while run[0] <= place - template.reach:
+            gone = words[run.popleft()]
+            held[gone] -= 1
+            if not held[gone]:
+                del held[gone]
+        if len(held) >= template.least:
+            if run[0] > until:
+                if best:
+                    yield start, best / len(tokens)
+                start, best = run[0], 0
+            until, best = place, max(best, len(held))
+    if best:
+        yield start, best / len(tokens)
+
+
+def matched_templates(words: list[bytes], own: set[bytes], by_prefix: dict[bytes, list[Template]]) -> Iterator[tuple[int, str, float]]:
+    """Start, label and containment of each block of a text that holds a template to its threshold.
+
+    ``own`` are the text's distinct words. A template is looked at when they have a token of its prefix, and blocks
+    are searched only if they have enough of its tokens.
     """
-    block = sorted(order.keys() & set(words), key=order.__getitem__)
-    held, best = set(block), {}
-    for position, token in enumerate(block):
-        for place, template in by_prefix.get(token, ()):
-            if min(len(block) - position, len(template.tokens) - place) < template.least:
-                continue
-            shared = len(held.intersection(template.tokens))
-            if shared >= template.least:
-                best[template.label] = max(shared / len(template.tokens), best.get(template.label, 0.0))
-    return best
+    for template in dict.fromkeys(t for token in by_prefix.keys() & own for t in by_prefix[token]):
+        if len(own.intersection(template.tokens)) >= template.least:
+            for start, share in template_blocks(words, template):
+                yield start, template.label, share
 
 
 def phrase_places(words: list[bytes], phrases: list[tuple[re.Pattern, str]]) -> list[tuple[int, str]]:
@@ -112,30 +140,28 @@ def phrase_places(words: list[bytes], phrases: list[tuple[re.Pattern, str]]) ->
 def license_scan(docs: DataFrame, phrases=PHRASES, templates=TEMPLATES, containment: float = 0.8) -> DataFrame:
     """Finds license phrases and notices in whole texts.
 
-    Words are runs of letters and digits, with A-Z lower-cased and all non-ASCII characters taken as letters. Each
-    line is a block. An exact set-similarity join finds every block that holds at least ``containment`` of a
-    template's distinct words: their order by corpus frequency gives each template a short prefix of rare words, one
-    of which any match must have, and length and position rule out most others before sets are compared.
+    Words are runs of letters and digits, with A-Z lower-cased and all non-ASCII characters taken as letters. A
+    block is a run of consecutive words, half as long again as a template or ``SLACK`` words longer, wherever lines
+    end. An exact set-similarity join finds every block that holds at least ``containment`` of a template's distinct
+    words: their order by corpus frequency gives each template a short prefix of rare words, one of which any match
+    must have, and the text's own words rule out most others before blocks are compared.
 
     Reads ``doc_id`` and ``text``. Returns for each row ``doc_id``, ``n_words``, ``n_base`` (places of phrases),
     ``first_word`` and ``last_word`` (smallest and largest start, null without a phrase), ``base_labels`` and
     ``labels`` (of phrases; of templates too; sorted, joined by commas), ``score`` (1 with a phrase, else the best
-    containment found, else 0) and ``blocks`` (line number and label of each matching block). A null text is empty;
+    containment found, else 0) and ``blocks`` (label of each matching block and the line it starts in). A null text is empty;
     repeated rows each give a row.
     """
-    ordered, counts = ordered_templates(docs, templates, containment)
-    order = {token: rank for rank, token in enumerate(counts)}
-    by_prefix: dict[bytes, list[tuple[int, Template]]] = {}
-    for template in ordered:
-        for place, token in enumerate(template.prefix):
-            by_prefix.setdefault(token, []).append((place, template))
+    by_prefix: dict[bytes, list[Template]] = {}
+    for template in ordered_templates(docs, templates, containment):
+        for token in template.prefix:
+            by_prefix.setdefault(token, []).append(template)
     starts = [(b" ".join(text.encode().translate(_WORDS).split()), label) for text, label in phrases]
     blocks_type = pa.list_(pa.struct([("line", pa.int64()), ("label", pa.string())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         patterns = [(re.compile(b"(?= " + re.escape(text) + b" )"), label) for text, label in starts]
         marks = [text.split()[-1] for text, _ in starts]
-        rare = set(by_prefix)
         for batch in batches:
             rows = []
             for text in batch.column(1).cast(pa.large_binary()):
@@ -144,11 +170,11 @@ def license_scan(docs: DataFrame, phrases=PHRASES, templates=TEMPLATES, containm
                 own = set(words)
                 found = phrase_places(words, patterns) if not own.isdisjoint(marks) else []
                 best, blocks = {}, []
-                if not own.isdisjoint(rare):
-                    for line, part in enumerate(text.translate(_LINES).split(b"\n")):
-                        matched = matched_templates(part.split(), order, by_prefix)
-                        blocks += [{"line": line, "label": label} for label in sorted(matched)]
-                        best = {label: max(best.get(label, 0.0), matched.get(label, 0.0)) for label in best.keys() | matched.keys()}
+                if matched := [*matched_templates(words, own, by_prefix)]:
+                    ends = [*accumulate(len(line.split()) for line in text.translate(_LINES).split(b"\n"))]
+                    blocks = [{"line": line, "label": label} for line, label in sorted({(bisect_right(ends, at), label) for at, label, _ in matched})]
+                    for _, label, share in matched:
+                        best[label] = max(share, best.get(label, 0.0))
                 places, base = [at for at, _ in found], {label for _, label in found}
                 rows.append((
                     len(words), len(found), min(places, default=None), max(places, default=None), ",".join(sorted(base)),

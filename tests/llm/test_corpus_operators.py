@@ -174,6 +174,24 @@ def test_license_join_finds_every_containing_block(spark, docs, no_docs):
     assert found[900].score == 0 and licenses.license_scan(no_docs).count() == 0 and licenses.license_scan(docs).count() == docs.count()
 
 
+def test_notices_are_found_across_line_ends(spark):
+    notices = {
+        "mit": """Some project
+            # Permission is hereby granted, free of charge, to any person obtaining a copy
+            # of this software and associated documentation files (the "Software"), to deal""",
+        "bsd": """Redistribution and use in source and binary forms, with or without
+            modification, are permitted provided that the following conditions
+            are met:""",
+        "gpl": """This program is free software: you can redistribute it and/or modify
+            it under the terms of the GNU General Public License as published by""",
+        "": "Permission is hereby granted, free of charge.\n" + "other words\n" * 20 + "to any person obtaining a copy of this software and associated documentation files",
+    }
+    docs = spark.createDataFrame(list(enumerate(notices.values())), "doc_id bigint, text string")
+    found = {r.doc_id: r for r in licenses.license_scan(docs).collect()}
+    assert [found[i].labels for i in range(4)] == list(notices)
+    assert [[b.line for b in found[i].blocks] for i in range(4)] == [[1], [0], [0], []]
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(3, "http://a/3", "<p>é</p>", "x"), (1, "http://a/1", "<p>é</p>", "x"), (2, None, None, "x"), (4, "http://a\r\n/4", "", "x"), (5, "u", "WARC/1.1\r\n\r\n" * 50, None)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, sha1 string")
