@@ -21,18 +21,18 @@ PHRASES = (
     ("cc by nc", "cc-by-nc"),
 )
 
-#: Usual notices of licenses, with their labels.
+#: Usual notices of licenses, with their labels, the words that name the license, and words that name another one.
 TEMPLATES = (
-    ("Released under the MIT License.", "mit"),
+    ("Released under the MIT License.", "mit", "mit"),
     ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "mit"),
-    ("Licensed under the Apache License, Version 2.0.", "apache-2"),
-    ("You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0", "apache-2"),
-    ("This work is licensed under the GNU General Public License, version 3.", "gpl-3"),
-    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License", "gpl"),
-    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "cc-by"),
-    ("Licensed under CC BY-NC 4.0.", "cc-by-nc"),
+    ("Licensed under the Apache License, Version 2.0.", "apache-2", "apache 2"),
+    ("You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0", "apache-2", "apache 2"),
+    ("This work is licensed under the GNU General Public License, version 3.", "gpl-3", "gnu general 3", "lesser affero"),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License", "gpl", "gnu general", "lesser library affero"),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "cc-by", "creative commons attribution 4", "noncommercial noderivatives sharealike"),
+    ("Licensed under CC BY-NC 4.0.", "cc-by-nc", "cc by nc"),
     ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", "bsd"),
-    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2", "mozilla 2"),
 )
 
 # Lower-cases A-Z and turns every other ASCII character but a-z and 0-9 into a space.
@@ -45,12 +45,17 @@ SLACK = 8
 
 @dataclass(frozen=True)
 class Template:
-    """A notice's distinct tokens, rarest in the corpus first, and how many of them a block of ``reach`` words must hold."""
+    """A notice's distinct tokens, rarest in the corpus first, and how many of them a block of ``reach`` words must hold.
+
+    The block must have all of ``names`` among them, and none of ``others``.
+    """
 
     label: str
     tokens: tuple[bytes, ...]
     least: int
     reach: int
+    names: frozenset[bytes]
+    others: frozenset[bytes]
 
     @property
     def prefix(self) -> tuple[bytes, ...]:
@@ -77,13 +82,14 @@ def token_counts(docs: DataFrame, tokens: frozenset[bytes]) -> dict[bytes, int]:
 
 def ordered_templates(docs: DataFrame, templates=TEMPLATES, containment: float = 0.8) -> list[Template]:
     """The templates with their tokens in global frequency order."""
-    sets = [(token_set(text), len(text.encode().translate(_WORDS).split()), label) for text, label in templates]
-    vocabulary = frozenset().union(*(tokens for tokens, _, _ in sets))
+    sets = [(token_set(text), len(text.encode().translate(_WORDS).split()), label, [*map(token_set, marks), frozenset(), frozenset()][:2])
+            for text, label, *marks in templates]
+    vocabulary = frozenset().union(*(tokens for tokens, *_ in sets))
     counts = token_counts(docs, vocabulary)
     order = sorted(vocabulary, key=lambda token: (counts.get(token, 0), token))
     least = lambda tokens: math.ceil(containment * len(tokens) - 1e-9)
-    return [Template(label, tuple(t for t in order if t in tokens), least(tokens), size + max(SLACK, size // 2))
-            for tokens, size, label in sets if tokens]
+    return [Template(label, tuple(t for t in order if t in tokens), least(tokens), size + max(SLACK, size // 2), *marks)
+            for tokens, size, label, marks in sets if tokens]
 
 
 def template_blocks(words: list[bytes], template: Template) -> Iterator[tuple[int, float]]:
@@ -94,6 +100,9 @@ def template_blocks(words: list[bytes], template: Template) -> Iterator[tuple[in
     tokens, held, run = frozenset(template.tokens), Counter(), deque()
     start, until, best = 0, -1, 0
     for place, word in enumerate(words):
+        if word in template.others:
+            run.clear()
+            held.clear()
         if word not in tokens:
             continue
         run.append(place)
@@ -103,7 +112,7 @@ def template_blocks(words: list[bytes], template: Template) -> Iterator[tuple[in
             held[gone] -= 1
             if not held[gone]:
                 del held[gone]
-        if len(held) >= template.least:
+        if len(held) >= template.least and template.names <= held.keys():
             if run[0] > until:
                 if best:
                     yield start, best / len(tokens)
@@ -120,7 +129,7 @@ def matched_templates(words: list[bytes], own: set[bytes], by_prefix: dict[bytes
     are searched only if they have enough of its tokens.
     """
     for template in dict.fromkeys(t for token in by_prefix.keys() & own for t in by_prefix[token]):
-        if len(own.intersection(template.tokens)) >= template.least:
+        if template.names <= own and len(own.intersection(template.tokens)) >= template.least:
             for start, share in template_blocks(words, template):
                 yield start, template.label, share
 
@@ -144,7 +153,9 @@ def license_scan(docs: DataFrame, phrases=PHRASES, templates=TEMPLATES, containm
     block is a run of consecutive words, half as long again as a template or ``SLACK`` words longer, wherever lines
     end. An exact set-similarity join finds every block that holds at least ``containment`` of a template's distinct
     words: their order by corpus frequency gives each template a short prefix of rare words, one of which any match
-    must have, and the text's own words rule out most others before blocks are compared.
+    must have, and the text's own words rule out most others before blocks are compared. A template may come with
+    words that name its license, which a block must have too, and with words of other licenses' names, which it can't
+    hold.
 
     Reads ``doc_id`` and ``text``. Returns for each row ``doc_id``, ``n_words``, ``n_base`` (places of phrases),
     ``first_word`` and ``last_word`` (smallest and largest start, null without a phrase), ``base_labels`` and

@@ -192,6 +192,21 @@ def test_notices_are_found_across_line_ends(spark):
     assert [[b.line for b in found[i].blocks] for i in range(4)] == [[1], [0], [0], []]
 
 
+def test_notices_need_the_name_of_their_license(spark):
+    notices = [
+        ("Released under the MIT License.", "mit"), ("Released under the Apache License.", ""), ("Released under the BSD License.", ""),
+        ("Licensed under CC BY 4.0.", ""), ("Licensed under CC BY-NC 4.0.", "cc-by-nc"),
+        ("This work is licensed under the GNU General Public License, version 2.", ""),
+        ("This work is licensed under the GNU General Public License, version 3.", "gpl-3"),
+        ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License", ""),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", ""),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "cc-by"),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(notices)], "doc_id bigint, text string")
+    found = {r.doc_id: r.labels for r in licenses.license_scan(docs).collect()}
+    assert [(text, found[i]) for i, (text, _) in enumerate(notices)] == notices
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(3, "http://a/3", "<p>é</p>", "x"), (1, "http://a/1", "<p>é</p>", "x"), (2, None, None, "x"), (4, "http://a\r\n/4", "", "x"), (5, "u", "WARC/1.1\r\n\r\n" * 50, None)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, sha1 string")
