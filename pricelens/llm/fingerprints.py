@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -17,12 +19,23 @@ _WEIGHTS = [np.uint64(pow(BASE, k, 1 << 64)) for k in range(WINDOW)]
 _BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
-def _signature(data: np.ndarray, ends: np.ndarray) -> str:
-    """One character for each chunk; what follows the last boundary, or the first 63, is one more chunk."""
-    ends = ends[: CHUNKS - 1] + 1
-    starts = np.concatenate(([0], ends))
-    starts = starts[starts < len(data)]
-    if not len(starts):
+def _chunk_starts(rolling: np.ndarray, power: int) -> list[int]:
+    """Where chunks of a block size start, or the first ones if there are over ``CHUNKS``.
+
+    Boundaries that would end a chunk shorter than the block size are passed over.
+    """
+    after = (np.flatnonzero(rolling & np.uint64((1 << power) - 1) == 0) + 1).tolist()
+    starts, at = [0] if len(rolling) else [], 0
+    while len(starts) <= CHUNKS and (at := bisect_left(after, starts[-1] + (1 << power), at) if starts else len(after)) < len(after):
+        if after[at] == len(rolling):
+            break
+        starts.append(after[at])
+    return starts
+
+
+def _signature(data: np.ndarray, starts: list[int]) -> str:
+    """One character for each chunk."""
+    if not starts:
         return ""
     place = np.arange(len(data), dtype=np.uint64)
     place -= np.repeat(starts, np.diff(np.append(starts, len(data)))).astype(np.uint64)
@@ -34,8 +47,8 @@ def piecewise_hash(text: str | None) -> str:
     """The text's block size and its signatures at that size and at twice that size.
 
     A hash that rolls over seven bytes decides where chunks end, so an edit changes only the characters of the
-    chunks it touches. The block size is a power of two, chosen for at most about 64 chunks, and halved while
-    boundaries are few. Null counts as empty.
+    chunks it touches. No chunk but the last is shorter than the block size, which is the smallest power of two that
+    cuts the whole text into at most 64 chunks. Null counts as empty.
     """
     data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
     padded = np.concatenate((np.zeros(WINDOW - 1, np.uint64), _BYTES[data]))
@@ -44,11 +57,11 @@ def piecewise_hash(text: str | None) -> str:
         rolling += padded[k : k + len(data)] * weight
     rolling = mixed(rolling)
     power = max(0, (len(data) - 1) // CHUNKS).bit_length()
-    while power and np.count_nonzero(rolling & np.uint64((1 << power) - 1) == 0) < CHUNKS // 4:
-        power -= 1
-    ends = np.flatnonzero(rolling & np.uint64((1 << power) - 1) == 0)
-    wider = ends[rolling[ends] & np.uint64((2 << power) - 1) == 0]
-    return f"{1 << power}:{_signature(data, ends)}:{_signature(data, wider)}"
+    starts, wider = _chunk_starts(rolling, power), None
+    while power and len(finer := _chunk_starts(rolling, power - 1)) <= CHUNKS:
+        power, starts, wider = power - 1, finer, starts
+    wider = _chunk_starts(rolling, power + 1) if wider is None else wider
+    return f"{1 << power}:{_signature(data, starts)}:{_signature(data, wider)}"
 
 
 def edit_distance(one: str, other: str) -> int:

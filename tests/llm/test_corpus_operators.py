@@ -240,6 +240,18 @@ def test_fingerprints_tell_edits_from_other_texts():
         assert fingerprints.edit_distance(a, b) == slow(a, b)
 
 
+def test_fingerprints_span_texts_with_repeated_passages():
+    rnd = random.Random(12)
+    prose = lambda n: " ".join("".join(rnd.choices("abcdefgh", k=5)) for _ in range(n))
+    for _ in range(40):
+        text = (prose(1) + " ") * 1500 + prose(1500)
+        half = text[: len(text) // 2] + prose(1500)
+        same, edited = fingerprints.piecewise_hash(text), fingerprints.piecewise_hash(half)
+        assert max(map(len, same.split(":")[1:])) <= 64
+        assert fingerprints.likeness(same, edited) < 0.8
+        assert fingerprints.likeness(same, fingerprints.piecewise_hash(text[:12000] + "new words" + text[12000:])) > 0.8
+
+
 def test_mixing_meets_its_targets(spark, no_docs):
     rnd = random.Random(6)
     kinds = {"sea": ["wave", "fish", "salt"], "hill": ["stone", "goat", "path"], "bad": ["mud", "rust", "ash"]}
