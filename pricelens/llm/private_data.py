@@ -71,62 +71,62 @@ class Disclosure:
 
     The information that a term carries about an entity is their pointwise mutual information, as a share of the
     entity's own information content: 1 if the term only ever stands in texts with the entity, 0 if it tells nothing.
-    From ``remove`` on the term is removed, from ``generalise`` on it is replaced by its kind. Terms are taken from
-    ``reach`` characters around the entity, which must stand in ``texts`` different texts with it.
+    From ``remove`` on the term is removed, from ``generalise`` on it is replaced by its kind.
+
+    How likely the entity is where the term stands is judged from all texts with the term but one, with the entity's
+    overall frequency counted as ``prior`` further texts. So a single meeting tells nothing, and few tell less than many.
     """
 
     generalise: float = 0.8
     remove: float = 0.95
-    reach: int = 60
-    texts: int = 3
-
-
-def _near_terms(text: str, start: int, end: int, reach: int) -> list[tuple[int, int]]:
-    """Whole words with some letter within reach of a span, outside of it."""
-    first, last = max(0, start - reach), min(len(text), end + reach)
-    return [m.span() for m in _TERM.finditer(text, first, last)
-            if (m.end() <= start or m.start() >= end) and (m.start() > first or first == 0 or not text[first - 1].isalpha())
-            and (m.end() < last or last == len(text) or not text[last].isalpha())]
+    prior: float = 0.5
 
 
-def _mentions(docs: DataFrame, reach: int) -> DataFrame:
-    """Each entity in each different text, and each term near it: ``text_hash``, ``entity``, ``term`` (or "")."""
+def _mentions(docs: DataFrame) -> DataFrame:
+    """The entities of each different text that has any, and all words outside of them: ``text_hash``, ``entities``, ``terms``."""
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = set()
+            rows = []
             for number, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                for start, _, end in personal_spans(text):
-                    entity = text[start:end]
-                    rows.add((number, entity, ""))
-                    rows.update((number, entity, text[a:b].lower()) for a, b in _near_terms(text, start, end, reach))
-            kinds = (pa.int64(), pa.string(), pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)], ["text_hash", "entity", "term"])
+                if spans := personal_spans(text):
+                    parts, done = [], 0
+                    for start, _, end in spans:
+                        parts.append(text[done:start])
+                        done = max(done, end)
+                    rest = " ".join([*parts, text[done:]])
+                    rows.append((number, list({text[a:b] for a, _, b in spans}), list({w.lower() for w in _TERM.findall(rest)})))
+            kinds = (pa.int64(), pa.list_(pa.string()), pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)], ["text_hash", "entities", "terms"])
 
-    return docs.mapInArrow(meet, "text_hash bigint, entity string, term string").distinct()
+    return docs.mapInArrow(meet, "text_hash bigint, entities array<string>, terms array<string>").dropDuplicates(["text_hash"])
 
 
 def disclosing_terms(texts: DataFrame, mentions: DataFrame, rule: Disclosure) -> DataFrame:
-    """Terms that give entities away, from their co-occurrence in all texts: ``entity``, ``term``, ``share``.
+    """Terms that give entities away, from their co-occurrence in whole texts: ``entity``, ``term``, ``share``.
 
-    Copies of a text count once. Only terms that stand near the same entity in several texts can qualify, but how
-    often they stand elsewhere is counted over all texts.
+    Copies of a text count once. An entity in a single text has no such terms, as one meeting tells nothing.
     """
-    total = F.lit(texts.select("text_hash").distinct().count())
-    met = mentions.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= rule.texts)
-    entities = met.where("term = ''").select("entity", F.col("together").alias("with_entity"))
-
-    def share(with_term: str) -> F.Column:
-        given = F.least(F.lit(1.0), F.col("together") / F.col(with_term))
-        return 1 + F.log(given) / F.log(F.greatest(total, F.col("with_entity") + 1) / F.col("with_entity"))
-
-    # A term stands in at least as many texts as it stands near any entity in, which rules out all common words.
-    near_any = mentions.where("term != ''").groupBy("term").agg(F.count_distinct("text_hash").alias("near_any"))
-    met = met.where("term != ''").join(entities, "entity").join(near_any, "term")
-    met = stored(met.where(share("near_any") >= rule.generalise), "met")
-    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[\P{L}]+")))
-    counted = texts.select("text_hash", words.alias("term")).join(met.select("term").distinct(), "term", "left_semi")
-    counted = counted.distinct().groupBy("term").agg(F.count("*").alias("with_term"))
-    return met.join(counted, "term").select("entity", "term", share("with_term").alias("share")).where(F.col("share") >= rule.generalise)
+    total = texts.select("text_hash").distinct().count()
+    met = mentions.select("text_hash", F.explode("entities").alias("entity"))
+    recurring = met.groupBy("entity").agg(F.count("*").alias("with_entity")).where("with_entity > 1")
+    met = stored(met.join(recurring, "entity"), "met")
+    most = met.agg(F.max("with_entity")).first()[0] or 1
+
+    def share(together: F.Column, with_entity: F.Column) -> F.Column:
+        rarity = F.greatest(F.lit(total), with_entity + 1) / with_entity
+        given = (together - 1 + rule.prior / rarity) / (F.greatest("with_term", together) - 1 + rule.prior)
+        return 1 + F.log(F.least(F.lit(1.0), given)) / F.log(rarity)
+
+    terms = mentions.join(met.select("text_hash").distinct(), "text_hash", "left_semi").select("text_hash", F.explode("terms").alias("term"))
+    copies = stored(texts.groupBy("text_hash").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
+    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[\P{L}]+"))).alias("term")
+    counted = texts.join(copies, "text_hash", "left").select(words, (1 / F.coalesce("copies", F.lit(1))).alias("part"))
+    counted = counted.join(terms.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.round(F.sum("part")).alias("with_term"))
+    # Words too common to disclose even the most frequent entity go before any pairs are made.
+    counted = stored(counted.where(share(F.lit(most), F.lit(most)) >= rule.generalise), "counted")
+    pairs = terms.join(counted, "term").join(met, "text_hash").where(share(F.col("with_entity"), F.col("with_entity")) >= rule.generalise)
+    pairs = pairs.groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("together"))
+    return pairs.select("entity", "term", share(F.col("together"), F.col("with_entity")).alias("share")).where(F.col("share") >= rule.generalise)
 
 
 def sanitised(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
@@ -141,9 +141,9 @@ def sanitised(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     a row; further columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    mentions = stored(_mentions(texts.select("text_hash", "text"), rule.reach), "mentions")
+    mentions = stored(_mentions(texts.select("text_hash", "text")), "mentions")
     terms = disclosing_terms(texts, mentions, rule)
-    told = mentions.where("term = ''").select("text_hash", "entity").join(terms, "entity")
+    told = mentions.select("text_hash", F.explode("entities").alias("entity")).join(terms, "entity")
     told = told.groupBy("text_hash", "term").agg(F.max("share").alias("share"))
     told = stored(told.groupBy("text_hash").agg(F.collect_list(F.struct("term", "share")).alias("terms")), "told")
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))

@@ -161,6 +161,18 @@ def test_private_data_and_the_terms_that_disclose_it(spark, docs, no_docs):
     assert private_data.sanitised(no_docs).count() == 0 and private_data.sanitised(docs).count() == docs.count()
 
 
+def test_names_far_from_an_entity_disclose_it(spark):
+    """Names and addresses are made up; one name always comes with an address, far from it, in two texts only."""
+    rnd = random.Random(13)
+    common = ["tree", "house", "river", "stone", "lamp", "road"]
+    prose = lambda: " ".join(rnd.choices(common, k=60))
+    rows = [(i, f"Quillfeather {prose()} zora@mail.example.com") for i in range(2)] + [(2, f"Thistlewick {prose()} once@mail.example.com")]
+    rows += [(i, prose()) for i in range(3, 300)]
+    found = {r.doc_id: r for r in private_data.sanitised(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert all("Quillfeather" not in found[i].text and [s.kind for s in found[i].spans] == ["term", "email"] for i in range(2))
+    assert "Thistlewick" in found[2].text and [s.kind for s in found[2].spans] == ["email"]
+
+
 def test_license_join_finds_every_containing_block(spark, docs, no_docs):
     rnd, notice = random.Random(3), "this work is shared under the open garden license version 3".split()
     lines = [rnd.sample(notice, rnd.randint(5, 11)) + rnd.choices(["work", "tree", "the"], k=4) for _ in range(200)]
