@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -20,10 +21,11 @@ from pricelens.llm.storage import stored, whole_groups
 class JoinSettings:
     """How documents are compared.
 
-    ``words`` in a shingle; ``percent`` of the union that two sets must share. ``trees`` are independent searches,
-    each branching at most ``depth`` times while a node holds over ``node_documents`` documents. At 80 percent a
-    single branching keeps a pair together with probability 0.8, so ten trees miss 1 in 10^7 such pairs, and 4 in
-    10^5 where every node had to branch twice. Sketches of ``PLACES`` minima must agree at ``sketch_percent`` of
+    ``words`` in a shingle; ``percent`` of the union that two sets must share. Trees are independent searches, each
+    branching at most ``depth`` times while a node holds over ``node_documents`` documents. At 80 percent a single
+    branching keeps a pair together with probability 0.8. There are ``trees`` of them at least, which miss 1 in 10^7
+    such pairs, and as many as find a pair with probability ``recall`` even if all of its nodes branch as often as
+    any node did. Sketches of ``PLACES`` minima must agree at ``sketch_percent`` of
     the places; a pair at 80 percent fails that once in a million times. ``task_shingles`` bounds what one task
     compares exactly.
     """
@@ -31,15 +33,23 @@ class JoinSettings:
     words: int = 5
     percent: int = 80
     trees: int = 10
+    recall: float = 0.9999
     depth: int = 6
     node_documents: int = 2000
     sketch_percent: int = 55
     task_shingles: int = 4_000_000
 
+    def trees_at(self, depth: int) -> int:
+        """How many trees it takes where nodes branch ``depth`` times."""
+        return max(self.trees, math.ceil(math.log(1 - self.recall) / math.log(1 - (self.percent / 100) ** depth)))
+
+    @property
+    def places(self) -> int:
+        """Minwise tokens for every branching of as many trees as there can be, and for sketches."""
+        return max(PLACES, self.depth * self.trees_at(self.depth))
+
 
 PLACES = 64
-_FLIPS = mixed(np.arange(1, PLACES + 1, dtype=np.uint64))
-_FACTORS = mixed(np.arange(101, PLACES + 101, dtype=np.uint64)) | np.uint64(1)
 SIGNED = "doc_id bigint, text_hash bigint, set_key binary, n_shingles bigint, minima array<int>, sketch binary"
 
 
@@ -47,8 +57,10 @@ def _set_key(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def _signed(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _signed(words: int, places: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Maps documents to the key, the size and the minwise tokens of their shingle sets."""
+    flips = mixed(np.arange(1, places + 1, dtype=np.uint64))
+    factors = mixed(np.arange(10_001, places + 10_001, dtype=np.uint64)) | np.uint64(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,18 +68,18 @@ def _signed(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
             for first, last in slices(at):
                 shingles, own = shingle_sets(data, at[first : last + 1], words)
                 full = np.flatnonzero(np.diff(own))
-                minima = np.zeros((last - first, PLACES), np.uint32)
-                for k in range(PLACES if len(full) else 0):
-                    hashes = (shingles ^ _FLIPS[k]) * _FACTORS[k]
+                minima = np.zeros((last - first, places), np.uint32)
+                for k in range(places if len(full) else 0):
+                    hashes = (shingles ^ flips[k]) * factors[k]
                     minima[full, k] = np.minimum.reduceat(hashes, own[full]) >> np.uint64(32)
-                spread = mixed(minima.astype(np.uint64)).astype(np.uint8)
+                spread = mixed(minima[:, :PLACES].astype(np.uint64)).astype(np.uint8)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, last - first),
                     batch.column(2).slice(first, last - first),
                     pa.array([_set_key(shingles[a:b]) for a, b in zip(own[:-1], own[1:], strict=True)], pa.binary()),
                     pa.array(np.diff(own)),
                     pa.ListArray.from_arrays(
-                        pa.array(np.arange(0, minima.size + 1, PLACES, dtype=np.int32)), pa.array(minima.ravel().view(np.int32))),
+                        pa.array(np.arange(0, minima.size + 1, places, dtype=np.int32)), pa.array(minima.ravel().view(np.int32))),
                     pa.array([row.tobytes() for row in spread], pa.binary()),
                 ], ["doc_id", "text_hash", "set_key", "n_shingles", "minima", "sketch"])
 
@@ -203,23 +215,38 @@ def _large_cluster_links(members: DataFrame, weights: DataFrame, join: JoinSetti
     return first.union(rest)
 
 
-def _candidate_clusters(sets: DataFrame, join: JoinSettings) -> DataFrame:
-    """Groups of sets within which all similar ones lie: ``node`` (a set's key) and ``component``."""
-    position = lambda depth: F.get("minima", F.col("tree") + F.lit(depth * join.trees))
-    rows = sets.select("set_key", "minima", F.explode(F.sequence(F.lit(0), F.lit(join.trees - 1))).alias("tree"))
+def _tree_nodes(sets: DataFrame, join: JoinSettings, first: int, last: int) -> tuple[DataFrame, DataFrame, int]:
+    """Nodes of a range of trees: those small enough to compare, those that no branching can split, and the depth reached."""
+    position = lambda depth: F.get("minima", F.col("tree") * join.depth + F.lit(depth))
+    rows = sets.select("set_key", "minima", F.explode(F.sequence(F.lit(first), F.lit(last - 1))).alias("tree"))
     rows = rows.select("set_key", "tree", F.xxhash64("tree", position(0)).alias("node"))
     rows = rows.join(rows.groupBy("node").count().where("count > 1"), "node")
     rows = stored(rows, "nodes")
     small, large = rows.where(F.col("count") <= join.node_documents), rows.where(F.col("count") > join.node_documents)
-    nodes = small.select("node", "set_key")
-    for depth in range(1, join.depth):
-        if not large.take(1):
-            break
+    nodes, reached = small.select("node", "set_key"), 1
+    while reached < join.depth and large.take(1):
         large = large.drop("count").join(sets.select("set_key", "minima"), "set_key")
-        large = large.select("set_key", "tree", F.xxhash64("node", position(depth)).alias("node"))
+        large = large.select("set_key", "tree", F.xxhash64("node", position(reached)).alias("node"))
         large = stored(large.join(large.groupBy("node").count().where("count > 1"), "node"), "nodes")
         nodes = nodes.union(large.where(F.col("count") <= join.node_documents).select("node", "set_key"))
         large = large.where(F.col("count") > join.node_documents)
+        reached += 1
+    return nodes, large.select("node", "set_key"), reached
+
+
+def _all_nodes(sets: DataFrame, join: JoinSettings) -> tuple[DataFrame, DataFrame]:
+    """Small and crowded nodes of as many trees as the depth that they reach asks for."""
+    trees = join.trees_at(1)
+    nodes, large, reached = _tree_nodes(sets, join, 0, trees)
+    while (wanted := join.trees_at(reached)) > trees:
+        more, crowded, depth = _tree_nodes(sets, join, trees, wanted)
+        nodes, large, reached, trees = nodes.union(more), large.union(crowded), max(reached, depth), wanted
+    return nodes, large
+
+
+def _candidate_clusters(sets: DataFrame, join: JoinSettings) -> DataFrame:
+    """Groups of sets within which all similar ones lie: ``node`` (a set's key) and ``component``."""
+    nodes, large = _all_nodes(sets, join)
     compared = nodes.join(sets.select("set_key", "sketch"), "set_key").repartition("node").sortWithinPartitions("node")
     links = compared.mapInArrow(_sketch_links(-(-PLACES * join.sketch_percent // 100)), "one binary, other binary")
     # What no branching can split is one candidate group as it stands.
@@ -241,7 +268,7 @@ def near_duplicates(docs: DataFrame, join: JoinSettings = JoinSettings()) -> Dat
     both id and text stay or go together. Further columns are ignored; no rows give no rows.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("text_hash"))
-    signed = stored(docs.mapInArrow(_signed(join.words), SIGNED), "signed")
+    signed = stored(docs.mapInArrow(_signed(join.words, join.places), SIGNED), "signed")
     sets = stored(signed.where("n_shingles > 0").groupBy("set_key").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("source"), F.first("n_shingles").alias("n_shingles"), F.first("minima").alias("minima"),
         F.first("sketch").alias("sketch")), "sets")

@@ -86,6 +86,22 @@ def test_near_duplicates_match_all_pairs(docs, rows, settings):
     assert found == linked_components(rows, 4)
 
 
+def test_pairs_meet_although_many_documents_share_a_passage(spark):
+    """With the usual settings: 70 percent of each pair's shingles come from a passage that all documents share."""
+    join, rnd = near_duplicates.JoinSettings(), random.Random(14)
+    word = lambda: "".join(rnd.choices("abcdefghijkl", k=7))
+    passage, rows = [word() for _ in range(84)], []
+    for pair in range(5000):
+        shared = passage + [word() for _ in range(12)]
+        rows += [(2 * pair + k, " ".join(shared + [word() for _ in range(11)])) for k in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("doc_id", "text", "xxhash64(text) text_hash").repartition(8)
+    sets = near_duplicates.stored(docs.mapInArrow(near_duplicates._signed(join.words, join.places), near_duplicates.SIGNED), "signed")
+    nodes, crowded = near_duplicates._all_nodes(sets, join)
+    held = nodes.union(crowded).join(sets.selectExpr("set_key", "doc_id div 2 as pair"), "set_key")
+    met = held.groupBy("node", "pair").count().where("count = 2").select("pair").distinct().count()
+    assert met >= 4999
+
+
 def test_near_duplicates_of_nothing(no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
