@@ -121,7 +121,8 @@ def disclosing_terms(texts: DataFrame, mentions: DataFrame, rule: Disclosure) ->
     copies = stored(texts.groupBy("text_hash").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
     words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[\P{L}]+"))).alias("term")
     counted = texts.join(copies, "text_hash", "left").select(words, (1 / F.coalesce("copies", F.lit(1))).alias("part"))
-    counted = counted.join(terms.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.round(F.sum("part")).alias("with_term"))
+    # Counted before the join, so that sums are shuffled, not words.
+    counted = counted.groupBy("term").agg(F.round(F.sum("part")).alias("with_term")).join(terms.select("term").distinct(), "term", "left_semi")
     # Words too common to disclose even the most frequent entity go before any pairs are made.
     counted = stored(counted.where(share(F.lit(most), F.lit(most)) >= rule.generalise), "counted")
     pairs = terms.join(counted, "term").join(met, "text_hash").where(share(F.col("with_entity"), F.col("with_entity")) >= rule.generalise)
