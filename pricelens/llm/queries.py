@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import archives, languages, licenses, mixing, packing, private_data, sharding
+from pricelens.llm import archives, filter_audit, languages, licenses, mixing, packing, private_data, sharding
 from pricelens.llm import exact_duplicates as exact
 from pricelens.llm import near_duplicates as near
 from pricelens.session import new_run_dir
@@ -86,6 +86,11 @@ def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mixed_documents(_table(spark, tables_dir, "documents"), labelled_domains(spark, tables_dir), MIX)
 
 
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each source of documents, in every order of applying them."""
+    return filter_audit.filter_interactions(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License phrases and notices in each document."""
     return licenses.license_scan(_table(spark, tables_dir, "documents")).drop("blocks")

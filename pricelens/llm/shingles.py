@@ -17,7 +17,7 @@ _LOWER[65:91] += 32
 
 
 @lru_cache(1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the odd number BASE and of its inverse modulo 2^64."""
     both = []
     for base in (BASE, pow(BASE, -1, 1 << 64)):
@@ -70,7 +70,7 @@ def shingle_sets(data: np.ndarray, at: np.ndarray, words: int) -> tuple[np.ndarr
     starts = np.flatnonzero(solid & (~before | edge[:-1]))
     after = np.concatenate((solid[1:], [False]))
     ends = np.flatnonzero(solid & (~after | edge[1:])) + 1
-    power, inverse = _powers(1 << int(len(data)).bit_length())
+    power, inverse = powers(1 << int(len(data)).bit_length())
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_LOWER[data] * power[: len(data)], dtype=np.uint64)))
     word = mixed((total[ends] - total[starts]) * inverse[starts])
 
