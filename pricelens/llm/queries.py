@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import archives, filter_audit, languages, licenses, mixing, packing, private_data, sharding
+from pricelens.llm import archives, filter_audit, languages, licenses, mixing, packing, private_data, quality, sharding
 from pricelens.llm import exact_duplicates as exact
 from pricelens.llm import near_duplicates as near
 from pricelens.session import new_run_dir
@@ -58,13 +58,17 @@ def private_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         joined(F.col("spans")).alias("spans"), count("term"))
 
 
+def held_out() -> Column:
+    """Whether a document is kept out of what models learn from: a quarter of all, by a checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each document, predicted by a model that learned from three quarters of them."""
     docs = _table(spark, tables_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    model = languages.fit_languages(docs.where(~held_out))
+    model = languages.fit_languages(docs.where(~held_out()))
     found = languages.predict_languages(docs, model)
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,6 +95,14 @@ def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filter_audit.filter_interactions(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How good each document is, by a model that learned from the labels of three quarters of them."""
+    docs = _table(spark, tables_dir, "documents")
+    labels = _table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label")).where(~held_out())
+    scored = quality.score_quality(docs, quality.fit_quality(docs, labels, metadata=("n_chars",)))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License phrases and notices in each document."""
     return licenses.license_scan(_table(spark, tables_dir, "documents")).drop("blocks")
