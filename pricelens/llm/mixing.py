@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, StringIndexer, UnivariateFeatureSelector
 from pyspark.ml.functions import vector_to_array
@@ -10,22 +12,26 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.storage import stored
 
+logger = logging.getLogger(__name__)
+
 
 def domain_posteriors(docs: DataFrame, labelled: DataFrame, most_rows: int = 20_000, chance: float = 0.05) -> tuple[DataFrame, list[str]]:
     """Each document's probability of belonging to each domain, and the domains in that order.
 
-    ``labelled`` has ``doc_id`` and ``domain``. A logistic regression learns from at most about ``most_rows`` labelled
-    documents, chosen by a hash of their id, and predicts all documents. It only looks at words whose
-    presence depends on the domain by a chi-square test, which lets any other word pass with probability ``chance``
-    at most; the rest would add noise. With a single domain every document belongs to it; without any labelled
-    document, to the domain "unlabelled". Returns ``doc_id``, ``tokens`` (words) and ``posteriors``.
+    ``labelled`` has ``doc_id`` and ``domain``; of several domains of one id, the first in sort order counts. A
+    logistic regression learns from at most about ``most_rows`` labelled documents, chosen by a hash of their id, and
+    predicts all documents. It only looks at words whose presence depends on the domain by a chi-square test, which
+    lets any other word pass with probability ``chance`` at most; the rest would add noise. With a single domain every
+    document belongs to it; without any labelled document, to the domain "unlabelled". Returns ``doc_id``, ``tokens``
+    (words) and ``posteriors``.
     """
     words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     docs = docs.select(F.col("doc_id").cast("bigint"), words.alias("words")).withColumn("tokens", F.size("words").cast("bigint"))
-    labelled = labelled.where("doc_id is not null and domain is not null").select("doc_id", "domain").dropDuplicates(["doc_id"])
+    labelled = labelled.where("doc_id is not null and domain is not null").groupBy("doc_id").agg(F.min("domain").alias("domain"))
     share = min(1.0, most_rows / max(1, labelled.count()))
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    sample = stored(docs.join(chosen, "doc_id"), "labelled")
+    # The number of chosen ids is bounded, so they go to the texts and no text is shuffled.
+    sample = stored(docs.join(F.broadcast(chosen), "doc_id").repartition(8), "labelled")
     sizes = {row["domain"]: row["count"] for row in sample.groupBy("domain").count().collect()}
     if len(sizes) < 2:
         return docs.select("doc_id", "tokens", F.array(F.lit(1.0)).alias("posteriors")), list(sizes) or ["unlabelled"]
@@ -51,6 +57,9 @@ def fitted_rates(posteriors: DataFrame, domains: list[str], targets: dict[str, f
     by projected gradient steps from a rate of 1: each step moves rates along the residuals and sets negative ones to
     0. Each step is one aggregation over all documents; only totals by domain reach the driver. Targets are weights of
     the tokens that there are; None keeps a domain's present weight, and domains without a target get 0.
+
+    Steps end when every total is within ``tolerance`` of all tokens from its target, or after ``steps`` of them. What
+    is left then is logged: soft posteriors may not allow the targets, and the last percent takes hundreds of steps.
     """
     total = lambda rate: [F.sum(rate * F.col("tokens") * F.get("posteriors", F.lit(k))) for k in range(len(domains))]
     start = [x or 0.0 for x in posteriors.agg(*total(F.lit(1.0))).first()]
@@ -65,9 +74,12 @@ def fitted_rates(posteriors: DataFrame, domains: list[str], targets: dict[str, f
         dot = lambda step: sum((F.get("posteriors", F.lit(k)) * step[k] for k in range(len(domains))), F.lit(0.0))
         return F.aggregate(F.array(*(F.array(*map(F.lit, m)) for m in moves)), F.lit(1.0), lambda r, step: F.greatest(F.lit(0.0), r - dot(step)))
 
-    while len(moves) < steps and max(abs(t - g) for t, g in zip(totals, goal, strict=True)) > tolerance * sum(start):
+    apart = lambda: max(abs(t - g) for t, g in zip(totals, goal, strict=True))
+    while len(moves) < steps and apart() > tolerance * sum(start):
         moves.append([(t - g) / s if s else 0.0 for t, g, s in zip(totals, goal, start, strict=True)])
         totals = [x or 0.0 for x in posteriors.agg(*total(rate())).first()]
+    if apart() > tolerance * sum(start):
+        logger.warning("Targets not met after %d steps: tokens by domain %s, wanted %s", steps, dict(zip(domains, totals)), dict(zip(domains, goal)))
     return posteriors.withColumn("rate", rate())
 
 

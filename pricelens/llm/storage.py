@@ -6,7 +6,9 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricelens.session import new_run_dir
 
@@ -22,6 +24,22 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(rows: DataFrame) -> DataFrame:
+    """Adds ``row_key``, a bigint of its own for each row that stays the same whenever the rows are read.
+
+    Rows straight from files are keyed by the number of their file and their place in it, without a copy. Other rows
+    are stored first.
+    """
+    try:
+        placed = rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return stored(rows.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+    files = placed.select("_file").distinct().repartition(1).withColumn("_number", F.monotonically_increasing_id())
+    # One short row for each input file: the driver holds a longer list of them anyway.
+    numbered = placed.join(F.broadcast(stored(files, "files")), "_file")
+    return numbered.select(*rows.columns, (F.shiftleft("_number", 40) + F.col("_row")).alias("row_key"))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Tables of one or more complete groups, from batches in which rows of equal ``key`` are adjacent."""
     waiting: list[pa.RecordBatch] = []
