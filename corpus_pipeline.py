@@ -8,17 +8,12 @@ from pyspark.sql import functions as F
 from pricelens.llm import exact_duplicates as exact
 from pricelens.llm import languages, mixing, packing, queries
 from pricelens.llm import near_duplicates as near
-from pricelens.llm.storage import stored
+from pricelens.llm.storage import stored, with_row_key
 
 #: Domain weights: toxic documents go, the others keep their shares.
 TARGETS = {"good": None, "plain": None, "toxic": 0.0}
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """A stored copy with a ``row_key`` of its own for each row, since ids may repeat or be missing."""
-    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
-
-
 def _by_key(keyed: DataFrame) -> DataFrame:
     """The rows with their keys in place of their ids, for operators that tell rows apart by ``doc_id``."""
     return keyed.withColumn("doc_id", F.col("row_key")).drop("row_key")
@@ -37,7 +32,7 @@ def _firsts(keyed: DataFrame, groups: DataFrame) -> DataFrame:
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in which no language can be found. The labels that there are teach the model."""
-    keyed = _keyed(docs)
+    keyed = with_row_key(docs)
     found = languages.predict_languages(_by_key(keyed), languages.fit_languages(docs))
     dropped = stored(found.where(F.col("lang_pred") == languages.UNKNOWN).select(F.col("doc_id").alias("row_key")), "dropped")
     return keyed.join(dropped, "row_key", "left_anti").drop("row_key")
@@ -45,21 +40,21 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the first document of each group with identical texts."""
-    keyed = _keyed(docs)
+    keyed = with_row_key(docs)
     found = exact.exact_duplicates(_by_key(keyed))
     return _firsts(keyed, found.select(F.col("doc_id").alias("row_key"), F.col("keep_id").alias("group")))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the first document of each group that similar five-word shingles link."""
-    keyed = _keyed(docs)
+    keyed = with_row_key(docs)
     found = near.near_duplicates(_by_key(keyed))
     return _firsts(keyed, found.select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops or repeats documents so that domains have their target weights."""
-    keyed = _keyed(docs)
+    keyed = with_row_key(docs)
     labelled = keyed.select("row_key", "doc_id").join(queries.labelled_domains(spark, sf_dir), "doc_id")
     labelled = labelled.select(F.col("row_key").alias("doc_id"), "domain")
     rates = mixing.mixed_documents(_by_key(keyed), labelled, TARGETS, nearest=True)
