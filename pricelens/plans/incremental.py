@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens.config import DONE_STATUS
+from pricelens.functions.keys import fact_id
 from pricelens.operators import fact as X
+from pricelens.plans.snapshots import SnapshotTable
 from pricelens.plans.warehouse import Warehouse
 from pricelens.session import new_run_dir, prepare
 from pricelens.sources import tables as Tb
@@ -77,12 +79,59 @@ def fact_schema_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.fact(spark, extra=(BATCH_ID,))
 
 
+class StoppedMerge(Exception):
+    """A merge that was stopped on purpose."""
+
+
+class StoppingTable(SnapshotTable):
+    """A table whose writes stop halfway: some partitions are written, and no snapshot names them."""
+
+    def write_files(self, rows: DataFrame, folder: str, buckets: int) -> None:
+        super().write_files(rows.where(F.pmod(F.hash(*self.by), F.lit(2)) == 0), folder, buckets)
+        raise StoppedMerge(folder)
+
+
+class StoppingWarehouse(Warehouse):
+    @property
+    def fact_table(self) -> SnapshotTable:
+        return StoppingTable(**vars(super().fact_table))
+
+
+def fact_merge_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A drill: stops a merge after half of its partitions are written, then runs it again.
+
+    Returns what readers find before it, after the stop and at the end: rows, deals and total of prices by month.
+    """
+    wh = _warehouse_with_history(spark, tables_dir, "recovery")
+    found = lambda stage: wh.read_fact(spark).groupBy("month").agg(
+        F.count("*").alias("fact_rows"), F.count_if("is_lowest_in_month").alias("deals_count"), F.sum("sale_price").alias("sale_price_sum"),
+    ).select(F.lit(stage).alias("stage"), "month", "fact_rows", "deals_count", "sale_price_sum")
+    before, candidates = found("before"), _candidates(spark, tables_dir)
+    try:
+        StoppingWarehouse(wh.root, wh.buckets).merge(spark, candidates)
+    except StoppedMerge:
+        pass
+    stopped = found("stopped")
+    wh.merge(spark, candidates)
+    return before.union(stopped).union(found("done"))
+
+
+def fact_remove_batches(spark: SparkSession, tables_dir: str, prefix: str = "real_") -> DataFrame:
+    """Takes the batches of manual runs, whose ids start with ``prefix``, out of the rebuilt fact, and returns the rest."""
+    raw, control = _inputs(spark, tables_dir)
+    wh = Warehouse(new_run_dir(spark, "removal"))
+    wh.full_refresh(spark, raw, control)
+    manual = raw.where(F.col("batch_id").startswith(prefix))
+    wh.remove(spark, manual.select(fact_id(F.col("id"), F.col("scraped_at")).alias("fact_id")))
+    return wh.fact(spark)
+
+
 def fact_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Applies closed batches one merge at a time, in order of closing, starting from the existing fact.
 
     The candidate rows of all closed batches are staged once, anti-joined against the existing fact
     and sorted by closing order; each merge then reads only its batch's rows and the months they
-    touch, recomputes those months' flags and replaces their partitions. After every merge the fact
+    touch, recomputes those months' flags and replaces their partitions in one step. After every merge the fact
     is a complete, valid table. The final state equals one merge of all batches.
     """
     raw, control = _inputs(spark, tables_dir)
@@ -96,15 +145,13 @@ def fact_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
      .repartitionByRange("completed_at", "batch_id").sortWithinPartitions("completed_at", "batch_id")
      .write.parquet(staged_path))
     staged = spark.read.parquet(staged_path)
-    plan = staged.groupBy("completed_at", "batch_id").agg(
-        F.collect_set("month").alias("months"), F.max(F.col("month").isNull().cast("int")).alias("has_null"))
+    plan = staged.groupBy("completed_at", "batch_id").agg(F.collect_set(wh.fact_table.partition(spark)).alias("touched"))
     cols = [*FACT_COLUMNS, "month"]
     unflagged = [c for c in cols if c != "is_lowest_in_month"]
     for row in plan.orderBy(F.col("completed_at").asc_nulls_first(), "batch_id").toLocalIterator():
-        months = list(row["months"]) + ([None] if row["has_null"] else [])
-        rows = wh.read_months(spark, months).select(*unflagged).unionByName(
+        rows = wh.read_fact(spark, partitions=row["touched"]).select(*unflagged).unionByName(
             staged.where(F.col("batch_id") == row["batch_id"]).select(*unflagged))
-        wh.write_fact(X.flag_lowest_in_month(rows).select(*cols))
+        wh.fact_table.write(spark, X.flag_lowest_in_month(rows).select(*cols), replaced=row["touched"])
     return wh.fact(spark)
 
 
@@ -153,5 +200,5 @@ def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 __all__ = [
     "warehouse_full_refresh", "daily_deals", "fact_incremental", "fact_incremental_high_water_mark",
-    "lowest_in_month_delta", "fact_schema_append", "fact_catch_up", "high_water_mark", "late_rows",
+    "lowest_in_month_delta", "fact_schema_append", "fact_catch_up", "fact_merge_recovery", "fact_remove_batches", "high_water_mark", "late_rows",
 ]

@@ -1,10 +1,10 @@
 """The stored star: full refresh, incremental merge keyed on fact_id, and the deals report view.
 
-The fact is Parquet partitioned by calendar month. A merge adds rows whose fact_id is new and
-recomputes the monthly-low flag for every row of each month that received a new row, then
-replaces exactly those month partitions with a dynamic partition overwrite; other months keep
-their files and their stored flags. New rows are first written to the run's own folder, which
-cuts their lineage from the fact before the fact is rewritten.
+The fact is a snapshot table partitioned by calendar month and by buckets of products. A merge adds rows
+whose fact_id is new and recomputes the monthly-low flag for every row of each partition that received a new
+row. A month counts as touched where its products are: all observations of a product and month share a partition, so
+flags elsewhere can't change. Files are added, never replaced, and one step makes them the fact: a merge that stops
+halfway leaves the fact as it was.
 
 The product and date dimensions are replaced by writing a new version beside the old ones; readers
 take the latest complete one, so a writer that stops halfway loses nothing.
@@ -25,7 +25,8 @@ from pricelens.operators import deals as D
 from pricelens.operators import dimensions as M
 from pricelens.operators import fact as X
 from pricelens.operators.staging import gated_staging
-from pricelens.plans.store import _exists
+from pricelens.plans.snapshots import SnapshotTable
+from pricelens.plans.store import _exists, read_or_empty
 from pricelens.session import prepare
 from pricelens.sources.tables import FACT, FACT_COLUMNS
 
@@ -38,13 +39,18 @@ def fact_schema(extra: tuple[T.StructField, ...] = ()) -> T.StructType:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Folder layout of one stored star."""
+    """Folder layout of one stored star. With more ``buckets``, merges of few products rewrite less of a month."""
 
     root: str
+    buckets: int = 1
 
     @property
-    def fact_path(self) -> str:
-        return f"{self.root}/fact_price_snapshots"
+    def fact_table(self) -> SnapshotTable:
+        return SnapshotTable(f"{self.root}/fact_price_snapshots", key="product_key", by=("month",), buckets=self.buckets)
+
+    @property
+    def removed_path(self) -> str:
+        return f"{self.root}/removed_facts"
 
     @property
     def dim_product_path(self) -> str:
@@ -78,19 +84,11 @@ class Warehouse:
         return f"{self.root}/_scratch/{label}-{uuid.uuid4().hex[:12]}"
 
     def has_fact(self, spark: SparkSession) -> bool:
-        return _exists(spark, self.fact_path)
-
-    def read_fact(self, spark: SparkSession, extra: tuple[T.StructField, ...] = ()) -> DataFrame:
-        """The stored fact with its month partition column; columns added later read NULL in old files."""
-        return spark.read.schema(fact_schema(extra)).parquet(self.fact_path)
+        return self.fact_table.snapshot(spark) is not None
 
-    def read_months(self, spark: SparkSession, months: list, extra: tuple[T.StructField, ...] = ()) -> DataFrame:
-        """The stored rows of the given months only, reading just those partition folders."""
-        names = [f"month={m.isoformat()}" if m is not None else "month=__HIVE_DEFAULT_PARTITION__" for m in months]
-        paths = [f"{self.fact_path}/{n}" for n in names if _exists(spark, f"{self.fact_path}/{n}")]
-        if not paths:
-            return spark.createDataFrame([], fact_schema(extra))
-        return spark.read.schema(fact_schema(extra)).option("basePath", self.fact_path).parquet(*paths)
+    def read_fact(self, spark: SparkSession, extra: tuple[T.StructField, ...] = (), partitions: list[str] | None = None) -> DataFrame:
+        """The stored fact, or some of its partitions, with its month column; columns added later read NULL in old files."""
+        return self.fact_table.read(spark, fact_schema(extra), partitions)
 
     def fact(self, spark: SparkSession, extra: tuple[T.StructField, ...] = ()) -> DataFrame:
         """The stored fact's public columns."""
@@ -107,18 +105,9 @@ class Warehouse:
 
     # Writes
 
-    def write_fact(self, rows: DataFrame, mode: str = "overwrite") -> None:
-        """Writes fact rows (with month) partitioned by month; overwrite replaces only their months.
-
-        Rows are not shuffled by month first: that would put a whole month into one task. Each task
-        writes its own file per month it holds.
-        """
-        (rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(self.fact_path))
-
     def load_existing_fact(self, spark: SparkSession, fact: DataFrame) -> None:
         """Stores an existing fact table (without month) as this warehouse's fact."""
-        self.write_fact(X.with_month(fact.select(*FACT_COLUMNS)))
+        self.fact_table.write(spark, X.with_month(fact.select(*FACT_COLUMNS)))
 
     def full_refresh(self, spark: SparkSession, raw: DataFrame, control: DataFrame,
                      start: _dt.date = CALENDAR_START, end: _dt.date = CALENDAR_END) -> None:
@@ -132,9 +121,7 @@ class Warehouse:
         staged_path = self.scratch("staging")
         gated_staging(raw, control).write.parquet(staged_path)
         staged = spark.read.parquet(staged_path)
-        fact_rows = X.fact_from_staging(staged, keep_month=True)
-        (fact_rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("month").parquet(self.fact_path))
+        self.fact_table.write(spark, X.fact_from_staging(staged, keep_month=True))
         self.write_dimension(spark, M.dim_product_with_version(staged), self.dim_product_path)
         stored = self.read_fact(spark)
         self.write_dimension(spark, M.dim_date_covering(stored, start, end), self.dim_date_path)
@@ -161,16 +148,17 @@ class Warehouse:
         (all of them when the fact is empty). ``flag_scope="delta"`` flags new rows over the new rows
         only and leaves every stored row alone, as the legacy incremental model did.
         ``ids_within_month`` declares that every stored fact_id was derived from (id, scrape time), so
-        a repeated fact_id can only be in the same month: new rows are then checked against the
-        touched month folders only, not against every fact_id of the table.
+        a repeated fact_id can only be in the same partition: new rows are then checked against the
+        touched partitions only, not against every fact_id of the table. Rows that ``remove`` took out stay out.
         """
         prepare(spark)
         cols = [*FACT_COLUMNS, *[f.name for f in extra], "month"]
         unflagged = [c for c in cols if c != "is_lowest_in_month"]
         candidates = candidates.select(*unflagged)
+        if _exists(spark, self.removed_path):
+            candidates = candidates.join(self.removed(spark), "fact_id", "left_anti").select(*unflagged)
         if not self.has_fact(spark):
-            first = X.flag_lowest_in_month(candidates).select(*cols)
-            self.write_fact(first)
+            self.fact_table.write(spark, X.flag_lowest_in_month(candidates).select(*cols))
             return self.read_fact(spark, extra).count()
         existing = self.read_fact(spark, extra)
         if delta == "high_water_mark":
@@ -178,21 +166,34 @@ class Warehouse:
             if mark is not None:
                 candidates = candidates.where(F.col("scraped_at") > F.lit(mark).cast("timestamp_ntz"))
         if ids_within_month:
-            candidate_months = [r[0] for r in candidates.select("month").distinct().collect()]
-            id_source = self.read_months(spark, candidate_months, extra)
-        else:
-            id_source = existing
+            existing = self.read_fact(spark, extra, self.fact_table.touched(spark, candidates))
         new_path = self.scratch("new-rows")
-        candidates.join(id_source.select("fact_id"), "fact_id", "left_anti").write.parquet(new_path)
+        candidates.join(existing.select("fact_id"), "fact_id", "left_anti").select(*unflagged).write.parquet(new_path)
         new_rows = spark.read.schema(candidates.schema).parquet(new_path)
-        months = [r[0] for r in new_rows.select("month").distinct().collect()]
-        if not months:
+        touched = self.fact_table.touched(spark, new_rows)
+        if not touched:
             return 0
         if flag_scope == "delta":
-            X.flag_lowest_in_month(new_rows).select(*cols).write.mode("append").partitionBy("month").parquet(
-                self.fact_path)
+            self.fact_table.write(spark, X.flag_lowest_in_month(new_rows).select(*cols), replaced=[])
         else:
-            touched = self.read_months(spark, months, extra).select(*unflagged)
-            rows = touched.unionByName(new_rows)
-            self.write_fact(X.flag_lowest_in_month(rows).select(*cols))
+            rows = self.read_fact(spark, extra, touched).select(*unflagged).unionByName(new_rows)
+            self.fact_table.write(spark, X.flag_lowest_in_month(rows).select(*cols), replaced=touched)
         return new_rows.count()
+
+    def removed(self, spark: SparkSession) -> DataFrame:
+        """The fact_ids taken out of the fact for good."""
+        return read_or_empty(spark, self.removed_path, T.StructType([T.StructField("fact_id", T.StringType())]))
+
+    def remove(self, spark: SparkSession, ids: DataFrame, extra: tuple[T.StructField, ...] = ()) -> None:
+        """Takes the rows with the given ``fact_id`` out of the fact, and sets the flags of their products and months anew.
+
+        The ids are remembered first, so that later merges don't bring the rows back. Removing them again changes nothing.
+        """
+        prepare(spark)
+        ids.select("fact_id").join(self.removed(spark), "fact_id", "left_anti").write.parquet(f"{self.removed_path}/run={uuid.uuid4().hex[:12]}")
+        removed = self.removed(spark)
+        touched = self.fact_table.touched(spark, self.read_fact(spark, extra).join(removed, "fact_id", "left_semi"))
+        if touched:
+            rows = self.read_fact(spark, extra, touched)
+            left = X.flag_lowest_in_month(rows.join(removed, "fact_id", "left_anti"))
+            self.fact_table.write(spark, left.select(*rows.columns), replaced=touched)
