@@ -48,3 +48,6 @@ DONE_STATUS = "DONE"
 
 # Raw landing id = partition * 2^48 + offset + 1.
 POSITION_PARTITION_FACTOR = 1 << 48
+
+# A batch that isn't closed so many seconds after its first message counts as stalled.
+BATCH_WAIT_SECONDS = 300

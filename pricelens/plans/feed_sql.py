@@ -95,6 +95,31 @@ FROM eof e LEFT JOIN (SELECT * FROM msgs WHERE kind = 'DATA') d ON d.batch_id =
 GROUP BY e.batch_id, e.closed_at_offset
 """
 
+# Each accepted price that is strictly below all earlier ones of its product and month.
+NEW_LOWS_SQL = ROUTE_CTE + r"""
+, priced AS (
+  SELECT "partition" * 281474976710656 + "offset" + 1 AS id, batch_id, product_id, product_name, sale_price,
+    strptime(ts_text, '%Y-%m-%d %H:%M:%S') AS scraped_at
+  FROM msgs WHERE kind = 'DATA' AND product_id IS NOT NULL AND ts_text IS NOT NULL AND sale_price > 0
+), lows AS (
+  SELECT *, min(sale_price) OVER (PARTITION BY product_id, date_trunc('month', scraped_at) ORDER BY scraped_at, id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_low
+  FROM priced
+)
+SELECT id, batch_id, product_id, product_name, sale_price, previous_low, scraped_at FROM lows WHERE sale_price < previous_low
+"""
+
+# Batches without an EOF within 300 seconds of their first message, once the feed has gone past that time.
+STALLED_BATCHES_SQL = ROUTE_CTE + r"""
+, firsts AS (
+  SELECT batch_id, min("timestamp") AS first_message_at, min("timestamp") + INTERVAL 300 SECONDS AS deadline
+  FROM msgs WHERE kind IN ('DATA', 'EOF') AND batch_id IS NOT NULL GROUP BY batch_id
+)
+SELECT batch_id, first_message_at, count(*) FILTER (kind = 'DATA' AND "timestamp" <= deadline) AS data_messages
+FROM msgs JOIN firsts USING (batch_id) GROUP BY batch_id, first_message_at, deadline
+HAVING count(*) FILTER (kind = 'EOF' AND "timestamp" <= deadline) = 0 AND deadline < (SELECT max("timestamp") FROM msgs)
+"""
+
 STREAM_FANOUT_SQL = ROUTE_CTE + r"""
 SELECT 'raw' AS sink, "partition", "offset" FROM msgs WHERE kind = 'DATA'
 UNION ALL

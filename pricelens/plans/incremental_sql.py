@@ -61,3 +61,21 @@ WHERE (SELECT n FROM hist_mark) > 0
   AND fact_id NOT IN (SELECT fact_id FROM fact_history)
   AND (scraped_at IS NULL OR scraped_at <= (SELECT mark FROM hist_mark))
 """
+
+# The fact by month before a merge, after one that was stopped, and after the merge.
+FACT_MERGE_RECOVERY_SQL = f"""
+WITH stages AS (
+  SELECT unnest(['before', 'stopped']) AS stage, scraped_at, is_lowest_in_month, sale_price FROM fact_history
+  UNION ALL SELECT 'done', scraped_at, is_lowest_in_month, sale_price FROM ({FACT_INCREMENTAL_SQL})
+)
+SELECT stage, CAST(date_trunc('month', scraped_at) AS DATE) AS month, count(*) AS fact_rows,
+  count(*) FILTER (is_lowest_in_month) AS deals_count, CAST(sum(sale_price) AS BIGINT) AS sale_price_sum
+FROM stages GROUP BY ALL
+"""
+
+# The fact as it is without the batches of manual runs.
+FACT_REMOVE_BATCHES_SQL = FACT_CTE + r"""
+SELECT fact_id, date_key, time_key, product_key, sale_price, pack_quantity, unit_price,
+  COALESCE(sale_price = min(sale_price) OVER (PARTITION BY product_key, month), false) AS is_lowest_in_month, scraped_at
+FROM keyed WHERE NOT starts_with(batch_id, 'real_')
+"""

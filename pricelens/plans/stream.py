@@ -18,13 +18,14 @@ from pricelens.plans.warehouse import Warehouse
 from pricelens.session import new_run_dir, prepare
 from pricelens.sources import tables as T
 from pricelens.streaming.consumer import PriceConsumer, read_topic_file, read_topic_folder
+from pricelens.streaming.live_tables import LiveTable, NewLows, StalledBatches
 
 
 def consume(spark: SparkSession, topic_factory, root: str, with_star: bool = False) -> PriceConsumer:
     """Runs the landing and alert queries over everything in the topic, under one run folder."""
     prepare(spark)
     store = RawStore(f"{root}/store")
-    consumer = PriceConsumer(store, Warehouse(f"{root}/star") if with_star else None)
+    consumer = PriceConsumer(store, Warehouse(f"{root}/star", buckets=8) if with_star else None)
     consumer.run_available(topic_factory, f"{root}/checkpoints")
     return consumer
 
@@ -87,6 +88,22 @@ def stream_to_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     return consumer.warehouse.fact(spark)
 
 
+def _followed_feed(spark: SparkSession, tables_dir: str, table: LiveTable) -> DataFrame:
+    topic = read_topic_file(spark, T.table_path(tables_dir, "price_feed"))
+    table.start(topic, f"{table.root}/checkpoint").awaitTermination()
+    return table.rows(spark)
+
+
+def stream_new_lows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follows the topic; returns each message that took a product below its lowest price so far in the month."""
+    return _followed_feed(prepare(spark), tables_dir, NewLows(new_run_dir(spark, "new-lows")))
+
+
+def stream_stalled_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follows the topic; returns the batches that weren't closed in time, with the data that had arrived by then."""
+    return _followed_feed(prepare(spark), tables_dir, StalledBatches(new_run_dir(spark, "stalled-batches")))
+
+
 def reconcile_stored(topic: DataFrame, raw: DataFrame, control: DataFrame, fact: DataFrame) -> DataFrame:
     """Batches whose messages in the topic, stored raw rows and stored fact rows differ in number, or that are open.
 

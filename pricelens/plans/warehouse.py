@@ -2,8 +2,8 @@
 
 The fact is a snapshot table partitioned by calendar month and by buckets of products. A merge adds rows
 whose fact_id is new and recomputes the monthly-low flag for every row of each partition that received a new
-row. A month counts as touched where its products are: all observations of a product and month share a partition, so
-flags elsewhere can't change. Files are added, never replaced, and one step makes them the fact: a merge that stops
+row: whole months with one bucket, else the months of products that share a bucket with new rows. All
+observations of a product and month share a partition, so no other flag can change. Files are added, never replaced, and one step makes them the fact: a merge that stops
 halfway leaves the fact as it was.
 
 The product and date dimensions are replaced by writing a new version beside the old ones; readers

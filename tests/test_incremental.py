@@ -1,6 +1,7 @@
 import datetime as dt
 import uuid
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -39,6 +40,49 @@ def test_merging_in_pieces_equals_full_refresh(spark):
         assert _state(wh.fact(spark)) == full
 
 
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_a_stopped_merge_leaves_the_old_fact_and_can_run_again(spark, buckets):
+    wh = Warehouse(_wh(spark).root, buckets)
+    wh.merge(spark, _candidates(spark, ("b1", "b2")))
+    before, every = _state(wh.fact(spark)), _candidates(spark, ("b1", "b2", "b3", "b4"))
+    for _ in range(2):
+        with pytest.raises(incremental.StoppedMerge):
+            incremental.StoppingWarehouse(wh.root, buckets).merge(spark, every)
+        assert _state(wh.fact(spark)) == before
+    assert wh.merge(spark, every) == 3
+    assert _state(wh.fact(spark)) == _state(every)
+
+
+def test_only_one_of_two_writers_can_publish_a_snapshot(spark):
+    table = _wh(spark).fact_table
+    table._publish(spark, 1, {"buckets": 1, "partitions": {}})
+    with pytest.raises(RuntimeError, match="another writer"):
+        table._publish(spark, 1, {"buckets": 1, "partitions": {"month=2026-03-01/bucket=0": ["write=x"]}})
+    assert table.snapshot(spark) == {"number": 1, "buckets": 1, "partitions": {}}
+
+
+def test_a_merge_leaves_partitions_of_other_products_alone(spark):
+    wh = Warehouse(_wh(spark).root, buckets=16)
+    wh.merge(spark, _candidates(spark, ("b1", "b2", "b3")))
+    before = wh.fact_table.snapshot(spark)["partitions"]
+    wh.merge(spark, _candidates(spark, ("b4",)))  # one row, of product 303 in April
+    after = wh.fact_table.snapshot(spark)["partitions"]
+    assert len([name for name in after if after[name] != before.get(name)]) == 1
+    assert _state(wh.fact(spark)) == _state(_candidates(spark, ("b1", "b2", "b3", "b4")))
+
+
+def test_removed_rows_stay_out_and_pass_their_low_on(spark):
+    wh = _wh(spark)
+    every = _candidates(spark, ("b1", "b2", "b3", "b4"))
+    wh.merge(spark, every)
+    cheapest = every.where("sale_price = 299999").select("fact_id")
+    for _ in range(2):
+        wh.remove(spark, cheapest)
+        wh.merge(spark, every)
+        left = X.flag_lowest_in_month(every.where("sale_price != 299999"))
+        assert _state(wh.fact(spark)) == _state(left)
+
+
 def test_high_water_mark_loses_same_second_row(spark):
     wh = _wh(spark)
     wh.merge(spark, _candidates(spark, ("b1", "b2", "b3")))
