@@ -71,6 +71,33 @@ def text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
+def is_number(value: Column) -> Column:
+    kind = json_type(value)
+    return F.coalesce(kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL"), F.lit(False))
+
+
+def with_quoted_numbers(json_text: Column, *values: Column) -> Column:
+    """Variant of a JSON text in which every number is a string; NULL unless one of ``values`` is a number.
+
+    Variants keep the value of a number, not how it was written. The pattern steps over whole strings, so digits
+    inside them stay as they are.
+    """
+    others = r'(?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+'
+    quoted = F.regexp_replace(json_text, rf"\G({others})(-?[0-9][0-9.eE+\-]*+)", '$1"$2"')
+    needed = F.lit(False)
+    for value in values:
+        needed = needed | is_number(value)
+    return F.when(needed, parse(quoted))
+
+
+def text_as_written(value: Column, quoted: Column, key: str) -> Column:
+    """Like :func:`text`, but a number comes back as it was written: ``1.50``, ``1e3``, or any number of digits.
+
+    ``quoted`` is what :func:`with_quoted_numbers` gives for the document, and ``key`` the value's key in it.
+    """
+    return F.when(is_number(value), F.try_variant_get(quoted, _path(key), "string")).otherwise(text(value))
+
+
 def whole_number_text(value: Column) -> Column:
     """Like :func:`text`, but a number written with an exponent gives its whole part in plain digits."""
     exponent = F.coalesce(json_type(value) == "DOUBLE", F.lit(False))

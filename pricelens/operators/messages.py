@@ -141,6 +141,9 @@ def decode(feed: DataFrame) -> DataFrame:
         *[J.field(F.col("_doc"), k).alias(f"_f_{k}") for k in keys],
     )
     c = {k: F.col(f"_f_{k}") for k in keys}
+    texts = ("batch_id", "product_id", "product_name", "brand", "product_link")
+    fields = fields.select("*", J.with_quoted_numbers(F.col("value"), *(c[k] for k in texts)).alias("_quoted"))
+    written = {k: J.text_as_written(c[k], F.col("_quoted"), k) for k in texts}
     typed = fields.select(
         "*",
         F.when(F.col("_is_obj") & J.is_string(c["type"]), J.text(c["type"])).alias("_type"),
@@ -171,14 +174,14 @@ def decode(feed: DataFrame) -> DataFrame:
         *feed.columns,
         kind.alias("kind"),
         reason.alias("reason"),
-        F.when(reason.isNull(), J.text(c["batch_id"])).alias("batch_id"),
-        J.text(c["product_id"]).alias("product_id"),
-        J.text(c["product_name"]).alias("product_name"),
+        F.when(reason.isNull(), written["batch_id"]).alias("batch_id"),
+        written["product_id"].alias("product_id"),
+        written["product_name"].alias("product_name"),
         F.col("_price").alias("sale_price"),
         "scraped_at_text",
         scraped_ts.cast("timestamp_ntz").alias("scraped_at"),
-        J.text(c["brand"]).alias("brand"),
-        J.text(c["product_link"]).alias("product_link"),
+        written["brand"].alias("brand"),
+        written["product_link"].alias("product_link"),
     )
 
 

@@ -18,8 +18,8 @@ STAGING_COLUMNS = [
 def staging_prices(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per raw row, no filter: the id renamed to event_id, attributes read from the payload.
 
-    brand, unit and product_link come from the stored JSON (a string as its text, another value as
-    its JSON text, absent or null as NULL). pack_quantity is the payload's pack_quantity when it is a
+    brand, unit and product_link come from the stored JSON (a string as its text, a number
+    as it is written there, another value as its JSON text, absent or null as NULL). pack_quantity is the payload's pack_quantity when it is a
     JSON integer or text of ASCII digits that fits an int, else 1. A payload that is not a JSON
     object gives NULL attributes and quantity 1. Columns named in ``keep`` are carried through.
 
@@ -29,15 +29,18 @@ def staging_prices(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     parsed = raw.select("*", J.parse(F.col("raw_data")).alias("_doc"))
     keys = ("pack_quantity", "brand", "unit", "product_link")
     fields = parsed.select("*", *[J.field(F.col("_doc"), k).alias(f"_f_{k}") for k in keys])
+    texts = ("brand", "unit", "product_link")
+    fields = fields.select("*", J.with_quoted_numbers(F.col("raw_data"), *(F.col(f"_f_{k}") for k in texts)).alias("_quoted"))
+    brand, unit, link = (J.text_as_written(F.col(f"_f_{k}"), F.col("_quoted"), k).alias(k) for k in texts)
     quantity = J.strict_int(F.col("_f_pack_quantity"), allow_signed_text=False)
     return fields.select(
         F.col("id").alias("event_id"),
         "product_id",
         "product_name",
-        J.text(F.col("_f_brand")).alias("brand"),
-        J.text(F.col("_f_unit")).alias("unit"),
+        brand,
+        unit,
         F.coalesce(quantity, F.lit(DEFAULT_PACK_QUANTITY)).alias("pack_quantity"),
-        J.text(F.col("_f_product_link")).alias("product_link"),
+        link,
         "sale_price",
         "scraped_at",
         "consumed_at",

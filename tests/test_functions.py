@@ -10,6 +10,7 @@ from pricelens.functions.money import pct_above_floor, pct_above_floor_integer_d
 from pricelens.functions.pack import pack_quantity
 from pricelens.functions.text import alert_text
 from pricelens.operators.dimensions import dim_date, dim_time
+from pricelens.session import prepare
 
 PACK_CASES = [
     ("Combo 3 bỉm", 3),
@@ -104,3 +105,16 @@ def test_exponents_become_plain_digits(spark):
     number = J.whole_number_text(J.field(J.parse(F.col("j")), "b"))
     found = spark.createDataFrame([(r,) for r in rows], "j string").select(number).collect()
     assert [r[0] for r in found] == ["12000000", "7", "12e6", None, None]
+
+
+@pytest.mark.parametrize("number", ["1.50", "1e3", "-0", "-2.0E-5", "1234567890123456789012345678901234567890", "7"])
+def test_numbers_keep_the_form_they_were_written_in(spark, number):
+    texts = [
+        '{"brand": %s}', '{"a": {"brand": 9.90}, "n": [1.0, "2.0"], "brand":%s }', '{"b\\"rand": "5.0 \\\\", "brand": %s, "z": 1.10}',
+        '{"brand": 3.30, "brand": %s}', '{"unit": "x-1.0\\"", "brand": %s}',
+    ]
+    prepare(spark)  # repeated keys are allowed, and the last one counts
+    rows = spark.createDataFrame([(text % number,) for text in texts], "raw_data string")
+    brand = rows.select("raw_data", J.parse(F.col("raw_data")).alias("doc")).select("raw_data", J.field(F.col("doc"), "brand").alias("brand"))
+    quoted = brand.select("brand", J.with_quoted_numbers(F.col("raw_data"), F.col("brand")).alias("quoted"))
+    assert [r[0] for r in quoted.select(J.text_as_written(F.col("brand"), F.col("quoted"), "brand")).collect()] == [number] * len(texts)
