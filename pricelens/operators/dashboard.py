@@ -47,7 +47,12 @@ def metrics_by_period(view: DataFrame) -> DataFrame:
 
 
 def metrics_with_total(view: DataFrame, dimension: str, filters: Column) -> DataFrame:
-    """The market measures of the filtered rows by one dimension, and one row over all of them."""
-    parts = market_metrics(view, [dimension], filters=filters).withColumn("is_total", F.lit(False))
-    total = market_metrics(view, filters=filters).withColumns({"is_total": F.lit(True), dimension: F.lit(None).cast("string")})
-    return parts.unionByName(total).select("is_total", dimension, *MEASURE_NAMES)
+    """The market measures of the filtered rows by one dimension, and one row over all of them, from one pass over the view."""
+    chosen = measures()
+    found = view.where(filters).rollup(dimension).agg(
+        (F.grouping(dimension) == 1).alias("is_total"), *(chosen[name].alias(name) for name in MEASURE_NAMES))
+    found = found.select("is_total", dimension, *MEASURE_NAMES)
+    # Without rows a rollup has no total either. This one counts nothing, so it gives way to a real one.
+    none = [F.lit(0 if name in ("count", "deals_count") else None).alias(name) for name in MEASURE_NAMES]
+    empty = view.sparkSession.range(1).select(F.lit(True).alias("is_total"), F.lit(None).cast("string").alias(dimension), *none)
+    return found.union(empty).groupBy("is_total", dimension).agg(*(F.max(name).alias(name) for name in MEASURE_NAMES))

@@ -51,6 +51,14 @@ def daily_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.deals_view(spark)
 
 
+def dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuilds the star and returns its minute-of-day dimension as stored."""
+    raw, control = _inputs(spark, tables_dir)
+    wh = Warehouse(new_run_dir(spark, "warehouse"))
+    wh.full_refresh(spark, raw, control)
+    return wh.dim_time(spark)
+
+
 def fact_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merges newly closed raw rows into the existing fact, recomputing flags of touched months."""
     wh = _warehouse_with_history(spark, tables_dir, "incremental")
@@ -199,6 +207,6 @@ def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "warehouse_full_refresh", "daily_deals", "fact_incremental", "fact_incremental_high_water_mark",
+    "warehouse_full_refresh", "daily_deals", "dim_time", "fact_incremental", "fact_incremental_high_water_mark",
     "lowest_in_month_delta", "fact_schema_append", "fact_catch_up", "fact_merge_recovery", "fact_remove_batches", "high_water_mark", "late_rows",
 ]

@@ -231,11 +231,6 @@ def brand_monthly_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(low).alias("deals_count"), F.count_distinct(F.when(low, F.col("product_key"))).alias("products_at_low"))
 
 
-def dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The minute-of-day dimension that a full refresh stores: 1,440 rows, whatever the tables hold."""
-    return M.dim_time(prepare(spark))
-
-
 def golden_hour_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.golden_hour_heatmap(market_view_of(spark, tables_dir, needed=["scraped_at", "unit_price"]))
 

@@ -54,4 +54,4 @@ def test_reports_by_product_key_add_up(spark, sf0001):
     assert len(history) == len(fact.groupby(["product_key", fact.scraped_at.dt.date], dropna=False))
     deals = star.brand_monthly_deals(spark, sf0001).toPandas()
     assert deals.deals_count.sum() == fact.is_lowest_in_month.sum() and (deals.products_at_low <= deals.deals_count).all()
-    assert star.dim_time(spark, sf0001).count() == 1440
+    assert incremental.dim_time(spark, sf0001).count() == 1440
