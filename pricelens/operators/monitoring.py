@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelens.functions.keys import month_start
 from pricelens.functions.money import unit_price
 
 RUN_SECONDS = 15 * 60
@@ -30,6 +31,37 @@ def price_periods(fact: DataFrame) -> DataFrame:
         (F.col("sale_price") - F.lag("sale_price").over(in_order)).alias("price_change"))
 
 
+def wait_or_buy(fact: DataFrame, days: int = 7) -> DataFrame:
+    """How often each product was cheaper within the next ``days``, and what waiting saved on average, in percent.
+
+    Of several prices at one time the least counts. Times after which the product wasn't seen again in time aren't judged.
+    """
+    seen = fact.where("product_key is not null and scraped_at is not null and sale_price > 0")
+    seen = seen.groupBy("product_key", F.unix_micros(F.col("scraped_at").cast("timestamp")).alias("at")).agg(F.min("sale_price").alias("price"))
+    ahead = Window.partitionBy("product_key").orderBy("at").rangeBetween(1, days * 24 * 3600 * 1_000_000)
+    judged = seen.withColumn("later_low", F.min("price").over(ahead)).where("later_low is not null")
+    saving = F.greatest(F.col("price") - F.col("later_low"), F.lit(0)) / F.col("price") * 100
+    return judged.groupBy("product_key").agg(
+        F.count("*").alias("judged_times"), F.count_if(F.col("later_low") < F.col("price")).alias("cheaper_later"), F.avg(saving).alias("average_saving_pct"))
+
+
+def sale_cycle(fact: DataFrame) -> DataFrame:
+    """Prices on double days such as 9 September, on the 15th and on other days, by month.
+
+    ``price_level_pct`` relates each price to the mean price of its product in that month, so dear products weigh no more
+    than cheap ones. Rows are summed up by product, month and kind of day before these are compared.
+    """
+    day = F.dayofmonth("scraped_at")
+    kind = F.when(day == F.month("scraped_at"), "double_day").when(day == 15, "mid_month").otherwise("other")
+    rows = fact.where("product_key is not null and scraped_at is not null and sale_price > 0")
+    kinds = rows.groupBy("product_key", month_start(F.col("scraped_at")).alias("month"), kind.alias("day_kind")).agg(
+        F.count("*").alias("n"), F.count_if("is_lowest_in_month").alias("deals"), F.sum(F.col("sale_price").cast("bigint")).alias("total"))
+    whole = Window.partitionBy("product_key", "month")
+    usual = F.sum("total").over(whole) / F.sum("n").over(whole)
+    return kinds.withColumn("relative", F.col("total") / usual).groupBy("month", "day_kind").agg(
+        F.sum("n").alias("observations"), F.sum("deals").alias("deals_count"), (F.sum("relative") * 100 / F.sum("n")).alias("price_level_pct"))
+
+
 def price_anomalies(fact: DataFrame) -> DataFrame:
     """Observations at least twice, or at most half, the median unit price of their product.
 

@@ -24,6 +24,16 @@ def price_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.price_periods(star.fact_of(spark, tables_dir, flagged=False))
 
 
+def wait_or_buy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether waiting a week pays, for each product."""
+    return N.wait_or_buy(star.fact_of(spark, tables_dir, flagged=False))
+
+
+def sale_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether products are cheaper on double days and in mid-month than on other days."""
+    return N.sale_cycle(star.fact_of(spark, tables_dir))
+
+
 def price_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations whose unit price is far from what their product usually costs."""
     return N.price_anomalies(star.fact_of(spark, tables_dir, flagged=False))

@@ -99,3 +99,28 @@ METRICS_BY_PERIOD_SQL = _VIEW + f""", s AS (
 )
 SELECT grain, bucket, {MEASURES} FROM s GROUP BY 1, 2
 """
+
+WAIT_OR_BUY_SQL = FACT_CTE + r"""
+, seen AS (
+  SELECT product_key, scraped_at, min(sale_price) AS price FROM fact
+  WHERE product_key IS NOT NULL AND scraped_at IS NOT NULL AND sale_price > 0 GROUP BY ALL
+), judged AS (
+  SELECT a.product_key, a.scraped_at, any_value(a.price) AS price, min(b.price) AS later_low FROM seen a JOIN seen b
+    ON a.product_key = b.product_key AND b.scraped_at > a.scraped_at AND b.scraped_at <= a.scraped_at + INTERVAL 168 HOURS
+  GROUP BY ALL
+)
+SELECT product_key, count(*) AS judged_times, count(*) FILTER (later_low < price) AS cheaper_later,
+  avg(greatest(price - later_low, 0) / price * 100) AS average_saving_pct
+FROM judged GROUP BY product_key
+"""
+
+SALE_CYCLE_SQL = FACT_CTE + r"""
+, rows AS (
+  SELECT *, avg(sale_price) OVER (PARTITION BY product_key, month) AS usual FROM fact
+  WHERE product_key IS NOT NULL AND scraped_at IS NOT NULL AND sale_price > 0
+)
+SELECT CAST(month AS DATE) AS month,
+  CASE WHEN day(scraped_at) = month(scraped_at) THEN 'double_day' WHEN day(scraped_at) = 15 THEN 'mid_month' ELSE 'other' END AS day_kind,
+  count(*) AS observations, count(*) FILTER (is_lowest_in_month) AS deals_count, avg(sale_price / usual * 100) AS price_level_pct
+FROM rows GROUP BY 1, 2
+"""
