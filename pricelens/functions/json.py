@@ -86,7 +86,8 @@ def with_quoted_numbers(json_text: Column, *values: Column) -> Column:
     quoted = F.regexp_replace(json_text, rf"\G({others})(-?[0-9][0-9.eE+\-]*+)", '$1"$2"')
     needed = F.lit(False)
     for value in values:
-        needed = needed | is_number(value)
+        # The first character rules most texts out before their type is looked up.
+        needed = needed | (F.coalesce(text(value).substr(1, 1).between("-", "9"), F.lit(False)) & is_number(value))
     return F.when(needed, parse(quoted))
 
 
@@ -95,7 +96,7 @@ def text_as_written(value: Column, quoted: Column, key: str) -> Column:
 
     ``quoted`` is what :func:`with_quoted_numbers` gives for the document, and ``key`` the value's key in it.
     """
-    return F.when(is_number(value), F.try_variant_get(quoted, _path(key), "string")).otherwise(text(value))
+    return F.when(quoted.isNotNull() & is_number(value), F.try_variant_get(quoted, _path(key), "string")).otherwise(text(value))
 
 
 def whole_number_text(value: Column) -> Column:
