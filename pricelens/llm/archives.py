@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import math
 import posixpath
 import re
 import uuid
@@ -65,8 +66,11 @@ def write_archives(pages: DataFrame, path: str, written_at: str = "1970-01-01T00
     pages.join(equal, "sha1", "left").select(record.alias("value")).write.option("lineSep", CRLF * 2).option("compression", "gzip").text(path)
 
 
-def read_record(stream) -> tuple[dict[str, str], bytes] | None:
-    """The next record's header fields, in lower case, and its block; None at the end."""
+def read_head(stream) -> tuple[bytes, dict[str, str]] | None:
+    """The next record's header as it is written, and its fields by lower-case name; None at the end.
+
+    Of a repeated field, the last value is in the fields. Lines that start with a blank continue the one before.
+    """
     line = stream.readline()
     while line in (b"\r\n", b"\n"):
         line = stream.readline()
@@ -74,22 +78,37 @@ def read_record(stream) -> tuple[dict[str, str], bytes] | None:
         return None
     if not line.startswith(b"WARC/"):
         raise ValueError(f"not a WARC record: {line[:40]!r}")
-    fields = {}
+    lines, fields, name = [line], {}, ""
     while (line := stream.readline()).strip():
-        name, _, value = line.decode("utf-8", "replace").partition(":")
-        fields[name.strip().lower()] = value.strip()
-    size = int(fields["content-length"])
-    block = stream.read(size)
-    if len(block) < size:
-        raise ValueError(f"record {fields.get('warc-record-id')} is cut off")
-    return fields, block
+        lines.append(line)
+        text = line.decode("utf-8", "replace")
+        if text[0] in " \t" and name:
+            fields[name] += f" {text.strip()}"
+        else:
+            name, _, value = text.partition(":")
+            name = name.strip().lower()
+            fields[name] = value.strip()
+    if not line or not fields.get("content-length", "").isdecimal():
+        raise ValueError(f"record {fields.get('warc-record-id')} has no whole header")
+    return b"".join([*lines, line]), fields
+
+
+def read_block(stream, fields: dict[str, str], piece: int = 1 << 20) -> Iterator[bytes]:
+    """The block that follows a header, in pieces."""
+    left = int(fields["content-length"])
+    while left:
+        data = stream.read(min(left, piece))
+        if not data:
+            raise ValueError(f"record {fields.get('warc-record-id')} is cut off")
+        left -= len(data)
+        yield data
 
 
 def normalise_archives(spark: SparkSession, path: str, out: str, level: int = 6) -> None:
     """Makes archives seekable: each record becomes a gzip member of its own.
 
-    Each ``.gz`` file under ``path`` is inflated once, as a stream, one record in memory at a time. The rewritten
-    file goes to ``out`` under the same name, with an index of tab-separated offset, length and record id beside it
+    Each ``.gz`` file under ``path`` is inflated once, as a stream, a piece of a record in memory at a time. Headers
+    and blocks stay as they are, byte for byte, whatever the type and version of a record. The rewritten file goes to ``out`` under the same name, with an index of tab-separated offset, length and record id beside it
     (``.index``). Files appear under their names only when complete, so a task that is lost can run again.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("path").distinct()
@@ -104,14 +123,15 @@ def normalise_archives(spark: SparkSession, path: str, out: str, level: int = 6)
                 offset, index = 0, []
                 with origin.open_input_stream(place, compression=None) as raw, gzip.GzipFile(fileobj=raw) as stream, \
                         system.open_output_stream(part, compression=None) as sink:
-                    while record := read_record(stream):
-                        fields, block = record
-                        head = "".join(f"{name}: {value}{CRLF}" for name, value in fields.items())
+                    while found := read_head(stream):
+                        head, fields = found
                         packer = zlib.compressobj(level, wbits=31)
-                        member = packer.compress(f"WARC/1.1{CRLF}{head}{CRLF}".encode() + block + b"\r\n\r\n") + packer.flush()
-                        sink.write(member)
-                        index.append(f"{offset}\t{len(member)}\t{fields.get('warc-record-id', '')}\n")
-                        offset += len(member)
+                        size = sink.write(packer.compress(head))
+                        for data in read_block(stream, fields):
+                            size += sink.write(packer.compress(data))
+                        size += sink.write(packer.compress(b"\r\n\r\n") + packer.flush())
+                        index.append(f"{offset}\t{size}\t{fields.get('warc-record-id', '')}\n")
+                        offset += size
                 with system.open_output_stream(f"{part}.index", compression=None) as sink:
                     sink.write("".join(index).encode())
                 system.move(part, target)
@@ -122,18 +142,40 @@ def normalise_archives(spark: SparkSession, path: str, out: str, level: int = 6)
     files.repartition(count, "path").mapInArrow(rewrite, "records bigint").agg(F.sum("records")).collect()
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Reads seekable archives through their indexes.
-
-    Returns for each record ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_bytes`` and
-    ``payload_digest`` of the full payload (a revisit's come from its headers), and ``payload`` (null for revisits).
-    A response whose payload doesn't have the digest of its header raises an error.
+def _payload(fields: dict[str, str], block: bytes) -> tuple[int | None, str | None, bytes | None]:
+    """Size, digest and bytes of a record's payload: what follows the HTTP header if there is one, else the block."""
+    digest = fields.get("warc-payload-digest")
+    http, payload = b"", block
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+    if fields.get("warc-type") == "revisit":
+        size = re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)
+        return int(size[1]) if size else None, digest and digest.removeprefix("sha1:"), None
+    own = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    encoded = re.search(rb"(?i)\r\ntransfer-encoding:", http)  # digests of these may be of the decoded payload
+    if digest and re.fullmatch(r"sha1:[A-Z2-7]{32}", digest) and digest[5:] != own and not encoded:
+        raise ValueError(f"payload of {fields.get('warc-record-id')} doesn't match its digest")
+    return len(payload), own, payload
+
+
+def read_archives(spark: SparkSession, path: str, task_bytes: int = 32 << 20) -> DataFrame:
+    """Reads seekable archives through their indexes, about ``task_bytes`` compressed bytes in a task.
+
+    Returns a row for each record of any type: ``record_id``, ``url``, ``record_type``, ``refers_to_record``,
+    ``payload_bytes``, ``payload_digest`` (bare base32 SHA-1) and ``payload``. A revisit has no payload; its size and
+    digest come from its headers, and are null without them. ``page_id`` and ``refers_to`` are the pages' numbers in
+    records of ``write_archives``, else null. A payload that doesn't have the SHA-1 digest of its header raises an error.
     """
     index = spark.read.schema(INDEX).option("sep", "\t").option("pathGlobFilter", "*.index").csv(path)
     index = index.select(F.regexp_replace(F.input_file_name(), r"\.index$", "").alias("file"), "offset", "length")
-    kinds = {"page_id": pa.int64(), "url": pa.string(), "record_type": pa.string(), "refers_to": pa.int64(),
-             "payload_bytes": pa.int64(), "payload_digest": pa.string(), "payload": pa.binary()}
-    number = lambda name: int(name[10:-1]) if name and name[10:-1] else None
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil((index.agg(F.sum("length")).first()[0] or 0) / task_bytes))
+    index = index.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
+    kinds = {"record_id": pa.string(), "page_id": pa.int64(), "url": pa.string(), "record_type": pa.string(), "refers_to_record": pa.string(),
+             "refers_to": pa.int64(), "payload_bytes": pa.int64(), "payload_digest": pa.string(), "payload": pa.binary()}
+
+    def number(name: str | None) -> int | None:
+        page = re.fullmatch(r"<urn:page:(-?\d+)>", name or "")
+        return int(page[1]) if page else None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, source = None, None
@@ -145,17 +187,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                         system, place = _file(file)
                         last, source = file, system.open_input_file(place)
                     with gzip.GzipFile(fileobj=pa.BufferReader(source.read_at(length, offset))) as stream:
-                        fields, block = read_record(stream)
-                    http, _, payload = block.partition(b"\r\n\r\n")
-                    kind, digest = fields["warc-type"], fields["warc-payload-digest"].removeprefix("sha1:")
-                    size = int(re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)[1])
-                    if kind == "response":
-                        own = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-                        if own != digest or len(payload) != size:
-                            raise ValueError(f"payload of {fields['warc-record-id']} doesn't match its headers")
-                    rows.append((number(fields["warc-record-id"]), fields.get("warc-target-uri"), kind, number(fields.get("warc-refers-to")),
-                                 size, digest, payload if kind == "response" else None))
+                        _, fields = read_head(stream)
+                        payload = _payload(fields, b"".join(read_block(stream, fields)))
+                    name, refers_to = fields.get("warc-record-id"), fields.get("warc-refers-to")
+                    rows.append((name, number(name), fields.get("warc-target-uri"), fields.get("warc-type"), refers_to, number(refers_to), *payload))
                 yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds.values())], list(kinds))
 
-    return index.mapInArrow(read, "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint,"
-                                  " payload_digest string, payload binary")
+    return index.mapInArrow(read, "record_id string, page_id bigint, url string, record_type string, refers_to_record string, refers_to bigint,"
+                                  " payload_bytes bigint, payload_digest string, payload binary")

@@ -119,8 +119,8 @@ def label_words(model: LanguageModel, texts: list[str | None], switch: float = 6
     order = np.argsort(-held, kind="stable")
     first = (np.cumsum(held) - held)[order]
     longer = len(order) - np.searchsorted(held[order][::-1], np.arange(held.max()), "right")  # texts with over k words
-    came = np.zeros((count, kinds), np.int8)
-    total, stay = scores[first[: longer[0]]], np.arange(kinds, dtype=np.int8)
+    came = np.zeros((count, kinds), np.min_scalar_type(kinds))
+    total, stay = scores[first[: longer[0]]], np.arange(kinds, dtype=came.dtype)
     finals = np.zeros((len(order), kinds), np.float32)
     for k in range(1, len(longer)):
         n = longer[k]
