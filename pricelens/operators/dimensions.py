@@ -43,17 +43,10 @@ def dim_product_with_version(staging: DataFrame) -> DataFrame:
     )
 
 
-def merge_dim_product(current: DataFrame, staging_delta: DataFrame) -> DataFrame:
-    """Fold new staging rows into a versioned product dimension, keeping the latest per key."""
-    incoming = staging_delta.select(
-        F.col("product_id").alias("product_key"), *PRODUCT_ATTRIBUTES,
-        F.struct("scraped_at", "event_id").alias("_version"),
-    )
-    both = current.select("product_key", *PRODUCT_ATTRIBUTES, "_version").unionByName(incoming)
+def latest_products(products: DataFrame) -> DataFrame:
+    """Of several rows for a product from ``dim_product_with_version``, the one with the latest version."""
     latest = F.max_by(F.struct(*PRODUCT_ATTRIBUTES, "_version"), F.col("_version"))
-    return both.groupBy("product_key").agg(latest.alias("_latest")).select(
-        "product_key", *[F.col("_latest")[a].alias(a) for a in PRODUCT_ATTRIBUTES], F.col("_latest")["_version"].alias("_version"),
-    )
+    return products.groupBy("product_key").agg(latest.alias("_latest")).select("product_key", "_latest.*")
 
 
 def dim_product_versions(staging: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -112,3 +113,14 @@ class SnapshotTable:
             name = "/".join(status.getPath().toString().split("/")[-len(self.by) - 1 :])
             kept[name] = [*kept.get(name, []), folder]
         self._publish(spark, found["number"] + 1, {"buckets": buckets, "partitions": kept})
+
+    def upsert(self, spark: SparkSession, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
+        """Adds rows for new and known keys; ``resolve`` makes one row of all that share a key.
+
+        Only partitions that the rows belong to are read and written. If ``resolve`` doesn't mind repeated rows, the
+        upsert can be repeated as well.
+        """
+        if self.snapshot(spark) is None:
+            self.write(spark, resolve(rows))
+        elif touched := self.touched(spark, rows):
+            self.write(spark, resolve(self.read(spark, rows.schema, touched).unionByName(rows)), replaced=touched)

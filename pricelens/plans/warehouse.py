@@ -6,8 +6,9 @@ row: whole months with one bucket, else the months of products that share a buck
 observations of a product and month share a partition, so no other flag can change. Files are added, never replaced, and one step makes them the fact: a merge that stops
 halfway leaves the fact as it was.
 
-The product and date dimensions are replaced by writing a new version beside the old ones; readers
-take the latest complete one, so a writer that stops halfway loses nothing.
+The product dimension is a snapshot table in buckets of products, so a merge rewrites only buckets with new
+observations. The date dimension is replaced by writing a new version beside the old ones; readers take the latest
+complete one, so a writer that stops halfway loses nothing.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from pricelens.session import prepare
 from pricelens.sources.tables import FACT, FACT_COLUMNS
 
 MONTH = T.StructField("month", T.DateType())
+PRODUCTS = T.StructType([T.StructField(name, T.StringType()) for name in M.DIM_PRODUCT_COLUMNS])
 
 
 def fact_schema(extra: tuple[T.StructField, ...] = ()) -> T.StructType:
@@ -53,8 +55,8 @@ class Warehouse:
         return f"{self.root}/removed_facts"
 
     @property
-    def dim_product_path(self) -> str:
-        return f"{self.root}/dim_product"
+    def product_table(self) -> SnapshotTable:
+        return SnapshotTable(f"{self.root}/dim_product", key="product_key", buckets=self.buckets)
 
     @property
     def dim_date_path(self) -> str:
@@ -95,7 +97,7 @@ class Warehouse:
         return self.read_fact(spark, extra).select(*FACT_COLUMNS, *[f.name for f in extra])
 
     def dim_product(self, spark: SparkSession) -> DataFrame:
-        return self.read_dimension(spark, self.dim_product_path).select(*M.DIM_PRODUCT_COLUMNS)
+        return self.product_table.read(spark, PRODUCTS)
 
     def dim_date(self, spark: SparkSession) -> DataFrame:
         return self.read_dimension(spark, self.dim_date_path)
@@ -122,7 +124,7 @@ class Warehouse:
         gated_staging(raw, control).write.parquet(staged_path)
         staged = spark.read.parquet(staged_path)
         self.fact_table.write(spark, X.fact_from_staging(staged, keep_month=True))
-        self.write_dimension(spark, M.dim_product_with_version(staged), self.dim_product_path)
+        self.product_table.write(spark, M.dim_product_with_version(staged))
         stored = self.read_fact(spark)
         self.write_dimension(spark, M.dim_date_covering(stored, start, end), self.dim_date_path)
         M.dim_time(spark).write.mode("overwrite").parquet(self.dim_time_path)
@@ -180,6 +182,11 @@ class Warehouse:
             self.fact_table.write(spark, X.flag_lowest_in_month(rows).select(*cols), replaced=touched)
         return new_rows.count()
 
+    def merge_products(self, spark: SparkSession, staged: DataFrame) -> None:
+        """Gives products the attributes of their latest observation. Merging the same rows again changes nothing."""
+        fresh = M.dim_product_with_version(staged)
+        self.product_table.upsert(spark, fresh, M.latest_products)
+
     def removed(self, spark: SparkSession) -> DataFrame:
         """The fact_ids taken out of the fact for good."""
         return read_or_empty(spark, self.removed_path, T.StructType([T.StructField("fact_id", T.StringType())]))

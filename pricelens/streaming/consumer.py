@@ -28,6 +28,7 @@ from pricelens.operators import dimensions as M
 from pricelens.operators import fact as X
 from pricelens.operators import messages as Msg
 from pricelens.operators.staging import staging_prices
+from pricelens.plans.snapshots import SnapshotTable
 from pricelens.plans.store import MARKERS, RawStore, _exists, read_or_empty
 from pricelens.plans.warehouse import Warehouse
 from pricelens.sources.tables import CLOSED_BATCHES, PRICE_EVENTS, PRICE_FEED
@@ -123,7 +124,7 @@ class PriceConsumer:
                    else spark.createDataFrame([], PRICE_EVENTS))
         landed = read_or_empty(spark, f"{self.store.raw_path}/epoch={epoch_id}", PRICE_EVENTS)
         waiting = pending.unionByName(landed)
-        control = self._control_snapshot(spark, epoch_id)
+        control = self._closed_batches(spark, epoch_id, waiting)
         closed = control.select("batch_id")
         waiting.join(closed, "batch_id", "left_anti").write.mode("overwrite").parquet(
             f"{self.pending_path}/epoch={epoch_id}")
@@ -132,38 +133,25 @@ class PriceConsumer:
         admitted = spark.read.schema(PRICE_EVENTS).parquet(admitted_path)
         candidates = X.build_fact(admitted, control, keep_month=True, flagged=False)
         self.warehouse.merge(spark, candidates, ids_within_month=True)
-        self._merge_dim_product(spark, staging_prices(admitted))
+        self.warehouse.merge_products(spark, staging_prices(admitted))
         self._refresh_calendar(spark, admitted)
         self.warehouse.deals_view(spark, shared=True)
 
     @property
-    def control_path(self) -> str:
-        return f"{self.store.root}/control_snapshots"
+    def control_table(self) -> SnapshotTable:
+        return SnapshotTable(f"{self.store.root}/control", key="batch_id", buckets=self.warehouse.buckets)
 
-    def _control_snapshot(self, spark: SparkSession, epoch_id: int) -> DataFrame:
-        """The control table as of this micro-batch: the previous snapshot plus this batch's markers.
+    def _closed_batches(self, spark: SparkSession, epoch_id: int, waiting: DataFrame) -> DataFrame:
+        """The control rows of the batches that rows wait for, after adding this micro-batch's markers.
 
-        One row per closed batch, written per micro-batch, so the refresh never lists every marker
-        folder. Without an earlier snapshot it starts from all markers landed so far.
+        Reads and rewrites only the buckets concerned. A table that doesn't exist starts from all markers landed so far.
         """
-        earlier = [e for e in _list_epochs(spark, self.control_path) if e < epoch_id]
-        cols = ["batch_id", "status", "completed_at"]
-        if earlier:
-            base = read_or_empty(spark, f"{self.control_path}/epoch={earlier[-1]}", CLOSED_BATCHES)
-            fresh = read_or_empty(spark, f"{self.store.markers_path}/epoch={epoch_id}", MARKERS).select(*cols)
-            markers = base.unionByName(fresh)
+        if self.control_table.snapshot(spark) is None:
+            markers = self.store.markers(spark)
         else:
-            markers = self.store.markers(spark).select(*cols)
-        path = f"{self.control_path}/epoch={epoch_id}"
-        Msg.batch_control(markers).write.mode("overwrite").parquet(path)
-        return spark.read.schema(CLOSED_BATCHES).parquet(path)
-
-    def _merge_dim_product(self, spark: SparkSession, staged: DataFrame) -> None:
-        """Merging the same rows again changes nothing, so a micro-batch may be replayed."""
-        path = self.warehouse.dim_product_path
-        current = self.warehouse.read_dimension(spark, path)
-        merged = M.dim_product_with_version(staged) if current is None else M.merge_dim_product(current, staged)
-        self.warehouse.write_dimension(spark, merged, path)
+            markers = read_or_empty(spark, f"{self.store.markers_path}/epoch={epoch_id}", MARKERS)
+        self.control_table.upsert(spark, markers.select(*CLOSED_BATCHES.fieldNames()), Msg.batch_control)
+        return self.control_table.read(spark, CLOSED_BATCHES, self.control_table.touched(spark, waiting))
 
     def _refresh_calendar(self, spark: SparkSession, admitted: DataFrame) -> None:
         """Widens the stored calendar to the admitted rows' dates.

@@ -144,3 +144,22 @@ def test_any_split_and_order_equals_full_refresh(spark, order, cut):
         wh.merge(spark, _candidates(spark, tuple(part)))
     wh.merge(spark, _candidates(spark, tuple(order[:cut])))
     assert _state(wh.fact(spark)) == full
+
+
+def test_upserts_rewrite_only_the_buckets_of_their_products(spark):
+    wh = Warehouse(f"{work_root(spark)}/test-wh-{uuid.uuid4().hex[:8]}", buckets=8)
+    schema = "product_id string, product_name string, brand string, unit string, product_link string, scraped_at timestamp_ntz, event_id long"
+    seen = lambda key, name, day, event: (key, name, "b", "u", None, dt.datetime(2027, 1, day), event)
+    known = [seen(f"p{i}", "first", 2, i) for i in range(40)] + [seen(None, "no id", 2, 99)]
+    wh.merge_products(spark, spark.createDataFrame(known, schema))
+    before = wh.product_table.snapshot(spark)["partitions"]
+    fresh = [seen("p1", "late", 1, 500), seen("p1", "newer", 3, 1), seen("p1", "newest", 3, 2), seen(None, "still no id", 4, 1)]
+    for _ in range(2):
+        wh.merge_products(spark, spark.createDataFrame(fresh, schema))
+        after = wh.product_table.snapshot(spark)["partitions"]
+        assert len(before) > 2 and 1 <= sum(after[name] != before[name] for name in before) <= 2
+        names = {r.product_key: r.product_name for r in wh.dim_product(spark).collect()}
+        assert names == {f"p{i}": "first" for i in range(40)} | {"p1": "newest", None: "still no id"}
+        assert wh.dim_product(spark).count() == 41
+    wh.merge_products(spark, spark.createDataFrame([], schema))
+    assert wh.product_table.snapshot(spark)["partitions"] == after

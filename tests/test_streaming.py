@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 
 from pricelens.operators import fact as X
 from pricelens.operators import messages as Msg
+from pricelens.plans.snapshots import SnapshotTable
 from pricelens.plans.store import RawStore
 from pricelens.plans.stream import barrier_report, reconcile_stored
 from pricelens.plans.warehouse import Warehouse
@@ -27,22 +28,28 @@ class CrashMidBatch(PriceConsumer):
         super().write_markers(decoded, epoch_id, now)
 
 
+class UnpublishedProducts(SnapshotTable):
+    """Stops after its files are written and before a snapshot names them."""
+
+    def _publish(self, spark, number, content):
+        raise RuntimeError("stopped while writing the product dimension")
+
+
 class CrashInStar(PriceConsumer):
-    """Fails in the given micro-batch, after the fact has new rows and halfway through a new product dimension."""
+    """Fails in the given micro-batch, after the fact has new rows and halfway through the product dimension."""
 
     crash_epoch = 2
 
     def refresh_star(self, spark, epoch_id):
-        self.epoch = epoch_id
+        if epoch_id == self.crash_epoch:
+            self.warehouse = CrashingWarehouse(self.warehouse.root, self.warehouse.buckets)
         super().refresh_star(spark, epoch_id)
 
-    def _merge_dim_product(self, spark, staged):
-        if self.epoch == self.crash_epoch:
-            path = self.warehouse.dim_product_path
-            unfinished = self.warehouse.latest_version(spark, path) + 1
-            staged.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/version-{unfinished}")
-            raise RuntimeError("stopped while writing the product dimension")
-        super()._merge_dim_product(spark, staged)
+
+class CrashingWarehouse(Warehouse):
+    @property
+    def product_table(self):
+        return UnpublishedProducts(f"{self.root}/dim_product", key="product_key", buckets=self.buckets)
 
 
 @pytest.fixture(scope="module")
