@@ -195,3 +195,24 @@ def test_publish_across_topic_partitions_keeps_batches_together(spark, tmp_path)
         msgs = [r for r in decoded if r.batch_id == f"price_{i}"]
         assert len({r.partition for r in msgs}) == 1
         assert [r.kind for r in msgs] == ["DATA"] * (i % 4) + ["EOF"]
+
+
+def test_marketplaces_with_other_response_layouts(spark):
+    # Search responses made up for the test: three marketplaces, two of which share a layout of their own.
+    default = {"data": [{"id": 1, "name": "Tã 20 miếng", "price": 100000, "brand_name": "A", "url_path": "tã"}, {"id": 2}, {"id": 3, "price": None}]}
+    other = {"result": {"found": [
+        {"key": "x9", "title": "Tã 20 miếng", "cost": {"amount": 10000099, "currency": "VND"}, "maker": {"name": "B"}, "path": "p"},
+        {"title": 5, "cost": {"amount": 100}}, {"title": "no cost"}, {"title": "text", "cost": {"amount": "500000000000"}},
+        {"title": "too dear", "cost": {"amount": 10**15}}]}}
+    bodies = {"shop_a": default, "market_b": other, "market_c": other, None: default}
+    rows = [("b", platform, "k", 200, json.dumps(body), T0) for platform, body in bodies.items()] + [("b2", "market_b", "k", 200, json.dumps(default), T0)]
+    responses = spark.createDataFrame(rows, SEARCH_RESPONSES)
+    layout = O.ResponseLayout(items="result.found", name="title", price="cost.amount", ident="key", brand="maker.name", link="path", price_parts=100)
+    offers = O.offers_normalize(responses, base_urls={"market_b": "http://b/"}, layouts={"market_b": layout, "market_c": layout, "shop_a": O.ResponseLayout()})
+    found = {}
+    for r in offers.orderBy("item_pos").collect():
+        found.setdefault(r.platform, []).append((r.item_pos, r.product_id, r.brand, r.pack_quantity, r.sale_price, r.product_link))
+    quantity = found["shop_a"][0][3]
+    assert found["shop_a"] == found[None] == [(1, "1", "A", quantity, 100000, None), (2, "2", "No Brand", 1, 0, None)]
+    assert found["market_b"] == [(1, "x9", "B", quantity, 100000, "http://b/p"), (3, "", "No Brand", 1, 0, "http://b/")]
+    assert [row[:5] for row in found["market_c"]] == [row[:5] for row in found["market_b"]]
