@@ -154,7 +154,7 @@ class PriceConsumer:
         return self.control_table.read(spark, CLOSED_BATCHES, self.control_table.touched(spark, waiting))
 
     def _refresh_calendar(self, spark: SparkSession, admitted: DataFrame) -> None:
-        """Widens the stored calendar to the admitted rows' dates.
+        """Widens the stored calendar to the admitted rows' dates, if it lacks any of them.
 
         The span comes from the stored calendar (one row per day) and this micro-batch's rows, never
         from a scan of the whole fact.
@@ -162,10 +162,13 @@ class PriceConsumer:
         path = self.warehouse.dim_date_path
         dates = admitted.select("scraped_at")
         current = self.warehouse.read_dimension(spark, path)
-        if current is not None:
-            stored = current.select(F.col("date_day").cast("timestamp_ntz").alias("scraped_at"))
-            dates = stored.unionByName(dates)
-        self.warehouse.write_dimension(spark, M.dim_date_covering(dates), path)
+        if current is None:
+            self.warehouse.write_dimension(spark, M.dim_date_covering(dates), path)
+        else:
+            days = dates.where("scraped_at is not null").select(F.to_date("scraped_at").alias("date_day"))
+            if not days.join(current, "date_day", "left_anti").isEmpty():
+                stored = current.select(F.col("date_day").cast("timestamp_ntz").alias("scraped_at"))
+                self.warehouse.write_dimension(spark, M.dim_date_covering(stored.unionByName(dates)), path)
         if not _exists(spark, self.warehouse.dim_time_path):
             M.dim_time(spark).write.parquet(self.warehouse.dim_time_path)
 

@@ -152,3 +152,12 @@ def test_each_sink_runs_and_restarts_alone(spark, topic, sf0001):
     for q in PriceConsumer(store).start(stream, f"{root}/checkpoints"):
         q.awaitTermination()
     assert _raw_state(store, spark) == landed
+
+
+def test_calendar_is_written_only_for_new_dates(spark):
+    _, store, warehouse = _fresh(spark)
+    consumer = PriceConsumer(store, warehouse)
+    for day, version in (("2026-05-01", 1), ("2026-06-01", 1), (None, 1), ("2027-02-03", 2)):
+        consumer._refresh_calendar(spark, spark.createDataFrame([(day,)], "day string").select(F.col("day").cast("timestamp_ntz").alias("scraped_at")))
+        assert warehouse.latest_version(spark, warehouse.dim_date_path) == version
+    assert warehouse.dim_date(spark).agg(F.max("date_day")).first()[0].isoformat() == "2027-02-03"
