@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from pricelens.config import DONE_STATUS
 from pricelens.functions.keys import fact_id
 from pricelens.operators import fact as X
+from pricelens.operators.staging import gated_staging
 from pricelens.plans.snapshots import SnapshotTable
 from pricelens.plans.warehouse import Warehouse
 from pricelens.session import new_run_dir, prepare
@@ -134,6 +135,25 @@ def fact_remove_batches(spark: SparkSession, tables_dir: str, prefix: str = "rea
     return wh.fact(spark)
 
 
+def metrics_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds the rollup of the existing fact, merges newly closed rows, and returns the rollup brought up to date.
+
+    The products start as the existing fact's own observations describe them, so the merge also brings new brands.
+    """
+    raw, control = _inputs(spark, tables_dir)
+    wh = _warehouse_with_history(spark, tables_dir, "rollup")
+    staged_path = wh.scratch("staging")
+    gated_staging(raw, control).write.parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    known = staged.withColumn("fact_id", fact_id(F.col("event_id"), F.col("scraped_at"))).join(wh.fact(spark).select("fact_id"), "fact_id", "left_semi")
+    wh.merge_products(spark, known.select(staged.columns))
+    wh.refresh_rollup(spark)
+    wh.merge(spark, X.fact_from_staging(staged, keep_month=True, flagged=False))
+    wh.merge_products(spark, staged)
+    wh.refresh_rollup(spark)
+    return wh.rollup(spark)
+
+
 def fact_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Applies closed batches one merge at a time, in order of closing, starting from the existing fact.
 
@@ -209,4 +229,5 @@ def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 __all__ = [
     "warehouse_full_refresh", "daily_deals", "dim_time", "fact_incremental", "fact_incremental_high_water_mark",
     "lowest_in_month_delta", "fact_schema_append", "fact_catch_up", "fact_merge_recovery", "fact_remove_batches", "high_water_mark", "late_rows",
+    "metrics_rollup",
 ]

@@ -3,7 +3,7 @@
 Each states the merged fact as one query over the existing fact and the candidate rows.
 """
 
-from pricelens.plans.star_sql import FACT_CTE
+from pricelens.plans.star_sql import DIM_PRODUCT_SQL, FACT_CTE
 
 # Existing fact with its month; candidate rows keyed as a full refresh keys them.
 BASE_CTE = FACT_CTE + r"""
@@ -79,3 +79,13 @@ SELECT fact_id, date_key, time_key, product_key, sale_price, pack_quantity, unit
   COALESCE(sale_price = min(sale_price) OVER (PARTITION BY product_key, month), false) AS is_lowest_in_month, scraped_at
 FROM keyed WHERE NOT starts_with(batch_id, 'real_')
 """
+
+# The merged fact by day, hour and brand, built anew.
+METRICS_ROLLUP_SQL = f"""
+WITH merged AS ({FACT_INCREMENTAL_SQL}), products AS ({DIM_PRODUCT_SQL})
+SELECT CAST(scraped_at AS DATE) AS date_day, CAST(hour(scraped_at) AS INTEGER) AS hour_24, brand, count(*) AS count,
+  count(sale_price) AS priced_count, CAST(sum(sale_price) AS BIGINT) AS sale_price_sum, min(sale_price) AS min_sale_price,
+  count(unit_price) AS unit_priced_count, CAST(sum(unit_price) AS DECIMAL(23, 2)) AS unit_price_sum,
+  count(*) FILTER (is_lowest_in_month) AS deals_count
+FROM merged LEFT JOIN products USING (product_key) GROUP BY ALL
+"""

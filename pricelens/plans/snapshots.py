@@ -46,9 +46,12 @@ class SnapshotTable:
         _, pattern, files = self._hadoop(spark, f"{self.path}/snapshots/*.json")
         return max((int(f.getPath().getName().removesuffix(".json")) for f in files.globStatus(pattern) or []), default=0)
 
-    def snapshot(self, spark: SparkSession) -> dict | None:
-        """The latest snapshot: its ``number``, ``buckets``, and the folders of each partition; None before the first write."""
-        number = self._latest(spark)
+    def snapshot(self, spark: SparkSession, number: int | None = None) -> dict | None:
+        """The latest snapshot, or one by number: its ``number``, ``buckets``, and the folders of each partition.
+
+        None before the first write.
+        """
+        number = self._latest(spark) if number is None else number
         if not number:
             return None
         jvm, path, files = self._hadoop(spark, f"{self.path}/snapshots/{number}.json")
@@ -67,6 +70,11 @@ class SnapshotTable:
         if files.exists(final) or not files.rename(draft, final):
             raise RuntimeError(f"{self.path} was changed by another writer; repeat the write")
 
+    def changed(self, spark: SparkSession, since: int, until: int) -> list[str]:
+        """The partitions that differ between two snapshots, new and dropped ones included. Number 0 is the empty table."""
+        before, after = ((self.snapshot(spark, number) or {"partitions": {}})["partitions"] for number in (since, until))
+        return sorted(name for name in before.keys() | after.keys() if before.get(name) != after.get(name))
+
     # Partitions
 
     def _bucket(self, buckets: int) -> Column:
@@ -85,9 +93,9 @@ class SnapshotTable:
 
     # Reading and writing
 
-    def read(self, spark: SparkSession, schema: T.StructType, partitions: list[str] | None = None) -> DataFrame:
-        """The table, or some partitions of it. Columns that files lack are null."""
-        found = (self.snapshot(spark) or {"partitions": {}})["partitions"]
+    def read(self, spark: SparkSession, schema: T.StructType, partitions: list[str] | None = None, number: int | None = None) -> DataFrame:
+        """The table, or some partitions of it, as of the latest snapshot or one by number. Columns that files lack are null."""
+        found = (self.snapshot(spark, number) or {"partitions": {}})["partitions"]
         chosen = found if partitions is None else [name for name in partitions if name in found]
         paths = [f"{self.path}/data/{folder}/{name}" for name in chosen for folder in found[name]]
         if not paths:
@@ -100,8 +108,11 @@ class SnapshotTable:
         columns = [*self.by, "bucket"]
         rows.hint("rebalance", *map(F.col, columns)).write.partitionBy(*columns).parquet(f"{self.path}/data/{folder}")
 
-    def write(self, spark: SparkSession, rows: DataFrame, replaced: list[str] | None = None) -> None:
-        """Adds rows in place of the partitions ``replaced`` (None: of the whole table). ``rows`` may read the table."""
+    def write(self, spark: SparkSession, rows: DataFrame, replaced: list[str] | None = None, source: dict | None = None) -> None:
+        """Adds rows in place of the partitions ``replaced`` (None: of the whole table). ``rows`` may read the table.
+
+        The snapshot keeps ``source``, which says what a derived table was made from.
+        """
         found = self.snapshot(spark) or {"number": 0, "buckets": self.buckets, "partitions": {}}
         buckets = self.buckets if replaced is None else found["buckets"]
         folder = f"write=w{uuid.uuid4().hex[:16]}"
@@ -112,7 +123,7 @@ class SnapshotTable:
         for status in files.globStatus(pattern) or []:
             name = "/".join(status.getPath().toString().split("/")[-len(self.by) - 1 :])
             kept[name] = [*kept.get(name, []), folder]
-        self._publish(spark, found["number"] + 1, {"buckets": buckets, "partitions": kept})
+        self._publish(spark, found["number"] + 1, {"buckets": buckets, "partitions": kept, "source": source})
 
     def upsert(self, spark: SparkSession, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Adds rows for new and known keys; ``resolve`` makes one row of all that share a key.

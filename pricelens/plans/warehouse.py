@@ -9,6 +9,9 @@ halfway leaves the fact as it was.
 The product dimension is a snapshot table in buckets of products, so a merge rewrites only buckets with new
 observations. The date dimension is replaced by writing a new version beside the old ones; readers take the latest
 complete one, so a writer that stops halfway loses nothing.
+
+The rollup holds sums by brand and hour for each partition of the fact. It remembers which snapshots it describes, so
+that a refresh reads only partitions of the fact that have changed since, or that hold products of another brand now.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +28,7 @@ from pricelens.config import CALENDAR_END, CALENDAR_START
 from pricelens.operators import deals as D
 from pricelens.operators import dimensions as M
 from pricelens.operators import fact as X
+from pricelens.operators import rollup as R
 from pricelens.operators.staging import gated_staging
 from pricelens.plans.snapshots import SnapshotTable
 from pricelens.plans.store import _exists, read_or_empty
@@ -35,6 +39,13 @@ MONTH = T.StructField("month", T.DateType())
 PRODUCTS = T.StructType([T.StructField(name, T.StringType()) for name in M.DIM_PRODUCT_COLUMNS])
 
 
+class RollupTable(SnapshotTable):
+    """A table with the partitions of another one, whose rows say which bucket they came from."""
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.col(self.key)
+
+
 def fact_schema(extra: tuple[T.StructField, ...] = ()) -> T.StructType:
     return T.StructType([*FACT.fields, *extra, MONTH])
 
@@ -58,6 +69,10 @@ class Warehouse:
     def product_table(self) -> SnapshotTable:
         return SnapshotTable(f"{self.root}/dim_product", key="product_key", buckets=self.buckets)
 
+    @property
+    def rollup_table(self) -> RollupTable:
+        return RollupTable(f"{self.root}/metrics_rollup", key="bucket", by=("month",))
+
     @property
     def dim_date_path(self) -> str:
         return f"{self.root}/dim_date"
@@ -204,3 +219,43 @@ class Warehouse:
             rows = self.read_fact(spark, extra, touched)
             left = X.flag_lowest_in_month(rows.join(removed, "fact_id", "left_anti"))
             self.fact_table.write(spark, left.select(*rows.columns), replaced=touched)
+
+    # Rollup
+
+    def rollup(self, spark: SparkSession) -> DataFrame:
+        """The stored sums by day, hour and brand, as of the last refresh."""
+        return R.combined(self.rollup_table.read(spark, R.ROLLUP))
+
+    def _rebranded(self, spark: SparkSession, facts: int, since: int, until: int) -> list[str]:
+        """Partitions of the fact with products whose brand differs between two snapshots of the product dimension."""
+        buckets = self.product_table.changed(spark, since, until)
+        before, after = (self.product_table.read(spark, PRODUCTS, buckets, number).select("product_key", "brand") for number in (since, until))
+        moved = after.exceptAll(before).union(before.exceptAll(after)).select("product_key").distinct()
+        if not buckets or moved.isEmpty():
+            return []
+        fact, products = self.fact_table.snapshot(spark, facts), self.product_table.snapshot(spark, until)
+        # Both tables deal keys to buckets alike, so with as many buckets a product has the same one in both.
+        held = [name for name in fact["partitions"] if fact["buckets"] != products["buckets"] or name.split("/")[-1] in buckets]
+        keys = self.fact_table.read(spark, fact_schema(), held, facts).select("product_key", "month")
+        return self.fact_table.touched(spark, keys.join(moved, "product_key", "left_semi"))
+
+    def refresh_rollup(self, spark: SparkSession) -> list[str]:
+        """Brings the rollup up to date with the fact and the brands of products; returns the partitions it replaced.
+
+        The first refresh reads the whole fact. One without any change since the last writes nothing.
+        """
+        prepare(spark)
+        stored = self.rollup_table.snapshot(spark)
+        known = stored["source"] if stored else {"facts": 0, "products": 0}
+        fact = self.fact_table.snapshot(spark) or {"number": 0, "buckets": self.buckets}
+        now = {"facts": fact["number"], "products": (self.product_table.snapshot(spark) or {"number": 0})["number"]}
+        if now == known:
+            return []
+        changed = set(self.fact_table.changed(spark, known["facts"], now["facts"]))
+        if stored:
+            changed.update(self._rebranded(spark, now["facts"], known["products"], now["products"]))
+        rows = self.fact_table.read(spark, fact_schema(), sorted(changed), now["facts"])
+        products = self.product_table.read(spark, PRODUCTS, number=now["products"])
+        rows = rows.withColumn("bucket", self.fact_table._bucket(fact["buckets"]))
+        self.rollup_table.write(spark, R.partial_sums(rows, products), replaced=sorted(changed), source=now)
+        return sorted(changed)

@@ -1,11 +1,14 @@
 import datetime as dt
 import json
+import uuid
 
 from pyspark.sql import functions as F
 
 from pricelens.operators import messages as Msg
 from pricelens.operators import offers as O
 from pricelens.plans import feed
+from pricelens.plans.marketplaces import MarketplaceStar
+from pricelens.session import work_root
 from pricelens.sources.tables import PRICE_FEED, SEARCH_RESPONSES
 from tests.helpers import write_tables
 
@@ -216,3 +219,21 @@ def test_marketplaces_with_other_response_layouts(spark):
     assert found["shop_a"] == found[None] == [(1, "1", "A", quantity, 100000, None), (2, "2", "No Brand", 1, 0, None)]
     assert found["market_b"] == [(1, "x9", "B", quantity, 100000, "http://b/p"), (3, "", "No Brand", 1, 0, "http://b/")]
     assert [row[:5] for row in found["market_c"]] == [row[:5] for row in found["market_b"]]
+
+
+def test_marketplaces_share_a_star_but_not_their_monthly_lows(spark):
+    # Search responses made up for the test; the second marketplace numbers its products like the first.
+    item = lambda price, **more: {"id": 7, "name": "Combo 4 bỉm", "price": price, **more}
+    bodies = [("shop_a", 200, {"data": [item(100), item(90), {"name": 5}]}), ("shop_a", 500, {"data": [item(1)]}),
+              ("market_b", 200, {"goods": [item(95), item(None)]}), (None, 200, {"data": [item(80)]})]
+    rows = [(f"b{i}", platform, "k", status, json.dumps(body), T0) for i, (platform, status, body) in enumerate(bodies)]
+    responses = spark.createDataFrame([*rows, rows[0], ("b9", "shop_a", "k", 200, "no JSON", T0)], SEARCH_RESPONSES)
+    star = MarketplaceStar(f"{work_root(spark)}/test-marketplaces-{uuid.uuid4().hex[:8]}")
+    star.load(spark, responses, {"market_b": O.ResponseLayout(items="goods")})
+    found = sorted((str(r.platform), r.item_pos, r.sale_price, str(r.unit_price), r.is_lowest_in_month) for r in star.fact(spark).collect())
+    assert found == [("None", 1, 80, "20.00", True), ("market_b", 1, 95, "23.75", True),
+                     ("shop_a", 1, 100, "25.00", False), ("shop_a", 2, 90, "22.50", True)]
+    assert sorted((str(r.platform), r.responses, r.failed_responses) for r in star.platforms(spark).collect()) == [
+        ("None", 1, 0), ("market_b", 1, 0), ("shop_a", 3, 1)]
+    star.load(spark, responses.limit(0), {})
+    assert star.fact(spark).count() == star.platforms(spark).count() == 0

@@ -8,6 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pricelens.operators import fact as X
+from pricelens.operators import rollup as R
+from pricelens.operators import semantic
 from pricelens.plans import incremental
 from pricelens.plans.warehouse import Warehouse
 from pricelens.session import work_root
@@ -163,3 +165,37 @@ def test_upserts_rewrite_only_the_buckets_of_their_products(spark):
         assert wh.dim_product(spark).count() == 41
     wh.merge_products(spark, spark.createDataFrame([], schema))
     assert wh.product_table.snapshot(spark)["partitions"] == after
+
+
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_rollup_follows_merges_and_changed_brands(spark, buckets):
+    wh = Warehouse(_wh(spark).root, buckets)
+    schema = "product_id string, product_name string, brand string, unit string, product_link string, scraped_at timestamp_ntz, event_id long"
+    named = lambda day, **brands: wh.merge_products(spark, spark.createDataFrame(
+        [(key.removeprefix("p"), "n", brand, "u", None, dt.datetime(2026, 5, day), 1) for key, brand in brands.items()], schema))
+    state = lambda rows: sorted(map(repr, rows.collect()))
+
+    def from_scratch():
+        rows = wh.read_fact(spark).withColumn("bucket", F.lit(0))
+        return state(R.combined(R.partial_sums(rows, wh.dim_product(spark))))
+
+    assert wh.refresh_rollup(spark) == [] and wh.rollup(spark).count() == 0
+    named(1, p101="Alpha", p303="Gamma")
+    wh.merge(spark, _candidates(spark, ("b1", "b2", "b3")))
+    assert len(wh.refresh_rollup(spark)) >= 2
+    assert state(wh.rollup(spark)) == from_scratch()
+    wh.merge(spark, _candidates(spark, ("b4",)))  # one row, in April
+    replaced = wh.refresh_rollup(spark)
+    assert len(replaced) == 1 and replaced[0].startswith("month=2026-04-01/")
+    assert state(wh.rollup(spark)) == from_scratch()
+    before = wh.rollup_table.snapshot(spark)
+    assert wh.refresh_rollup(spark) == [] and wh.rollup_table.snapshot(spark) == before
+    named(2, p101="Alpha", p202="Beta", p303="New name")
+    assert wh.refresh_rollup(spark) and state(wh.rollup(spark)) == from_scratch()
+    assert {r.brand for r in wh.rollup(spark).collect()} == {"Alpha", "Beta", "New name"}
+    named(3, p101="Alpha")
+    assert wh.refresh_rollup(spark) == []
+
+    view = semantic.market_view(wh.read_fact(spark), wh.dim_product(spark))
+    assert state(R.metrics_from_rollup(wh.rollup(spark), ["brand"])) == state(semantic.market_metrics(view, ["brand"]))
+    assert state(R.metrics_from_rollup(wh.rollup(spark), [])) == state(semantic.market_metrics(view))
