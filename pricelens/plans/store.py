@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens.operators.messages import batch_control, position_id
+from pricelens.plans.sinks import read_sink
 from pricelens.sources.tables import CLOSED_BATCHES, PRICE_EVENTS
 
 MARKERS = T.StructType([
@@ -79,20 +80,20 @@ class RawStore:
         return f"{self.root}/quarantine"
 
     def raw(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, self.raw_path, PRICE_EVENTS)
+        return read_sink(spark, self.raw_path, PRICE_EVENTS)
 
     def markers(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, self.markers_path, MARKERS)
+        return read_sink(spark, self.markers_path, MARKERS)
 
     def control(self, spark: SparkSession) -> DataFrame:
         """The control table: the latest marker per batch (a repeated EOF refreshes the time)."""
         return batch_control(self.markers(spark))
 
     def alerts(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, self.alerts_path, ALERTS)
+        return read_sink(spark, self.alerts_path, ALERTS)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, self.quarantine_path, QUARANTINE)
+        return read_sink(spark, self.quarantine_path, QUARANTINE)
 
     # One folder per write unit (micro-batch id or landed-range tag), replaced on replay.
 

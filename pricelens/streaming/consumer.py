@@ -11,7 +11,8 @@ landing, nor the reverse, and each can be restarted alone:
 
 Every sink is written under an `epoch=<batch id>` folder with overwrite, so a micro-batch that is
 replayed after a failure replaces exactly what it wrote; ids derive from topic positions, so a
-replay lands the same ids. The stream position lives in each query's checkpoint.
+replay lands the same ids. Folders of older micro-batches are merged, so their number stays small.
+The stream position lives in each query's checkpoint, which belongs to the store: a new checkpoint needs a new store.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ from pricelens.operators import dimensions as M
 from pricelens.operators import fact as X
 from pricelens.operators import messages as Msg
 from pricelens.operators.staging import staging_prices
+from pricelens.plans.sinks import StreamSink, live_folders, read_sink
 from pricelens.plans.snapshots import SnapshotTable
-from pricelens.plans.store import MARKERS, RawStore, _exists, read_or_empty
+from pricelens.plans.store import ALERTS, MARKERS, QUARANTINE, RawStore, _exists, read_or_empty
 from pricelens.plans.warehouse import Warehouse
 from pricelens.sources.tables import CLOSED_BATCHES, PRICE_EVENTS, PRICE_FEED
 
@@ -59,20 +61,6 @@ def read_kafka(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     )
 
 
-def _list_epochs(spark: SparkSession, path: str) -> list[int]:
-    if not _exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("epoch="):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
 @dataclass
 class PriceConsumer:
     """Landing, control, alert and optional star refresh for the price topic."""
@@ -80,8 +68,29 @@ class PriceConsumer:
     store: RawStore
     warehouse: Warehouse | None = None
     threshold: int = ALERT_THRESHOLD
+    merge_every: int = 10
     queries: list[StreamingQuery] = field(default_factory=list)
 
+    def __post_init__(self) -> None:
+        sink = lambda path, schema: StreamSink(path, schema, self.merge_every)
+        self.raw_sink, self.markers_sink = sink(self.store.raw_path, PRICE_EVENTS), sink(self.store.markers_path, MARKERS)
+        self.quarantine_sink, self.alerts_sink = sink(self.store.quarantine_path, QUARANTINE), sink(self.store.alerts_path, ALERTS)
+        self.pending_sink = sink(f"{self.store.root}/pending", PRICE_EVENTS)
+        self.admitted_sink = sink(f"{self.store.root}/admitted", PRICE_EVENTS)
+
+    @staticmethod
+    def _replayed(sink: StreamSink, rows: DataFrame, epoch_id: int, keys: list[str]) -> bool:
+        """Whether a micro-batch was merged with others before, so that nothing is left to do.
+
+        Fails if the table lacks some of its rows: then the store was filled from another checkpoint.
+        """
+        spark = rows.sparkSession
+        if not sink.covered(spark, epoch_id):
+            return False
+        if not rows.join(read_sink(spark, sink.path, sink.schema).select(*keys), keys, "left_anti").isEmpty():
+            raise RuntimeError(f"{sink.path} was filled from another checkpoint; use that one, or a new store")
+        return True
+
     # Landing query
 
     def land_batch(self, batch: DataFrame, epoch_id: int) -> None:
@@ -89,6 +98,10 @@ class PriceConsumer:
         now = F.lit(_dt.datetime.now()).cast("timestamp_ntz")
         decoded = Msg.decode(batch).persist()
         try:
+            if self._replayed(self.raw_sink, Msg.raw_rows(decoded), epoch_id, ["id"]):
+                return
+            for sink in (self.raw_sink, self.quarantine_sink, self.markers_sink):
+                sink.merge(spark, epoch_id)
             self.write_raw(decoded, epoch_id, now)
             self.write_quarantine(decoded, epoch_id)
             self.write_markers(decoded, epoch_id, now)
@@ -98,20 +111,16 @@ class PriceConsumer:
             decoded.unpersist()
 
     def write_raw(self, decoded: DataFrame, epoch_id: int, now) -> None:
-        RawStore.write_epoch(Msg.raw_rows(decoded, now), self.store.raw_path, epoch_id)
+        self.raw_sink.write(Msg.raw_rows(decoded, now), epoch_id)
 
     def write_quarantine(self, decoded: DataFrame, epoch_id: int) -> None:
-        RawStore.write_epoch(Msg.quarantine_rows(decoded), self.store.quarantine_path, epoch_id)
+        self.quarantine_sink.write(Msg.quarantine_rows(decoded), epoch_id)
 
     def write_markers(self, decoded: DataFrame, epoch_id: int, now) -> None:
-        RawStore.write_epoch(Msg.eof_rows(decoded, now), self.store.markers_path, epoch_id)
+        self.markers_sink.write(Msg.eof_rows(decoded, now), epoch_id)
 
     # Star refresh
 
-    @property
-    def pending_path(self) -> str:
-        return f"{self.store.root}/pending"
-
     def refresh_star(self, spark: SparkSession, epoch_id: int) -> None:
         """Moves raw rows of closed batches into the fact and dimensions, and renews the report.
 
@@ -119,23 +128,27 @@ class PriceConsumer:
         so a micro-batch reads only its own rows and the pending ones, never the whole raw store.
         A row landing after its batch's EOF enters at once.
         """
-        earlier = [e for e in _list_epochs(spark, self.pending_path) if e < epoch_id]
-        pending = (read_or_empty(spark, f"{self.pending_path}/epoch={earlier[-1]}", PRICE_EVENTS) if earlier
-                   else spark.createDataFrame([], PRICE_EVENTS))
+        pending = self._pending(spark, epoch_id)
         landed = read_or_empty(spark, f"{self.store.raw_path}/epoch={epoch_id}", PRICE_EVENTS)
         waiting = pending.unionByName(landed)
         control = self._closed_batches(spark, epoch_id, waiting)
         closed = control.select("batch_id")
-        waiting.join(closed, "batch_id", "left_anti").write.mode("overwrite").parquet(
-            f"{self.pending_path}/epoch={epoch_id}")
-        admitted_path = f"{self.store.root}/admitted/epoch={epoch_id}"
-        waiting.join(closed, "batch_id", "left_semi").write.mode("overwrite").parquet(admitted_path)
-        admitted = spark.read.schema(PRICE_EVENTS).parquet(admitted_path)
+        self.pending_sink.write(waiting.join(closed, "batch_id", "left_anti"), epoch_id)
+        self.admitted_sink.write(waiting.join(closed, "batch_id", "left_semi"), epoch_id)
+        admitted = spark.read.schema(PRICE_EVENTS).parquet(f"{self.admitted_sink.path}/epoch={epoch_id}")
         candidates = X.build_fact(admitted, control, keep_month=True, flagged=False)
         self.warehouse.merge(spark, candidates, ids_within_month=True)
         self.warehouse.merge_products(spark, staging_prices(admitted))
         self._refresh_calendar(spark, admitted)
         self.warehouse.deals_view(spark, shared=True)
+        # A restart begins with this micro-batch or the next, which needs nothing older than the one before.
+        for sink in (self.pending_sink, self.admitted_sink):
+            sink.remove(spark, [folder for epoch, _, folder in live_folders(spark, sink.path) if epoch < epoch_id - 1])
+
+    def _pending(self, spark: SparkSession, epoch_id: int) -> DataFrame:
+        """The rows of open batches after the micro-batch before this one."""
+        earlier = [(epoch, folder) for epoch, _, folder in live_folders(spark, self.pending_sink.path) if epoch < epoch_id]
+        return read_or_empty(spark, max(earlier)[1], PRICE_EVENTS) if earlier else spark.createDataFrame([], PRICE_EVENTS)
 
     @property
     def control_table(self) -> SnapshotTable:
@@ -176,7 +189,9 @@ class PriceConsumer:
 
     def alert_batch(self, batch: DataFrame, epoch_id: int) -> None:
         alerts = Msg.deal_alerts(Msg.decode(batch), self.threshold)
-        RawStore.write_epoch(alerts, self.store.alerts_path, epoch_id)
+        if not self._replayed(self.alerts_sink, alerts, epoch_id, ["partition", "offset"]):
+            self.alerts_sink.merge(batch.sparkSession, epoch_id)
+            self.alerts_sink.write(alerts, epoch_id)
 
     # Running
 

@@ -3,9 +3,11 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pricelens.operators import fact as X
 from pricelens.operators import messages as Msg
+from pricelens.plans.sinks import StreamSink, live_folders, merged_folders, read_sink
 from pricelens.plans.snapshots import SnapshotTable
 from pricelens.plans.store import RawStore
 from pricelens.plans.stream import barrier_report, reconcile_stored
@@ -161,3 +163,40 @@ def test_calendar_is_written_only_for_new_dates(spark):
         consumer._refresh_calendar(spark, spark.createDataFrame([(day,)], "day string").select(F.col("day").cast("timestamp_ntz").alias("scraped_at")))
         assert warehouse.latest_version(spark, warehouse.dim_date_path) == version
     assert warehouse.dim_date(spark).agg(F.max("date_day")).first()[0].isoformat() == "2027-02-03"
+
+
+def test_folders_of_micro_batches_are_merged(spark):
+    root, *_ = _fresh(spark)
+    table = lambda first, last: spark.range(10 * first, 10 * last).selectExpr("id")
+    path, kept = f"{root}/table", StructType([StructField("id", LongType())])
+    stored = lambda: sorted(r.id for r in read_sink(spark, path, kept).collect())
+    assert stored() == []
+    sink = StreamSink(path, kept, every=2)
+    for epoch in range(9):
+        if epoch == 5:
+            sink = StreamSink(path, kept, every=2)  # a restart
+        sink.merge(spark, epoch)
+        sink.write(table(epoch, epoch + 1), epoch)
+        assert stored() == list(range(10 * epoch + 10))
+        assert len(live_folders(spark, path)) <= 4
+    assert sink.covered(spark, 7) and not sink.covered(spark, 8)
+    assert [(first, last) for first, last, _ in live_folders(spark, path)] == [(0, 7), (8, 8)]
+    sink.write(table(50, 60), 3)  # a late write to a micro-batch that was merged isn't read
+    sink.merge(spark, 8)
+    assert stored() == list(range(90))
+
+
+def test_a_consumer_that_merges_folders_lands_the_same_rows(spark, topic, sf0001):
+    root, store, warehouse = _fresh(spark)
+    _run(spark, PriceConsumer(store, warehouse, merge_every=2), topic, root)
+    decoded = Msg.decode(T.price_feed(spark, sf0001))
+    assert merged_folders(spark, store.raw_path) and merged_folders(spark, store.alerts_path)
+    assert _raw_state(store, spark) == sorted(tuple(r) for r in Msg.raw_rows(decoded).drop("consumed_at").collect())
+    assert store.alerts(spark).count() == Msg.deal_alerts(decoded).count()
+    assert warehouse.fact(spark).count() == X.build_fact(store.raw(spark), store.control(spark)).count()
+    consumer, landed = PriceConsumer(store, merge_every=2), _raw_state(store, spark)
+    consumer.land_batch(spark.read.schema(T.PRICE_FEED).parquet(f"{topic}/part-0"), 0)
+    assert _raw_state(store, spark) == landed
+    unknown = T.price_feed(spark, sf0001).withColumn("partition", F.lit(7))
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        consumer.land_batch(unknown, 0)
