@@ -9,7 +9,7 @@ it; when it is not, the join shuffles and AQE splits skewed partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions import keys as K
@@ -70,6 +70,20 @@ def flag_lowest_in_month(rows: DataFrame, minima: DataFrame | None = None, keep_
     return flagged if keep_minimum else flagged.drop("month_min_price")
 
 
+def with_undercut(rows: DataFrame) -> DataFrame:
+    """Adds ``undercut_in``: the first merge (``merged_in``) with a lower price of the same product and month, or NULL.
+
+    After any merge, the rows at their monthly low are those that no merge so far has undercut. So one pass tells the
+    flags of every merge. Only distinct prices of a product and month are put in order, each with its first merge.
+    """
+    prices = rows.where("sale_price is not null").groupBy(*GROUP_KEYS, "sale_price").agg(F.min("merged_in").alias("first"))
+    lower = Window.partitionBy(*GROUP_KEYS).orderBy("sale_price").rowsBetween(Window.unboundedPreceding, -1)
+    keys = (*GROUP_KEYS, "sale_price")
+    undercut = prices.select(*(F.col(k).alias(f"_u_{k}") for k in keys), F.min("first").over(lower).alias("undercut_in")).where("undercut_in is not null")
+    same = [F.col(k).eqNullSafe(F.col(f"_u_{k}")) for k in GROUP_KEYS] + [F.col("sale_price") == F.col("_u_sale_price")]
+    return rows.join(undercut, same, "left").drop(*(f"_u_{k}" for k in keys))
+
+
 def with_month(fact: DataFrame) -> DataFrame:
     """A stored fact with its ``month`` grouping column derived from scraped_at."""
     return fact.withColumn("month", K.month_start(F.col("scraped_at")))

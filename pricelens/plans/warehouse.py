@@ -6,6 +6,9 @@ row: whole months with one bucket, else the months of products that share a buck
 observations of a product and month share a partition, so no other flag can change. Files are added, never replaced, and one step makes them the fact: a merge that stops
 halfway leaves the fact as it was.
 
+Many merges can be made in one pass. Rows then say which merge brought them and which one undercut their price, from
+which the fact after each of these merges can be read.
+
 The product dimension is a snapshot table in buckets of products, so a merge rewrites only buckets with new
 observations. The date dimension is replaced by writing a new version beside the old ones; readers take the latest
 complete one, so a writer that stops halfway loses nothing.
@@ -36,6 +39,11 @@ from pricelens.session import prepare
 from pricelens.sources.tables import FACT, FACT_COLUMNS
 
 MONTH = T.StructField("month", T.DateType())
+# What rows remember of merges made in one pass. Partitions that none of these touched have no such columns.
+MERGES = (
+    T.StructField("merged_in", T.LongType()), T.StructField("undercut_in", T.LongType()),
+    T.StructField("reflagged_in", T.LongType()), T.StructField("was_lowest", T.BooleanType()),
+)
 PRODUCTS = T.StructType([T.StructField(name, T.StringType()) for name in M.DIM_PRODUCT_COLUMNS])
 
 
@@ -171,9 +179,7 @@ class Warehouse:
         prepare(spark)
         cols = [*FACT_COLUMNS, *[f.name for f in extra], "month"]
         unflagged = [c for c in cols if c != "is_lowest_in_month"]
-        candidates = candidates.select(*unflagged)
-        if _exists(spark, self.removed_path):
-            candidates = candidates.join(self.removed(spark), "fact_id", "left_anti").select(*unflagged)
+        candidates = self._not_removed(spark, candidates.select(*unflagged))
         if not self.has_fact(spark):
             self.fact_table.write(spark, X.flag_lowest_in_month(candidates).select(*cols))
             return self.read_fact(spark, extra).count()
@@ -197,6 +203,48 @@ class Warehouse:
             self.fact_table.write(spark, X.flag_lowest_in_month(rows).select(*cols), replaced=touched)
         return new_rows.count()
 
+    def merge_in_turn(self, spark: SparkSession, candidates: DataFrame, batches: DataFrame) -> None:
+        """Merges closed batches one after the other, in order of closing, and publishes the fact after the last one.
+
+        ``candidates`` are fact rows with month and batch_id; ``batches`` has one row for each batch, with its
+        completed_at. The work doesn't grow with the number of merges: rows keep what ``fact_after`` needs to give the
+        fact as each merge left it. The published fact equals one merge of all batches.
+        """
+        prepare(spark)
+        order_path, new_path = self.scratch("merged-batches"), self.scratch("new-rows")
+        # Numbers rise in order of closing, with gaps. They are stored, as a second run of the sort could give others.
+        batches.orderBy(F.col("completed_at").asc_nulls_first(), "batch_id").select(
+            (F.monotonically_increasing_id() + 1).alias("merged_in"), "batch_id", "completed_at").write.parquet(order_path)
+        order = spark.read.parquet(order_path).select("batch_id", "merged_in")
+        columns = [*(c for c in FACT_COLUMNS if c != "is_lowest_in_month"), "month", "merged_in"]
+        fresh = self._not_removed(spark, candidates.join(order, "batch_id").select(*columns))
+        fresh.join(self.read_fact(spark).select("fact_id"), "fact_id", "left_anti").select(*columns).write.parquet(new_path)
+        new_rows = spark.read.schema(fresh.schema).parquet(new_path)
+
+        partition = self.fact_table.partition(spark).alias("partition")
+        first = new_rows.groupBy(partition).agg(F.min("merged_in").alias("reflagged_in")).collect()  # a row for each month and bucket
+        touched = [row["partition"] for row in first]
+        stored = self.read_fact(spark, partitions=touched).withColumnRenamed("is_lowest_in_month", "was_lowest").withColumn("merged_in", F.lit(0).cast("long"))
+        rows = X.with_undercut(stored.unionByName(new_rows, allowMissingColumns=True)).select("*", partition)
+        rows = rows.join(F.broadcast(spark.createDataFrame(first, "partition string, reflagged_in long")), "partition")
+        rows = rows.withColumn("is_lowest_in_month", self._lowest_after(F.lit(None)))
+        self.fact_table.write(spark, rows.select(*FACT_COLUMNS, *(f.name for f in MERGES), "month"), replaced=touched, source={"batches": order_path})
+
+    @staticmethod
+    def _lowest_after(merge: Column) -> Column:
+        """Whether a row was at its monthly low after a merge that touched its partition, or (NULL) after the last."""
+        return F.col("sale_price").isNotNull() & (F.col("undercut_in").isNull() | F.coalesce(F.col("undercut_in") > merge, F.lit(False)))
+
+    def merged_batches(self, spark: SparkSession, number: int | None = None) -> DataFrame:
+        """The batches that ``merge_in_turn`` merged for the latest snapshot of the fact, or for one by number, with the number of each merge."""
+        return spark.read.parquet(self.fact_table.snapshot(spark, number)["source"]["batches"])
+
+    def fact_after(self, spark: SparkSession, merge: int, number: int | None = None) -> DataFrame:
+        """The fact as one of the merges left it that made up the latest snapshot, or one by number; 0 is the fact before them."""
+        rows = self.fact_table.read(spark, fact_schema(MERGES), number=number).where(F.coalesce("merged_in", F.lit(0)) <= merge)
+        low = F.when(F.col("reflagged_in") <= merge, self._lowest_after(F.lit(merge))).when(F.col("reflagged_in") > merge, F.col("was_lowest"))
+        return rows.withColumn("is_lowest_in_month", low.otherwise(F.col("is_lowest_in_month"))).select(*FACT_COLUMNS)
+
     def merge_products(self, spark: SparkSession, staged: DataFrame) -> None:
         """Gives products the attributes of their latest observation. Merging the same rows again changes nothing."""
         fresh = M.dim_product_with_version(staged)
@@ -206,6 +254,11 @@ class Warehouse:
         """The fact_ids taken out of the fact for good."""
         return read_or_empty(spark, self.removed_path, T.StructType([T.StructField("fact_id", T.StringType())]))
 
+    def _not_removed(self, spark: SparkSession, rows: DataFrame) -> DataFrame:
+        if not _exists(spark, self.removed_path):
+            return rows
+        return rows.join(self.removed(spark), "fact_id", "left_anti").select(*rows.columns)
+
     def remove(self, spark: SparkSession, ids: DataFrame, extra: tuple[T.StructField, ...] = ()) -> None:
         """Takes the rows with the given ``fact_id`` out of the fact, and sets the flags of their products and months anew.
 

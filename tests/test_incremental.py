@@ -199,3 +199,30 @@ def test_rollup_follows_merges_and_changed_brands(spark, buckets):
     view = semantic.market_view(wh.read_fact(spark), wh.dim_product(spark))
     assert state(R.metrics_from_rollup(wh.rollup(spark), ["brand"])) == state(semantic.market_metrics(view, ["brand"]))
     assert state(R.metrics_from_rollup(wh.rollup(spark), [])) == state(semantic.market_metrics(view))
+
+
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_every_merge_of_a_catch_up_leaves_its_own_fact(spark, buckets):
+    every = _candidates(spark, ("b1", "b2", "b3", "b4"))
+    # Rows of earlier runs with stale flags: one in a month that batches touch, one without a price, one in another month.
+    stale = [("f" * 32, "101", 300000, True, dt.datetime(2026, 3, 1)), ("e" * 32, "303", None, True, dt.datetime(2026, 4, 2)),
+             ("d" * 32, "101", 9, False, dt.datetime(2026, 1, 2))]
+    known = spark.createDataFrame(stale, "fact_id string, product_key string, sale_price int, is_lowest_in_month boolean, scraped_at timestamp_ntz")
+    known = every.drop("month").limit(0).unionByName(known, allowMissingColumns=True).unionByName(_candidates(spark, ("b1",)).drop("month").where("sale_price = 450000"))
+    closed = [("b3", dt.datetime(2026, 4, 3)), ("b4", None), ("b1", dt.datetime(2026, 4, 3)), ("b2", dt.datetime(2026, 4, 4))]
+    raw = spark.createDataFrame(golden_events(), "id long, batch_id string, raw_data string, product_id string, "
+                                "product_name string, sale_price int, scraped_at timestamp_ntz, consumed_at timestamp_ntz")
+    control = spark.createDataFrame([(b, "DONE", at) for b, at in closed], "batch_id string, status string, completed_at timestamp_ntz")
+
+    at_once, in_turn = (Warehouse(_wh(spark).root, buckets) for _ in range(2))
+    for wh in (at_once, in_turn):
+        wh.load_existing_fact(spark, known)
+    at_once.merge_in_turn(spark, X.build_fact(raw, control, keep=("batch_id",), keep_month=True, flagged=False), control)
+    assert at_once.fact_table.snapshot(spark)["number"] == 2
+    assert _state(at_once.fact_after(spark, 0)) == _state(in_turn.fact(spark))
+    merges = at_once.merged_batches(spark).orderBy("merged_in").collect()
+    assert [m.batch_id for m in merges] == ["b4", "b1", "b3", "b2"]
+    for m in merges:
+        in_turn.merge(spark, _candidates(spark, (m.batch_id,)))
+        assert _state(at_once.fact_after(spark, m.merged_in)) == _state(in_turn.fact(spark))
+    assert _state(at_once.fact(spark)) == _state(in_turn.fact(spark))
