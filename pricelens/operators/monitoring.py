@@ -68,8 +68,9 @@ def price_anomalies(fact: DataFrame) -> DataFrame:
     The median is exact. It comes from counts of distinct prices, in hundredths, so that every comparison is between
     whole numbers and a product with very many rows does no harm.
     """
-    rows = fact.where("product_key is not null and unit_price > 0").select(
-        "fact_id", "product_key", "unit_price", (F.col("unit_price") * 100).cast("long").alias("cents"))
+    # Filters can't pass the explode. Moved below it, they would work out each price, and parse its payload, many times.
+    priced = fact.where("product_key is not null").select("fact_id", "product_key", F.explode(F.array("unit_price")).alias("unit_price"))
+    rows = priced.where("unit_price > 0").select("*", (F.col("unit_price") * 100).cast("long").alias("cents"))
     prices = rows.groupBy("product_key", "cents").count()
     twice = (F.percentile("cents", 0.5, F.col("count")) * 2).cast("long")
     usual = prices.groupBy("product_key").agg(twice.alias("twice_median"))

@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from pricelens.operators import dashboard, monitoring
+from pricelens.plans import monitoring as plans
 from pricelens.session import prepare
 
 DAY = dt.datetime(2026, 5, 4)
@@ -29,6 +30,11 @@ def test_anomalies_compare_with_an_exact_median(spark):
         ("a0", "low", 2.0), ("a3", "high", 2.0), ("even2", "low", 1.505), ("even3", "high", 1.505)}
 
 
+def test_anomalies_parse_each_payload_once_in_a_scan(spark, sf0001):
+    plan = plans.price_anomalies(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 2  # one for the medians, one for the rows
+
+
 def test_undercut_is_exact(spark):
     offers = [("p", "s", 100, 3), ("p", "m", 80, 3), ("p", "m", 90, 1), ("q", "s", 1000, 1), ("q", "m", 801, 1), ("r", "s", 5, 1), ("", "s", 5, 1), ("", "m", 1, 1), ("q", "t", 7, 0)]
     found = monitoring.platform_price_gaps(spark.createDataFrame(offers, "product_id string, platform string, sale_price int, pack_quantity int"))
