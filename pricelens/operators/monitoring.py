@@ -35,11 +35,23 @@ def wait_or_buy(fact: DataFrame, days: int = 7) -> DataFrame:
     """How often each product was cheaper within the next ``days``, and what waiting saved on average, in percent.
 
     Of several prices at one time the least counts. Times after which the product wasn't seen again in time aren't judged.
+
+    Time is cut into stretches of ``days``. What lies ahead of a time is the rest of its own stretch and the start of the
+    next one, up to the same point. Both minima are running ones, so each price is looked at twice, however many there are.
     """
+    length = days * 24 * 3600 * 1_000_000
     seen = fact.where("product_key is not null and scraped_at is not null and sale_price > 0")
     seen = seen.groupBy("product_key", F.unix_micros(F.col("scraped_at").cast("timestamp")).alias("at")).agg(F.min("sale_price").alias("price"))
-    ahead = Window.partitionBy("product_key").orderBy("at").rangeBetween(1, days * 24 * 3600 * 1_000_000)
-    judged = seen.withColumn("later_low", F.min("price").over(ahead)).where("later_low is not null")
+    seen = seen.withColumn("stretch", F.col("at") - F.pmod("at", F.lit(length)))
+    rest = Window.partitionBy("product_key", "stretch").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
+    seen = seen.withColumn("rest_low", F.min("price").over(rest))
+    # Each time also asks, one stretch later, for the least price since that stretch began.
+    nothing = F.lit(None)
+    offer = F.struct("stretch", "at", F.lit(False).alias("asks"), F.col("price").alias("offered"), nothing.alias("price"), nothing.alias("rest_low"))
+    asked = F.struct((F.col("stretch") + length).alias("stretch"), (F.col("at") + length).alias("at"), F.lit(True).alias("asks"), nothing.alias("offered"), "price", "rest_low")
+    both = seen.select("product_key", F.inline(F.array(offer, asked)))
+    start = Window.partitionBy("product_key", "stretch").orderBy("at", "asks").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    judged = both.withColumn("later_low", F.least("rest_low", F.min("offered").over(start))).where("asks and later_low is not null")
     saving = F.greatest(F.col("price") - F.col("later_low"), F.lit(0)) / F.col("price") * 100
     return judged.groupBy("product_key").agg(
         F.count("*").alias("judged_times"), F.count_if(F.col("later_low") < F.col("price")).alias("cheaper_later"), F.avg(saving).alias("average_saving_pct"))

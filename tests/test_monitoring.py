@@ -1,6 +1,8 @@
 """Price watching on small made-up tables with ties, gaps and odd ids."""
 
 import datetime as dt
+import random
+import re
 from decimal import Decimal
 
 from pricelens.operators import dashboard, monitoring
@@ -59,3 +61,22 @@ def test_total_stays_without_matching_rows(spark):
     view = spark.createDataFrame([("a", 5, Decimal("5.00"), True)], "brand string, sale_price int, unit_price decimal(13,2), is_lowest_in_month boolean")
     found = dashboard.metrics_with_total(view, "brand", view["sale_price"] > 9).collect()
     assert [tuple(r) for r in found] == [(True, None, 0, None, None, None, 0)]
+
+
+def test_waiting_looks_exactly_so_many_days_ahead(spark):
+    rng, second = random.Random(5), dt.timedelta(seconds=1)
+    edge = dt.datetime(1970, 1, 1) + 2940 * dt.timedelta(days=7)
+    times = [edge + n * dt.timedelta(days=7) + s * second for n in (0, 1, 2, 4) for s in (-1, 0, 1)] + [DAY + rng.randrange(40 * 86400) * second for _ in range(150)]
+    prices = {(key, t): rng.randrange(1, 60) for key in "ab" for t in times if rng.random() < 0.7}
+    expected = {}
+    for (key, t), price in prices.items():
+        ahead = [p for (k, u), p in prices.items() if k == key and t < u <= t + dt.timedelta(days=7)]
+        if ahead:
+            expected.setdefault(key, []).append(max(price - min(ahead), 0) / price * 100)
+    rows = [(k, t, p) for (k, t), p in prices.items()] + [(k, t, p + 5) for (k, t), p in prices.items()] + [(None, DAY, 1), ("a", None, 1), ("c", DAY, 7)]
+    found = monitoring.wait_or_buy(spark.createDataFrame(rows, "product_key string, scraped_at timestamp_ntz, sale_price int"))
+    assert {r.product_key: (r.judged_times, r.cheaper_later, round(r.average_saving_pct, 9)) for r in found.collect()} == {
+        key: (len(s), sum(x > 0 for x in s), round(sum(s) / len(s), 9)) for key, s in expected.items()}
+    # A frame whose start moves is searched anew for each row.
+    frames = re.findall(r"specifiedwindowframe\(\w+, ([^,]+),", found._jdf.queryExecution().optimizedPlan().toString())
+    assert frames and set(frames) == {"unboundedpreceding$()"}
