@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricelens.config import CALENDAR_END, CALENDAR_START, FLASH_SALE_HOURS, TIME_SLOTS
 from pricelens.functions import calendar as C
-from pricelens.functions.keys import date_key
+from pricelens.functions.keys import date_key, fact_id
 
 PRODUCT_ATTRIBUTES = ["product_name", "brand", "unit", "product_link"]
 DIM_PRODUCT_COLUMNS = ["product_key", *PRODUCT_ATTRIBUTES]
@@ -54,6 +54,19 @@ def dim_product_versions(staging: DataFrame) -> DataFrame:
     return staging.select(F.col("product_id").alias("product_key"), *PRODUCT_ATTRIBUTES).distinct()
 
 
+def latest_among(staging: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each product's latest observation among those with a ``fact_id`` in ``facts``, as a staging row for the dimension.
+
+    Observations meet the facts with a digest of their attributes instead of the long texts, which join the latest ones only.
+    """
+    digest = F.unhex(F.md5(F.to_json(F.struct(*PRODUCT_ATTRIBUTES)))).alias("digest")
+    seen = staging.select("product_id", "scraped_at", "event_id", digest, fact_id(F.col("event_id"), F.col("scraped_at")).alias("fact_id"))
+    latest = seen.join(facts, "fact_id", "left_semi").groupBy("product_id").agg(F.max(F.struct("scraped_at", "event_id", "digest")).alias("latest"))
+    texts = dim_product_versions(staging).select("*", digest)
+    same = F.col("product_id").eqNullSafe(F.col("product_key")) & (F.col("latest.digest") == F.col("digest"))
+    return latest.join(texts, same).select("product_id", *PRODUCT_ATTRIBUTES, "latest.scraped_at", "latest.event_id")
+
+
 def _calendar_rows(days: DataFrame, pad_day_name: bool) -> DataFrame:
     day = F.col("date_day")
     return days.select(

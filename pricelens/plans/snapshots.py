@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Half the size of Spark's default for ids in hexadecimal digits, which make up most of a fact.
+COMPRESSION = "zstd"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -106,7 +108,7 @@ class SnapshotTable:
         """Writes rows into a folder of their own. Tasks take whole partitions; Spark splits those that are too large."""
         rows = rows.withColumn("bucket", self._bucket(buckets))
         columns = [*self.by, "bucket"]
-        rows.hint("rebalance", *map(F.col, columns)).write.partitionBy(*columns).parquet(f"{self.path}/data/{folder}")
+        rows.hint("rebalance", *map(F.col, columns)).write.partitionBy(*columns).option("compression", COMPRESSION).parquet(f"{self.path}/data/{folder}")
 
     def write(self, spark: SparkSession, rows: DataFrame, replaced: list[str] | None = None, source: dict | None = None) -> None:
         """Adds rows in place of the partitions ``replaced`` (None: of the whole table). ``rows`` may read the table.

@@ -33,7 +33,7 @@ from pricelens.operators import dimensions as M
 from pricelens.operators import fact as X
 from pricelens.operators import rollup as R
 from pricelens.operators.staging import gated_staging
-from pricelens.plans.snapshots import SnapshotTable
+from pricelens.plans.snapshots import COMPRESSION, SnapshotTable
 from pricelens.plans.store import _exists, read_or_empty
 from pricelens.session import prepare
 from pricelens.sources.tables import FACT, FACT_COLUMNS
@@ -191,7 +191,7 @@ class Warehouse:
         if ids_within_month:
             existing = self.read_fact(spark, extra, self.fact_table.touched(spark, candidates))
         new_path = self.scratch("new-rows")
-        candidates.join(existing.select("fact_id"), "fact_id", "left_anti").select(*unflagged).write.parquet(new_path)
+        candidates.join(existing.select("fact_id"), "fact_id", "left_anti").select(*unflagged).write.option("compression", COMPRESSION).parquet(new_path)
         new_rows = spark.read.schema(candidates.schema).parquet(new_path)
         touched = self.fact_table.touched(spark, new_rows)
         if not touched:
@@ -218,7 +218,7 @@ class Warehouse:
         order = spark.read.parquet(order_path).select("batch_id", "merged_in")
         columns = [*(c for c in FACT_COLUMNS if c != "is_lowest_in_month"), "month", "merged_in"]
         fresh = self._not_removed(spark, candidates.join(order, "batch_id").select(*columns))
-        fresh.join(self.read_fact(spark).select("fact_id"), "fact_id", "left_anti").select(*columns).write.parquet(new_path)
+        fresh.join(self.read_fact(spark).select("fact_id"), "fact_id", "left_anti").select(*columns).write.option("compression", COMPRESSION).parquet(new_path)
         new_rows = spark.read.schema(fresh.schema).parquet(new_path)
 
         partition = self.fact_table.partition(spark).alias("partition")

@@ -7,6 +7,8 @@ from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
+from pricelens.functions.keys import fact_id
+from pricelens.operators import dimensions as M
 from pricelens.operators import fact as X
 from pricelens.operators import rollup as R
 from pricelens.operators import semantic
@@ -226,3 +228,17 @@ def test_every_merge_of_a_catch_up_leaves_its_own_fact(spark, buckets):
         in_turn.merge(spark, _candidates(spark, (m.batch_id,)))
         assert _state(at_once.fact_after(spark, m.merged_in)) == _state(in_turn.fact(spark))
     assert _state(at_once.fact(spark)) == _state(in_turn.fact(spark))
+
+
+def test_products_are_described_by_their_latest_known_observation(spark):
+    schema = "product_id string, product_name string, brand string, unit string, product_link string, scraped_at timestamp_ntz, event_id long"
+    day = lambda n: dt.datetime(2026, 5, n)
+    rows = [("p", "old", "A", "u", None, day(1), 1), ("p", "new", None, "u", None, day(2), 2), ("p", "unknown", "C", "u", None, day(3), 3),
+            (None, "no id", "A", "u", "x", None, 4), (None, "no id", "A", "u", "y", None, 5), ("q", "unknown", "A", "u", None, day(1), 6)]
+    staged = spark.createDataFrame(rows, schema)
+    ids = staged.where("event_id in (1, 2, 4, 5)").select(fact_id(F.col("event_id"), F.col("scraped_at")).alias("fact_id"))
+    found = M.latest_among(staged, ids)
+    assert {tuple(r) for r in found.select(*staged.columns).collect()} == {rows[1], rows[4]}
+    # Texts stay out of the join with all facts.
+    joined = next(line for line in found._jdf.queryExecution().optimizedPlan().toString().split("LeftSemi")[1].splitlines()[1:] if "Project" in line)
+    assert "digest" in joined and "AS product_name" not in joined
